@@ -49,6 +49,17 @@ def strict_iso_date(text: Column | str, what: str) -> Column:
     )
 
 
+def assert_valid_iso_date(text: Column | str, what: str) -> Column:
+    """A filter condition that is always true but fails the job on an invalid date.
+
+    Used as a filter so the check runs even when the date column itself is
+    pruned from the plan (for example under ``count()``).
+    """
+    c = _col(text)
+    bad = c.isNotNull() & parse_iso_date(c).isNull()
+    return F.when(bad, F.raise_error(F.concat(F.lit(f"invalid {what}: '"), c, F.lit("'")))).isNull()
+
+
 def month_index(d: Column | str) -> Column:
     """Months since year 0: 12 * year + (month - 1)."""
     c = _col(d)

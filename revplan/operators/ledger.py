@@ -110,3 +110,52 @@ def forecast_input(snapshot: DataFrame) -> DataFrame:
     return snapshot.select("company_id", F.col("month_end").alias("ds"), F.col("total_mrr").alias("y")).orderBy(
         "company_id", "ds"
     )
+
+
+# Groups whose sketch estimate is at most this are recounted exactly.
+EXACT_RECOUNT_LIMIT = 1000
+DISTINCT_RSD = 0.01
+QUANTILE_ACCURACY = 10000
+
+
+def approx_active_customers(ledger: DataFrame, rsd: float = DISTINCT_RSD,
+                            exact_limit: int = EXACT_RECOUNT_LIMIT) -> DataFrame:
+    """Distinct customers per company and month-end from a HyperLogLog++ sketch.
+
+    One grouped aggregation with map-side partial sketches replaces the
+    (company, month, customer) shuffle of the exact count. Groups whose estimate
+    is small are recounted exactly from their own rows only, so small companies
+    get exact counts while the shuffle of the large ones stays sketch-sized.
+    """
+    est = ledger.groupBy("company_id", "month_end").agg(
+        F.approx_count_distinct("customer_id", rsd).alias("approx"),
+        F.sum(F.col("mrr").cast(MONEY_SUM_TYPE)).alias("total_mrr"),
+    )
+    small = est.filter(F.col("approx") <= exact_limit).select("company_id", "month_end")
+    exact = (
+        ledger.join(small, ["company_id", "month_end"], "left_semi")
+        .groupBy("company_id", "month_end", "customer_id").agg(F.lit(1).alias("_one"))
+        .groupBy("company_id", "month_end").agg(F.count(F.lit(1)).alias("exact"))
+    )
+    j = est.join(exact, ["company_id", "month_end"], "left")
+    return j.select(
+        "company_id", "month_end",
+        F.coalesce("exact", "approx").cast("long").alias("approx_customers"),
+        F.col("total_mrr").cast("double").alias("total_mrr"),
+    )
+
+
+def live_mrr_quantiles(ledger: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Approximate median, p90 and p99 of live MRR per company and month-end.
+
+    ``percentile_approx`` keeps a bounded summary per group and merges the
+    partial summaries after the shuffle; the rank error is about 1/accuracy.
+    """
+    q = ledger.filter(F.col("mrr").isNotNull()).groupBy("company_id", "month_end").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("mrr", [0.5, 0.9, 0.99], accuracy).alias("q"),
+    )
+    return q.select(
+        "company_id", "month_end", F.col("n").cast("long").alias("n"),
+        F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"),
+    )

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revplan.functions.dates import is_valid_iso_date, parse_iso_date, strict_iso_date
+from revplan.functions.dates import assert_valid_iso_date, is_valid_iso_date, parse_iso_date, strict_iso_date
 
 SUBSCRIPTION_COLUMNS = [
     "subscription_id", "customer_id", "company_id", "start_date", "end_date",
@@ -51,7 +51,8 @@ def stage_subscribers(raw_subscribers: DataFrame) -> DataFrame:
 
     Any non-NULL date that is not a valid ISO day fails the job.
     """
-    return raw_subscribers.select(
+    checked = raw_subscribers.filter(assert_valid_iso_date("acquisition_date", "acquisition_date"))
+    return checked.select(
         "customer_id",
         "company_id",
         strict_iso_date("acquisition_date", "acquisition_date").alias("acquisition_date"),
@@ -62,7 +63,13 @@ def stage_subscribers(raw_subscribers: DataFrame) -> DataFrame:
 def stage_subscriptions(raw_subs: DataFrame) -> DataFrame:
     """Current subscription rows with strictly typed dates; bad dates fail the job."""
     cur = current_subscriptions(raw_subs)
-    return cur.select(
+    start_ok = F.when(F.col("start_date").isNull(), F.raise_error(F.lit("missing start_date"))).isNull()
+    checked = cur.filter(
+        start_ok
+        & assert_valid_iso_date("start_date", "start_date")
+        & assert_valid_iso_date("end_date", "end_date")
+    )
+    return checked.select(
         "subscription_id",
         "customer_id",
         "company_id",
@@ -139,7 +146,11 @@ def lenient_subscriptions(raw_subs: DataFrame) -> DataFrame:
     A row with an invalid start, or an invalid non-NULL end, is never live, so
     it is dropped here; everything else keeps its dates as ``DateType``.
     """
-    cur = current_subscriptions(raw_subs)
+    return lenient_from_current(current_subscriptions(raw_subs))
+
+
+def lenient_from_current(cur: DataFrame) -> DataFrame:
+    """Parse the dates of current rows, dropping rows that can never be live."""
     return cur.filter(
         is_valid_iso_date("start_date") & (F.col("end_date").isNull() | is_valid_iso_date("end_date"))
     ).select(
