@@ -36,10 +36,25 @@ def normalise_segment(seg: Column) -> Column:
     return out
 
 
+SIGNUP_COLUMNS = ["signup_id", "company_id", "signup_ts", "segment", "channel_id", "plan_id", "mrr", "received_at"]
+
+
+def first_delivery_order() -> Column:
+    """Order of deliveries of one signup_id: earliest arrival first, then by values."""
+    return F.struct("received_at", "signup_ts", "company_id", "segment", "channel_id", "plan_id", "mrr")
+
+
 def unique_signups(signups: DataFrame) -> DataFrame:
-    """One row per signup_id, with its UTC event day."""
-    cols = ["signup_id", "company_id", "signup_ts", "segment", "channel_id", "plan_id", "mrr"]
-    return signups.select(*cols).dropDuplicates(["signup_id"]).withColumn("day", F.to_date("signup_ts"))
+    """One row per signup_id: its first delivery, with its UTC event day.
+
+    Re-deliveries normally repeat the values; should they differ, the earliest
+    arrival counts, so batch and streaming runs agree whatever the batching.
+    """
+    others = [c for c in SIGNUP_COLUMNS if c != "signup_id"]
+    first = signups.groupBy("signup_id").agg(F.min_by(F.struct(*others), first_delivery_order()).alias("_r"))
+    return first.select("signup_id", *[F.col(f"_r.{c}").alias(c) for c in others]).withColumn(
+        "day", F.to_date("signup_ts")
+    )
 
 
 def onboard_signups(signups: DataFrame) -> DataFrame:

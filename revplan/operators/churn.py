@@ -197,9 +197,12 @@ def _segment_multiplier(x: np.ndarray, n: np.ndarray, e: np.ndarray) -> tuple[fl
         q = mm * x
         return float((e / mm - (n - e) * x / (1 - q)).sum())
 
-    # The score is decreasing in m on (0, 1/max x): bisection with Newton steps.
+    # The score is decreasing in m on (0, 1/max x): Newton steps kept inside a
+    # shrinking bracket, bisecting whenever a step would leave it.
     for _ in range(200):
         g = grad(m)
+        if abs(g) * m <= 1e-12 * ev:
+            break
         if g > 0:
             lo = m
         else:
@@ -208,7 +211,7 @@ def _segment_multiplier(x: np.ndarray, n: np.ndarray, e: np.ndarray) -> tuple[fl
         h = float((-e / m**2 - (n - e) * x**2 / (1 - q) ** 2).sum())
         step = m - g / h if h < 0 else (lo + hi) / 2
         m = step if lo < step < hi else (lo + hi) / 2
-        if hi - lo < 1e-15 * max(m, 1e-300) or abs(g) < 1e-12:
+        if hi - lo <= 1e-15 * m:
             break
     q = m * x
     ll = float((e * np.log(q) + (n - e) * np.log1p(-q)).sum())

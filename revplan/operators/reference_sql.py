@@ -154,7 +154,7 @@ from plan_cells b join plan_cells h
   on h.company_id = b.company_id and h.sheet = b.sheet and h.col_idx = b.col_idx and h.row_idx = 0
 where b.row_idx > 0
   and b.sheet in ('EXPORT_META', 'EXP_NOISE', 'EXP_CHURN', 'EXP_MIX', 'EXP_CHANNEL', 'EXPORT_SEAS')""",
-    "onboard_signups": """with s as (select distinct on (signup_id) * from signups)
+    "onboard_signups": """with s as (select * from signups qualify row_number() over (partition by signup_id order by received_at, signup_ts, company_id, segment nulls first, channel_id nulls first, plan_id, mrr nulls first) = 1)
 select company_id,
   1000 + row_number() over (partition by company_id order by signup_ts, signup_id) as customer_id,
   signup_id, (signup_ts at time zone 'UTC')::date as acquisition_date,
@@ -203,3 +203,80 @@ select c.company_id, coalesce(bool_and(coalesce(abs(v.pct_error) <= 0.01, false)
        count(v.company_id) as checks
 from companies c left join v on v.company_id = c.company_id group by c.company_id""",
 }
+
+
+# Plan views built on the chosen revision's records.
+_SEAS = f"""{PLAN},
+plan_companies as (select distinct company_id from plan),
+seas_rec as (
+  select c.company_id, r.pos, (r.rec ->> '$.month')::int as month,
+         try_cast(r.rec ->> '$.seasonality_weight' as double) as w
+  from chosen c, unnest(json_extract(c.body, '$.export_seas[*]')) with ordinality as r(rec, pos)
+),
+seas_last as (
+  select company_id, month, w from seas_rec where month between 1 and 12
+  qualify row_number() over (partition by company_id, month order by pos desc) = 1
+),
+weights as (
+  select p.company_id, m.m::int as month, coalesce(s.w, 1.0) as weight
+  from plan_companies p cross join range(1, 13) m(m)
+  left join seas_last s on s.company_id = p.company_id and s.month = m.m
+)"""
+
+REFERENCE_SQL.update({
+    "seasonal_share": f"""with {_SEAS}
+select company_id, month, weight,
+  case when sum(weight) over (partition by company_id order by month rows between current row and unbounded following) > 0
+       then weight / sum(weight) over (partition by company_id order by month
+                                       rows between current row and unbounded following)
+       else 0.0 end as share
+from weights""",
+    "regime_changes": f"""with {PLAN},
+withprev as (
+  select p.*, q.company_id is not null as has_prev, q.customers_end as prev_ce
+  from plan p left join plan q on q.company_id = p.company_id and q.fiscal_year = p.fiscal_year - 1
+),
+r as (
+  select *, coalesce(lag(regime) over (partition by company_id order by fiscal_year), 1.0) as prev_regime
+  from withprev where regime is not null
+)
+select company_id, fiscal_year, regime, make_date(fiscal_year, 1, 1) as effective_date,
+  case when revenue_target is null or customers_end is null or (has_prev and prev_ce is null) then null
+       when ((case when has_prev then prev_ce else 0 end) + customers_end) / 2 > 0
+       then revenue_target / (((case when has_prev then prev_ce else 0 end) + customers_end) / 2) / 12
+       else 0.0 end as target_arpu
+from r where regime > prev_regime""",
+    "revenue_variance": f"""with {SNAPSHOT}, {BUDGET},
+a as (select company_id, year(month_end)::int as year, sum(total_mrr) as rev from snapshot group by all),
+b as (select company_id, fiscal_year as year, sum(budget_mrr) as rev from budget group by all)
+select a.company_id, a.year, a.rev as act_rev_total, b.rev as bud_rev_total,
+       case when b.rev <> 0 then (a.rev - b.rev) / b.rev end as pct_error
+from a join b using (company_id, year)""",
+    "budget_vs_actual_monthly": f"""with {SNAPSHOT}, {BUDGET}
+select coalesce(s.company_id, b.company_id) as company_id, coalesce(s.month_end, b.month_end) as month_end,
+  s.active_customers as act_customers, s.total_mrr as act_mrr, s.total_arr as act_arr,
+  b.budget_customers as bud_customers, b.budget_mrr as bud_mrr, b.budget_arr as bud_arr,
+  case when b.budget_arr <> 0 then (s.total_arr - b.budget_arr) / b.budget_arr end as arr_gap,
+  s.active_customers - b.budget_customers as customer_gap
+from snapshot s full join budget b on b.company_id = s.company_id and b.month_end = s.month_end""",
+    "arrival_profile": """with s as (select company_id, (signup_ts at time zone 'UTC')::date as day from signups qualify row_number() over (partition by signup_id order by received_at, signup_ts, company_id, segment nulls first, channel_id nulls first, plan_id, mrr nulls first) = 1),
+span as (select (date '2028-12-31' - date '2023-01-01' + 1) as n),
+d as (select company_id, day, count(*) as k from s where day between date '2023-01-01' and date '2028-12-31' group by all),
+c as (select company_id, sum(k) as total, count(*) as busy from d group by all),
+h as (select company_id, k, count(*) as days from d group by all
+      union all select company_id, 0, (select n from span) - busy from c where busy < (select n from span))
+select h.company_id, h.k, h.days, c.total / (select n from span) as mean,
+  exp(-(c.total / (select n from span)) + h.k * ln(c.total / (select n from span)) - lgamma(h.k + 1)) as poisson_prob
+from h join c using (company_id)""",
+    "future_periods": f"""with {SNAPSHOT},
+tr as (select company_id, max(month_end) as last from snapshot
+       where total_mrr is not null and month_end between date '2026-01-01' and date '2026-12-31' group by all)
+select company_id, s.step::int as step, last_day(date_trunc('month', last) + to_months(s.step::int))::date as ds
+from tr, range(1, 25) s(step)""",
+    "holdout_split": f"""with {SNAPSHOT},
+s as (select company_id, month_end as ds, total_mrr as y,
+             case when month_end < date '2026-01-01' then 'train' else 'test' end as role
+      from snapshot where total_mrr is not null and month_end <= date '2026-12-31')
+select * from s where company_id in (
+  select company_id from s group by company_id having sum(case when role = 'train' then 1 else 0 end) >= 24)""",
+})
