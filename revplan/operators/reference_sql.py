@@ -280,3 +280,292 @@ s as (select company_id, month_end as ds, total_mrr as y,
 select * from s where company_id in (
   select company_id from s group by company_id having sum(case when role = 'train' then 1 else 0 end) >= 24)""",
 })
+
+
+_NUM = "regexp_full_match(trim({x}), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')"
+WORKBOOK = f"""header as (
+  select company_id, min(row_idx) as r from plan_cells
+  where sheet = '02_Model' and col_idx = 0 and trim(value) = 'Fiscal Year' group by company_id
+),
+hyears as (
+  select c.company_id, c.col_idx, trunc(try_cast(trim(c.value) as double))::int as fiscal_year
+  from plan_cells c join header h on h.company_id = c.company_id and c.row_idx = h.r
+  where c.sheet = '02_Model' and c.col_idx between 1 and 5 and {_NUM.format(x='c.value')}
+),
+labels as (
+  select company_id, row_idx, case trim(value)
+    when 'Customer Count' then 'customers_end' when 'Total Revenue' then 'revenue_target'
+    when 'OpEx' then 'opex_fixed' when 'S&M' then 'marketing_spend' when 'Gross Margin %' then 'gross_margin'
+    when 'Multiple' then 'ev_multiple' when 'Regime' then 'regime' end as metric
+  from plan_cells where sheet = '02_Model' and col_idx = 0
+),
+vals as (
+  select l.company_id, y.fiscal_year, l.metric, c.row_idx, try_cast(trim(c.value) as double) as v
+  from plan_cells c
+  join labels l on l.company_id = c.company_id and l.row_idx = c.row_idx
+  join hyears y on y.company_id = c.company_id and y.col_idx = c.col_idx
+  where c.sheet = '02_Model' and l.metric is not null and {_NUM.format(x='c.value')}
+),
+lastv as (
+  select * from vals qualify row_number() over (partition by company_id, fiscal_year, metric order by row_idx desc) = 1
+),
+wide as (
+  select y.company_id, y.fiscal_year,
+    max(case when metric = 'customers_end' then v end) as customers_end,
+    max(case when metric = 'revenue_target' then v end) as revenue_target,
+    max(case when metric = 'opex_fixed' then v end) as opex_fixed,
+    max(case when metric = 'marketing_spend' then v end) as marketing_spend,
+    max(case when metric = 'gross_margin' then v end) as gross_margin,
+    max(case when metric = 'ev_multiple' then v end) as ev_multiple,
+    max(case when metric = 'regime' then v end) as regime
+  from (select distinct company_id, fiscal_year from hyears) y
+  left join lastv l on l.company_id = y.company_id and l.fiscal_year = y.fiscal_year
+  group by y.company_id, y.fiscal_year
+),
+scaled as (
+  select company_id, fiscal_year, customers_end, revenue_target * 1000 as revenue_target,
+         opex_fixed * 1000 as opex_fixed, marketing_spend * 1000 as marketing_spend, gross_margin, ev_multiple, regime
+  from wide
+)"""
+
+
+def _arpu_sql(plan: str, base_year: bool) -> str:
+    """ARPU of each plan year; the base year opens at its own close when ``base_year``."""
+    open_ = "case when q.company_id is not null then q.customers_end " + (
+        "when p.fiscal_year = 2024 then p.customers_end " if base_year else "") + "else 0.0 end"
+    return f"""select p.company_id, p.fiscal_year,
+  case when p.revenue_target is null or p.customers_end is null or ({open_}) is null then null
+       when (({open_}) + p.customers_end) / 2 > 0 then p.revenue_target / ((({open_}) + p.customers_end) / 2) / 12
+       else 0.0 end as arpu
+from {plan} p left join {plan} q on q.company_id = p.company_id and q.fiscal_year = p.fiscal_year - 1"""
+
+
+def _phase_sql(plan: str) -> str:
+    return f"""select p.company_id, 1 as scenario_id, last_day(make_date(p.fiscal_year, m.m, 1)) as month_end,
+  p.fiscal_year, p.revenue_target / 12 as budget_mrr,
+  prev + (p.customers_end - prev) / 12 * m.m as budget_customers, p.revenue_target as budget_arr, p.ev_multiple
+from (select p.*, case when q.company_id is null then 0.0 else q.customers_end end as prev
+      from {plan} p left join {plan} q on q.company_id = p.company_id and q.fiscal_year = p.fiscal_year - 1) p,
+     range(1, 13) m(m)"""
+
+
+_CHURN_REC = """churn_rec as (
+  select c.company_id, r.pos, lower(trim(r.rec ->> '$.segment')) as seg_key,
+         try_cast(r.rec ->> '$.base_multiplier' as double) as base_multiplier,
+         try_cast(r.rec ->> '$.tenure_decay_beta' as double) as tenure_decay_beta
+  from chosen c, unnest(json_extract(c.body, '$.exp_churn[*]')) with ordinality as r(rec, pos)
+),
+churn_first as (
+  select * from churn_rec where seg_key is not null
+  qualify row_number() over (partition by company_id, seg_key order by pos) = 1
+),
+latest_cust as (
+  select * from subscribers qualify row_number() over (partition by customer_id order by updated_at desc) = 1
+),
+params as (
+  select l.customer_id, l.company_id, l.segment,
+         case when f.company_id is null then 1.0 else f.base_multiplier end as base_multiplier,
+         case when f.company_id is null then 0.1 else f.tenure_decay_beta end as tenure_decay_beta
+  from latest_cust l left join churn_first f on f.company_id = l.company_id and f.seg_key = lower(trim(l.segment))
+)"""
+
+_HAZARD = f"""{PLAN},
+{_CHURN_REC},
+surv as (
+  select customer_id, company_id, {_date('acquisition_date')} as acquisition_date from latest_cust
+),
+kept as (
+  select * from surv where acquisition_date <= date '2026-12-31'
+    and customer_id not in (select customer_id from churn_events where churn_date <= date '2026-12-31')
+),
+hazard as (
+  select k.customer_id, k.company_id, greatest(1.0, (date '2026-12-31' - k.acquisition_date) / 30.0) as tenure_months,
+         (1 - pow(0.85, 1.0 / 12)) * coalesce(p.base_multiplier, 1.0)
+           * pow(greatest(1.0, (date '2026-12-31' - k.acquisition_date) / 30.0), -coalesce(p.tenure_decay_beta, 0.1))
+           as probability
+  from kept k left join params p on p.customer_id = k.customer_id
+)"""
+
+_OPEN_AT = """select t.company_id, d.day, count(distinct t.customer_id) as opening
+  from typed t join ({days}) d on t.company_id = d.company_id
+   and t.s is not null and t.s <= d.day and (t.end_date is null or (t.e is not null and t.e > d.day))
+  group by all"""
+
+_TYPED = f"""{CURRENT_SUBS},
+typed as (select *, {_date('start_date')} as s, {_date('end_date')} as e from cur)"""
+
+_FIT = f"""{SNAPSHOT},
+tr as (select company_id, month_end as ds, total_mrr as y from snapshot
+       where total_mrr is not null and month_end between date '2026-01-01' and date '2026-12-31'),
+t0 as (select *, min(ds) over (partition by company_id) as first_ds from tr),
+u as (select *, (ds - first_ds)::double as tt from t0),
+a as (select company_id, first_ds, count(*) as n, avg(tt) as mean_t, avg(y) as mean_y, count(distinct ds) as nd
+      from u group by all),
+sums as (select u.company_id, a.first_ds, a.n, a.mean_t, a.mean_y,
+        sum((tt - a.mean_t) * (tt - a.mean_t)) as sxx, sum((tt - a.mean_t) * (y - a.mean_y)) as sxy,
+        sum((y - a.mean_y) * (y - a.mean_y)) as syy
+      from u join a on a.company_id = u.company_id where a.nd >= 2
+      group by u.company_id, a.first_ds, a.n, a.mean_t, a.mean_y),
+fit as (select company_id, first_ds, n, mean_y - sxy / sxx * mean_t as intercept, sxy / sxx as slope, mean_t,
+               sxx, sxy, syy from sums),
+lasts as (select company_id, max(ds) as last from tr group by all),
+fut as (select company_id, s.step::int as step, last_day(date_trunc('month', last) + to_months(s.step::int))::date as ds
+        from lasts, range(1, 25) s(step)),
+hol as (select distinct c.company_id, h.ds, upper(trim(h.holiday)) as name
+        from companies c join holidays h on h.calendar_code = c.holiday_calendar),
+res as (select tr.company_id, tr.ds, tr.y - (f.intercept + f.slope * (tr.ds - f.first_ds)) as resid
+        from tr join fit f on f.company_id = tr.company_id),
+eff as (select r.company_id, h.name, avg(resid) as effect
+        from res r join hol h on h.company_id = r.company_id and h.ds = r.ds group by all),
+he as (
+  select f.company_id, f.ds,
+         coalesce(list_sort(list(distinct h.name) filter (where h.name is not null)), []::varchar[]) as holiday_names,
+         coalesce(sum(coalesce(e.effect, 0.0)) filter (where h.name is not null), 0.0) as effect
+  from fut f left join hol h on h.company_id = f.company_id and h.ds = f.ds
+  left join eff e on e.company_id = f.company_id and e.name = h.name
+  group by f.company_id, f.ds
+),
+fct as (
+  select f.company_id, f.ds as month_end, 'FCT' as scenario, 3 as scenario_id, 0.0 as customers,
+         greatest(0.0, t.intercept + t.slope * (f.ds - t.first_ds) + he.effect) as mrr,
+         12 * greatest(0.0, t.intercept + t.slope * (f.ds - t.first_ds) + he.effect) as arr
+  from fut f join fit t on t.company_id = f.company_id
+  join he on he.company_id = f.company_id and he.ds = f.ds
+  where f.ds > date '2026-12-31'
+)"""
+
+_REPORT = f"""{_FIT}, {BUDGET},
+report as (
+  select company_id, month_end, 'ACT' as scenario, 2 as scenario_id, active_customers::double as customers,
+         total_mrr as mrr, total_arr as arr from snapshot
+  union all
+  select company_id, month_end, 'BUD', 1, budget_customers, budget_mrr, budget_arr from budget
+  union all
+  select * from fct
+)"""
+
+REFERENCE_SQL.update({
+    "plan_pivot": f"with {WORKBOOK} select * from wide",
+    "scale_plan_units": f"with {WORKBOOK} select * from scaled",
+    "implied_arpu": f"with {WORKBOOK} {_arpu_sql('scaled', True)}",
+    "workbook_budget": f"with {WORKBOOK} {_phase_sql('scaled')}",
+    "regime_switch_year": f"""with a as (select * from plan_cells where sheet = 'Assumptions'),
+lab as (select distinct company_id, row_idx from a where value like '%Regime Switch%' or value like '%Transition Year%'),
+cand as (
+  select a.company_id, a.row_idx, a.col_idx, try_cast(trim(a.value) as double) as y
+  from a join lab using (company_id, row_idx)
+  where {_NUM.format(x='a.value')} and try_cast(trim(a.value) as double) > 2020
+    and try_cast(trim(a.value) as double) < 2040
+),
+firstc as (select * from cand qualify row_number() over (partition by company_id order by row_idx, col_idx) = 1)
+select c.company_id, coalesce(trunc(f.y)::int, 4) as regime_switch_year, f.y is null as is_default
+from (select distinct company_id from a) c left join firstc f using (company_id)""",
+    "noise_params": f"""with {PLAN},
+nrec as (
+  select c.company_id, r.pos, r.rec ->> '$.metric' as metric, try_cast(r.rec ->> '$.sigma' as double) as sigma,
+         try_cast(r.rec ->> '$.rho' as double) as rho
+  from chosen c, unnest(json_extract(c.body, '$.exp_noise[*]')) with ordinality as r(rec, pos)
+),
+nc as (select * from nrec where metric = 'new_customers'
+       qualify row_number() over (partition by company_id order by pos desc) = 1),
+ar as (select * from nrec where metric = 'arpu' qualify row_number() over (partition by company_id order by pos desc) = 1)
+select p.company_id, coalesce(nc.sigma, 0.1) as new_customers_sigma, coalesce(nc.rho, 0.6) as new_customers_rho,
+       coalesce(ar.sigma, 0.05) as arpu_sigma
+from (select distinct company_id from plan) p
+left join nc on nc.company_id = p.company_id left join ar on ar.company_id = p.company_id""",
+    "segment_churn_params": f"with {PLAN}, {_CHURN_REC} select * from params",
+    "churn_hazard": f"with {_HAZARD} select * from hazard",
+    "churn_risk_ranking": f"""with {_HAZARD}, {_TYPED},
+live as (select customer_id, sum(mrr) as mrr_at_risk from typed
+         where s is not null and s <= date '2026-12-31' and (end_date is null or (e is not null and e > date '2026-12-31'))
+         group by customer_id),
+ranked as (
+  select h.company_id, row_number() over (partition by h.company_id
+           order by h.probability desc, l.mrr_at_risk desc nulls last, h.customer_id) as risk_rank,
+         h.customer_id, h.probability, l.mrr_at_risk
+  from hazard h join live l on l.customer_id = h.customer_id
+)
+select * from ranked where risk_rank <= 100""",
+    "annual_acquisition_goal": f"""with {PLAN}, {_TYPED},
+opening as ({_OPEN_AT.format(days="select company_id, make_date(fiscal_year - 1, 12, 31) as day from plan")})
+select p.company_id, p.fiscal_year, coalesce(o.opening, 0) as opening,
+       case when p.customers_end is not null then
+         greatest(0.0, p.customers_end - coalesce(o.opening, 0) + coalesce(o.opening, 0) * 0.15) end as goal
+from plan p left join opening o on o.company_id = p.company_id and o.day = make_date(p.fiscal_year - 1, 12, 31)""",
+    "monthly_pacing": f"""with {_SEAS}, {_TYPED},
+share as (
+  select company_id, month,
+    case when sum(weight) over (partition by company_id order by month rows between current row and unbounded following) > 0
+         then weight / sum(weight) over (partition by company_id order by month
+                                         rows between current row and unbounded following) else 0.0 end as share
+  from weights
+),
+pm as (select p.company_id, p.fiscal_year, p.customers_end, m.m::int as month,
+              (make_date(p.fiscal_year, m.m::int, 1) - 1)::date as day
+       from plan p, range(1, 13) m(m)),
+opening as ({_OPEN_AT.format(days="select distinct company_id, day from pm")})
+select pm.company_id, pm.fiscal_year, pm.month, coalesce(o.opening, 0) as opening,
+       greatest(0.0, (pm.customers_end - coalesce(o.opening, 0)) * s.share
+                     + coalesce(o.opening, 0) * (1 - pow(0.85, 1.0 / 12))) as target
+from pm left join opening o on o.company_id = pm.company_id and o.day = pm.day
+left join share s on s.company_id = pm.company_id and s.month = pm.month""",
+    "price_score": f"""with {PLAN}, {_TYPED},
+arpu as ({_arpu_sql('plan', True)})
+select t.subscription_id, t.company_id, a.arpu,
+  case when t.mrr > 0 and a.arpu > 0 then (ln(t.mrr) - (ln(a.arpu) - 0.05 * 0.05 / 2)) / 0.05 end as z,
+  case when t.mrr > 0 and a.arpu > 0 then
+    exp(-pow((ln(t.mrr) - (ln(a.arpu) - 0.05 * 0.05 / 2)) / 0.05, 2) / 2) / (t.mrr * 0.05 * sqrt(2 * pi())) end
+    as density
+from typed t left join arpu a on a.company_id = t.company_id and a.fiscal_year = year(t.s)
+where t.s is not null""",
+    "trend_forecast": f"""with {_FIT}
+select f.company_id, f.ds, t.intercept + t.slope * (f.ds - t.first_ds) as yhat
+from fut f join fit t on t.company_id = f.company_id""",
+    "forecast_intervals": f"""with {_FIT},
+p as (select f.company_id, f.ds, t.*, (f.ds - t.first_ds)::double as tt from fut f join fit t on t.company_id = f.company_id)
+select company_id, ds, intercept + slope * tt as yhat,
+  case when n >= 3 then intercept + slope * tt - 1.2815515655446004 * sqrt(greatest(0.0, syy - sxy * sxy / sxx) / (n - 2))
+       * sqrt(1 + 1.0 / n + (tt - mean_t) * (tt - mean_t) / sxx) end as yhat_lower,
+  case when n >= 3 then intercept + slope * tt + 1.2815515655446004 * sqrt(greatest(0.0, syy - sxy * sxy / sxx) / (n - 2))
+       * sqrt(1 + 1.0 / n + (tt - mean_t) * (tt - mean_t) / sxx) end as yhat_upper
+from p""",
+    "holiday_effects": f"with {_FIT} select company_id, ds, holiday_names, effect from he",
+    "revenue_forecast_writeback": f"with {_FIT} select * from fct",
+    "consolidated_reporting_refresh": f"with {_REPORT} select * from report",
+    "latest_period": f"""with {_REPORT}
+select company_id, coalesce(max(case when scenario = 'ACT' then month_end end), max(month_end)) as as_of,
+       max(case when scenario = 'ACT' then month_end end) is not null as has_act
+from report group by company_id""",
+    "group_consolidation": f"""with {_REPORT}
+select scenario, month_end, count(distinct company_id) as companies, sum(customers) as customers, sum(mrr) as mrr,
+       sum(arr) as arr from report group by all""",
+    "report_years": f"with {_REPORT} select distinct company_id, year(month_end)::int as year from report",
+    "year_filter": f"with {_REPORT} select * from report where year(month_end) in (2025, 2026)",
+    "scenario_lookup": f"with {_REPORT} select * from report where month_end = date '2026-12-31' and scenario = 'BUD'",
+    "end_of_plan_forecast": f"""with {_REPORT}
+select company_id, month_end, arr from report where scenario = 'FCT'
+qualify row_number() over (partition by company_id order by month_end desc) = 1""",
+    "reprice_subscriptions": f"""with {PLAN}, {_TYPED},
+rc as (
+  select p.*, q.company_id is not null as has_prev, q.customers_end as prev_ce,
+         coalesce(lag(p.regime) over (partition by p.company_id order by p.fiscal_year), 1.0) as prev_regime
+  from plan p left join plan q on q.company_id = p.company_id and q.fiscal_year = p.fiscal_year - 1
+  where p.regime is not null
+),
+first_change as (
+  select company_id, make_date(fiscal_year, 1, 1) as d,
+    case when revenue_target is null or customers_end is null or (has_prev and prev_ce is null) then null
+         when ((case when has_prev then prev_ce else 0 end) + customers_end) / 2 > 0
+         then revenue_target / (((case when has_prev then prev_ce else 0 end) + customers_end) / 2) / 12
+         else 0.0 end as arpu
+  from rc where regime > prev_regime
+  qualify row_number() over (partition by company_id order by fiscal_year) = 1
+),
+kept as (select t.*, f.d, f.arpu, coalesce(t.s < f.d and (t.e is null or t.e > f.d), false) as spans
+         from typed t left join first_change f on f.company_id = t.company_id
+         where t.s is not null and (t.end_date is null or t.e is not null))
+select subscription_id, customer_id, company_id, s as start_date, case when spans then d else e end as end_date,
+       mrr, currency from kept
+union all
+select subscription_id || '_' || year(d)::varchar, customer_id, company_id, d, e, arpu, currency from kept where spans""",
+})

@@ -9,6 +9,8 @@ import pandas as pd
 
 
 def _norm(v):
+    if isinstance(v, (list, tuple)) or type(v).__name__ == "ndarray":
+        return tuple(_norm(x) for x in v)
     if v is None or v is pd.NaT:
         return None
     try:
