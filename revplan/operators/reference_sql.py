@@ -569,3 +569,140 @@ select subscription_id, customer_id, company_id, s as start_date, case when span
 union all
 select subscription_id || '_' || year(d)::varchar, customer_id, company_id, d, e, arpu, currency from kept where spans""",
 })
+
+
+def _nested(name: str) -> str:
+    return f"({REFERENCE_SQL[name]})"
+
+
+_SPLIT = f"""{SNAPSHOT},
+ser as (select company_id, month_end as ds, total_mrr as y,
+               case when month_end < date '2026-01-01' then 'train' else 'test' end as role
+        from snapshot where total_mrr is not null and month_end <= date '2026-12-31'),
+split as (select * from ser where company_id in (
+  select company_id from ser group by company_id having sum(case when role = 'train' then 1 else 0 end) >= 24)),
+trn as (select company_id, ds, y from split where role = 'train'),
+t1 as (select *, min(ds) over (partition by company_id) as first_ds, max(ds) over (partition by company_id) as last_ds
+       from trn),
+a1 as (select company_id, first_ds, last_ds, avg((ds - first_ds)::double) as mean_t, avg(y) as mean_y
+       from t1 group by all having count(distinct ds) >= 2),
+f1 as (select t1.company_id, a1.first_ds, a1.last_ds,
+         a1.mean_y - sum(((t1.ds - a1.first_ds) - a1.mean_t) * (t1.y - a1.mean_y))
+           / sum(((t1.ds - a1.first_ds) - a1.mean_t) * ((t1.ds - a1.first_ds) - a1.mean_t)) * a1.mean_t as a,
+         sum(((t1.ds - a1.first_ds) - a1.mean_t) * (t1.y - a1.mean_y))
+           / sum(((t1.ds - a1.first_ds) - a1.mean_t) * ((t1.ds - a1.first_ds) - a1.mean_t)) as b
+       from t1 join a1 on a1.company_id = t1.company_id group by t1.company_id, a1.first_ds, a1.last_ds, a1.mean_t, a1.mean_y),
+rawidx as (select t1.company_id, month(t1.ds) as m, avg(t1.y / (f1.a + f1.b * (t1.ds - f1.first_ds))) as raw
+           from t1 join f1 on f1.company_id = t1.company_id where f1.a + f1.b * (t1.ds - f1.first_ds) <> 0 group by all),
+idx as (select r.company_id, r.m, r.raw / avg(r.raw) over (partition by r.company_id) as ix from rawidx r),
+sfut as (select f1.*, last_day(date_trunc('month', last_ds) + to_months(s.k::int))::date as ds
+         from f1, range(1, 13) s(k)),
+sfc as (select sfut.company_id, sfut.ds, (a + b * (sfut.ds - first_ds)) * coalesce(idx.ix, 1.0) as yhat
+        from sfut left join idx on idx.company_id = sfut.company_id and idx.m = month(sfut.ds))"""
+
+_CUST_VAR = f"""{SNAPSHOT}, {BUDGET},
+cv as (
+  select s.company_id, year(s.month_end)::int as year, s.active_customers as act_cust, b.budget_customers as bud_cust,
+         case when b.budget_customers <> 0 then (s.active_customers - b.budget_customers) / b.budget_customers end
+           as pct_error
+  from snapshot s join budget b
+    on b.company_id = s.company_id and month(b.month_end) = 12 and b.fiscal_year = year(s.month_end)
+  where month(s.month_end) = 12
+),
+ra as (select company_id, year(month_end)::int as year, sum(total_mrr) as rev from snapshot group by all),
+rb as (select company_id, fiscal_year as year, sum(budget_mrr) as rev from budget group by all),
+rv as (select ra.company_id, ra.year, ra.rev as act, rb.rev as bud,
+              case when rb.rev <> 0 then (ra.rev - rb.rev) / rb.rev end as pct_error
+       from ra join rb using (company_id, year)),
+vr as (
+  select company_id, 'customers' as check_kind, year, act_cust::double as actual, bud_cust as budget, pct_error,
+         case when abs(pct_error) <= 0.01 then 'PASS' else 'FAIL' end as status from cv
+  union all
+  select company_id, 'revenue', year, act, bud, pct_error,
+         case when abs(pct_error) <= 0.08 then 'PASS' else 'WARN' end from rv
+)"""
+
+_KPI = f"""{_REPORT},
+lp as (select company_id, coalesce(max(case when scenario = 'ACT' then month_end end), max(month_end)) as as_of
+       from report group by company_id),
+act as (select r.* from report r join lp on lp.company_id = r.company_id and r.month_end = lp.as_of
+        where r.scenario = 'ACT'),
+bud as (select r.* from report r join lp on lp.company_id = r.company_id and r.month_end = lp.as_of
+        where r.scenario = 'BUD'),
+fe as (select company_id, arr from report where scenario = 'FCT'
+       qualify row_number() over (partition by company_id order by month_end desc) = 1),
+kpi as (
+  select lp.company_id, lp.as_of, act.arr, act.mrr, act.customers,
+    case when act.company_id is not null and bud.company_id is not null and bud.arr <> 0
+         then (act.arr - bud.arr) / bud.arr end as arr_gap,
+    case when act.company_id is not null and bud.company_id is not null
+         then trunc(act.customers - bud.customers)::bigint end as customer_gap,
+    fe.arr as fct_end_arr
+  from lp left join act on act.company_id = lp.company_id left join bud on bud.company_id = lp.company_id
+  left join fe on fe.company_id = lp.company_id
+)"""
+
+REFERENCE_SQL.update({
+    "seasonal_forecast": f"with {_SPLIT} select * from sfc",
+    "backtest_mape": f"""with {_SPLIT},
+m as (select s.company_id, avg(abs(s.y - greatest(f.yhat, 0.0)) / s.y) as mape, count(*) as rows_used
+      from split s join sfc f on f.company_id = s.company_id and f.ds = s.ds
+      where s.role = 'test' and s.y <> 0 group by s.company_id)
+select c.company_id, m.mape, coalesce(m.rows_used, 0) as rows_used
+from (select distinct company_id from split) c left join m on m.company_id = c.company_id""",
+    "daily_quota": f"""with pacing as {_nested('monthly_pacing')}
+select company_id, d::date as day, target / day(last_day(make_date(fiscal_year, month, 1))) as quota
+from pacing, range(make_date(fiscal_year, month, 1)::timestamp,
+                   (last_day(make_date(fiscal_year, month, 1)) + 1)::timestamp, interval 1 day) t(d)""",
+    "demand_momentum": f"""with {_SEAS},
+s as (select company_id, (signup_ts at time zone 'UTC')::date as day from signups
+      qualify row_number() over (partition by signup_id order by received_at, signup_ts, company_id,
+        segment nulls first, channel_id nulls first, plan_id, mrr nulls first) = 1),
+mo as (select company_id, year(day) as yr, month(day) as mth, count(*) as actual from s group by all),
+yt as (select *, sum(actual) over (partition by company_id, yr) as year_total from mo),
+ws as (select company_id, sum(weight) as wsum from weights group by all),
+e as (select yt.company_id, yr * 12 + mth - 1 as idx,
+             ln(actual / (year_total * coalesce(w.weight, 1.0) / coalesce(ws.wsum, 12.0))) as e
+      from yt left join weights w on w.company_id = yt.company_id and w.month = yt.mth
+      left join ws on ws.company_id = yt.company_id
+      where actual > 0 and year_total * coalesce(w.weight, 1.0) / coalesce(ws.wsum, 12.0) > 0),
+pr as (select a.company_id, a.e, b.e as prev from e a join e b on b.company_id = a.company_id and b.idx = a.idx - 1),
+rh as (select company_id, count(*) as pairs, sum(e * prev) / sum(prev * prev) as rho from pr group by all)
+select rh.company_id, rh.pairs, rh.rho, sqrt(avg((pr.e - rh.rho * pr.prev) * (pr.e - rh.rho * pr.prev))) as sigma
+from rh join pr using (company_id) group by rh.company_id, rh.pairs, rh.rho""",
+    "repriced_churned_snapshot": f"""with {MONTH_ENDS},
+rp as {_nested('reprice_subscriptions')},
+ch as (select customer_id, min(churn_date) as c from churn_events group by all),
+closed as (select rp.*, coalesce(rp.end_date, ch.c) as e2 from rp left join ch on ch.customer_id = rp.customer_id)
+select company_id, month_end, count(distinct customer_id) as active_customers, sum(mrr) as total_mrr,
+       12 * sum(mrr) as total_arr
+from closed join months on start_date <= month_end and (e2 is null or e2 > month_end)
+group by all""",
+    "budget_validation_report": f"with {_CUST_VAR} select * from vr",
+    "validation_lines": f"""with {_CUST_VAR}
+select company_id, check_kind, year,
+  'Year ' || year || ': ACT=' ||
+  case when check_kind = 'customers' then actual::bigint::varchar else printf('%.1f', actual / 1000) || 'k' end ||
+  ', BUD=' || case when check_kind = 'customers' then printf('%.1f', budget) else printf('%.1f', budget / 1000) || 'k' end ||
+  ', Err=' || case when pct_error is null then 'N/A' else printf('%.2f', pct_error * 100) || '%' end ||
+  ' -> ' || status as line
+from vr""",
+    "executive_kpi_report": f"with {_KPI} select * from kpi",
+    "kpi_labels": f"""with {_KPI}
+select company_id,
+  case when arr is null then 'N/A' else '€' || printf('%.2f', arr / 1e6) || 'M' end as arr_label,
+  case when mrr is not null then '€' || printf('%.1f', mrr / 1000) || 'k' end as mrr_label,
+  case when arr_gap is not null then printf('%.1f', arr_gap * 100) || '%' end as gap_label,
+  case when fct_end_arr is not null then '€' || printf('%.2f', fct_end_arr / 1e6) || 'M' end as fct_label
+from kpi""",
+    "scenario_series": f"""with {_REPORT}
+select company_id, month_end,
+  max(case when scenario = 'ACT' then arr end) as arr_act, max(case when scenario = 'BUD' then arr end) as arr_bud,
+  max(case when scenario = 'FCT' then arr end) as arr_fct,
+  max(case when scenario = 'ACT' then customers end) as customers_act,
+  max(case when scenario = 'BUD' then customers end) as customers_bud,
+  max(case when scenario = 'FCT' then customers end) as customers_fct
+from report group by all""",
+    "ordered_report": f"with {_REPORT} select * from report order by company_id, month_end, scenario_id",
+    "full_refresh_run": f"with {_REPORT} select * from report",
+})
