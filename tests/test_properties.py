@@ -181,3 +181,19 @@ def test_churn_fit_is_a_likelihood_maximum(spark, sample_dirs):
                 m2 = dict(m)
                 m2[seg] = m[seg] * f
                 assert _loglik(pdf, m2, beta) <= best + 1e-9
+
+
+def test_additive_forecast_recovers_trend_and_season(spark):
+    # Made-up monthly series: linear growth times a yearly cycle, five years of history;
+    # the last year is held out and must be predicted from the first four.
+    months = [dt.date(2021 + i // 12, i % 12 + 1, 1) for i in range(60)]
+    ends = [(d.replace(day=28) + dt.timedelta(days=4)).replace(day=1) - dt.timedelta(days=1) for d in months]
+    y = [1000 + 20 * i + 80 * math.sin(2 * math.pi * (e.month - 1) / 12) for i, e in enumerate(ends)]
+    train = [(7, e, float(v)) for e, v in zip(ends[:48], y[:48])]
+    df = spark.createDataFrame(train, "company_id bigint, ds date, y double")
+    hol = spark.createDataFrame([], "company_id bigint, ds date, name string")
+    got = forecast.additive_seasonal_forecast(df, hol, cutoff="2030-12-31", periods=12).orderBy("ds").collect()
+    assert [r.ds for r in got] == ends[48:]
+    ape = [abs(r.yhat - v) / v for r, v in zip(got, y[48:])]
+    assert max(ape) < 0.03
+    assert all(r.yhat_lower <= r.yhat <= r.yhat_upper for r in got)
