@@ -159,3 +159,60 @@ def live_mrr_quantiles(ledger: DataFrame, accuracy: int = QUANTILE_ACCURACY) ->
         "company_id", "month_end", F.col("n").cast("long").alias("n"),
         F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"),
     )
+
+
+def mrr_movements(ledger: DataFrame, first_month_end: str = SPAN_FIRST_MONTH_END,
+                  last_month_end: str = SPAN_LAST_MONTH_END) -> DataFrame:
+    """Monthly MRR bridge per company: new, expansion, contraction and churned MRR.
+
+    Each customer's MRR at a month-end is compared with the previous
+    month-end (NULL MRR counts as 0). Instead of a window over each
+    customer's history, every customer-month row is emitted twice — as the
+    current value of its month and as the previous value of the next month —
+    and one grouped aggregation lines the two up, so the bridge is two
+    map-side-combined aggregations and no sort. The first month-end of the
+    span has no previous month and is left out.
+    """
+    per = ledger.groupBy("company_id", "customer_id", "month_end").agg(
+        F.coalesce(F.sum(F.col("mrr").cast(MONEY_SUM_TYPE)), F.lit(0).cast(MONEY_SUM_TYPE)).alias("mrr")
+    )
+    zero = F.lit(0).cast(MONEY_SUM_TYPE)
+    both = per.select(
+        "company_id", "customer_id", "month_end", F.col("mrr").alias("cur"), zero.alias("prev")
+    ).unionByName(
+        per.select(
+            "company_id", "customer_id", F.last_day(F.add_months("month_end", 1)).alias("month_end"),
+            zero.alias("cur"), F.col("mrr").alias("prev"),
+        )
+    ).filter(
+        (F.col("month_end") > F.lit(first_month_end).cast("date"))
+        & (F.col("month_end") <= F.lit(last_month_end).cast("date"))
+    )
+    pair = both.groupBy("company_id", "customer_id", "month_end").agg(
+        F.sum("cur").alias("cur"), F.sum("prev").alias("prev")
+    )
+    delta = F.col("cur") - F.col("prev")
+    kind = (
+        F.when(delta == 0, F.lit("flat"))
+        .when(F.col("prev") == 0, F.lit("new"))
+        .when(F.col("cur") == 0, F.lit("churned"))
+        .when(delta > 0, F.lit("expansion"))
+        .otherwise(F.lit("contraction"))
+    )
+    p = pair.withColumn("kind", kind).withColumn("delta", delta)
+
+    def part(k: str):
+        return F.sum(F.when(F.col("kind") == k, F.col("delta")).otherwise(zero)).cast("double")
+
+    def count(k: str):
+        return F.count(F.when(F.col("kind") == k, F.lit(1))).cast("long")
+
+    return p.groupBy("company_id", "month_end").agg(
+        part("new").alias("new_mrr"),
+        part("expansion").alias("expansion_mrr"),
+        part("contraction").alias("contraction_mrr"),
+        part("churned").alias("churned_mrr"),
+        F.sum("delta").cast("double").alias("net_change"),
+        count("new").alias("new_customers"),
+        count("churned").alias("churned_customers"),
+    )

@@ -706,3 +706,27 @@ from report group by all""",
     "ordered_report": f"with {_REPORT} select * from report order by company_id, month_end, scenario_id",
     "full_refresh_run": f"with {_REPORT} select * from report",
 })
+
+
+REFERENCE_SQL["mrr_movements"] = f"""with {LEDGER},
+cm as (select company_id, customer_id, month_end, coalesce(sum(mrr), 0) as mrr from ledger group by all),
+pairs as (
+  select coalesce(c.company_id, p.company_id) as company_id, coalesce(c.month_end, last_day(p.month_end + interval 1 month)) as month_end,
+         coalesce(c.mrr, 0) as cur, coalesce(p.mrr, 0) as prev
+  from cm c full join cm p
+    on p.company_id = c.company_id and p.customer_id = c.customer_id
+   and last_day(p.month_end + interval 1 month) = c.month_end
+),
+k as (select *, cur - prev as delta,
+        case when cur - prev = 0 then 'flat' when prev = 0 then 'new' when cur = 0 then 'churned'
+             when cur - prev > 0 then 'expansion' else 'contraction' end as kind
+      from pairs where month_end > date '2024-01-31' and month_end <= date '2028-12-31')
+select company_id, month_end,
+  coalesce(sum(delta) filter (where kind = 'new'), 0) as new_mrr,
+  coalesce(sum(delta) filter (where kind = 'expansion'), 0) as expansion_mrr,
+  coalesce(sum(delta) filter (where kind = 'contraction'), 0) as contraction_mrr,
+  coalesce(sum(delta) filter (where kind = 'churned'), 0) as churned_mrr,
+  sum(delta) as net_change,
+  count(*) filter (where kind = 'new') as new_customers,
+  count(*) filter (where kind = 'churned') as churned_customers
+from k group by all"""

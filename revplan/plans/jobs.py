@@ -39,8 +39,13 @@ def stage_subscriptions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def subscription_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Every current row with its first failed rule; clean and quarantined rows are published apart."""
     s = _src(spark, root)
-    return staging.subscription_quarantine(s.subscriptions, s.subscribers)
+    store = TableStore(spark)
+    rows = store.write("subscription_rule_check", staging.subscription_quarantine(s.subscriptions, s.subscribers))
+    store.write("stg_subscriptions_clean", rows.filter(F.col("reason").isNull()))
+    store.write("subscription_quarantine", rows.filter(F.col("reason").isNotNull()))
+    return rows
 
 
 def active_as_of(spark: SparkSession, root: str, day: str = DAY) -> DataFrame:
@@ -48,7 +53,9 @@ def active_as_of(spark: SparkSession, root: str, day: str = DAY) -> DataFrame:
 
 
 def subscription_months(spark: SparkSession, root: str) -> DataFrame:
-    return ledger.subscription_months(_src(spark, root).subscriptions)
+    """The month-end ledger, published partitioned by year."""
+    led = ledger.subscription_months(_src(spark, root).subscriptions).withColumn("year", F.year("month_end"))
+    return TableStore(spark).write("ledger", led, partition_by=["year"]).drop("year")
 
 
 def _snapshot(s: Sources) -> DataFrame:
@@ -56,7 +63,8 @@ def _snapshot(s: Sources) -> DataFrame:
 
 
 def monthly_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    return _snapshot(_src(spark, root))
+    """The monthly actual snapshot, published."""
+    return TableStore(spark).write("snapshot", _snapshot(_src(spark, root)))
 
 
 def forecast_input(spark: SparkSession, root: str) -> DataFrame:
@@ -74,6 +82,10 @@ def approx_active_customers(spark: SparkSession, root: str) -> DataFrame:
     return ledger.approx_active_customers(ledger.subscription_months(_src(spark, root).subscriptions))
 
 
+def mrr_movements(spark: SparkSession, root: str) -> DataFrame:
+    return ledger.mrr_movements(ledger.subscription_months(_src(spark, root).subscriptions))
+
+
 def live_mrr_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return ledger.live_mrr_quantiles(ledger.subscription_months(_src(spark, root).subscriptions))
 
@@ -89,11 +101,15 @@ def _budget(s: Sources) -> DataFrame:
 
 
 def contract_ingest(spark: SparkSession, root: str) -> DataFrame:
-    return _plan(_src(spark, root))
+    """The typed plan; plan, record and quarantine tables are published."""
+    from revplan.plans.refresh import publish_contracts
+
+    return publish_contracts(_src(spark, root), TableStore(spark))
 
 
 def budget_phasing(spark: SparkSession, root: str) -> DataFrame:
-    return _budget(_src(spark, root))
+    """The monthly budget, published."""
+    return TableStore(spark).write("budget", _budget(_src(spark, root)))
 
 
 def regime_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -122,9 +138,17 @@ def noise_params(spark: SparkSession, root: str) -> DataFrame:
 
 
 def contract_export(spark: SparkSession, root: str) -> DataFrame:
+    """One JSON contract per company, published as JSON lines that contract ingest reads back."""
     s = _src(spark, root)
     chosen = contracts.chosen_contracts(s.plan_contracts)
-    return contracts.contract_export(contracts.plan_from_contracts(chosen), contracts.records_from_contracts(chosen))
+    plan = contracts.plan_from_contracts(chosen)
+    docs = contracts.contract_export(plan, contracts.records_from_contracts(chosen))
+    revs = chosen.select("company_id", "revision")
+    out = docs.join(revs, "company_id").select(
+        "company_id", "revision", F.current_timestamp().alias("received_at"), F.col("contract").alias("body")
+    )
+    TableStore(spark).write("exported_contracts", out, fmt="json")
+    return docs
 
 
 def plan_header(spark: SparkSession, root: str) -> DataFrame:
@@ -156,7 +180,10 @@ def workbook_budget(spark: SparkSession, root: str) -> DataFrame:
 
 
 def contract_extraction(spark: SparkSession, root: str) -> DataFrame:
-    return workbook.contract_extraction(_src(spark, root).plan_cells)
+    """One JSON contract per workbook, published as a folder of JSON lines."""
+    docs = workbook.contract_extraction(_src(spark, root).plan_cells)
+    TableStore(spark).write("extracted_contracts", docs, fmt="json")
+    return docs
 
 
 # Valuation and validation ---------------------------------------------------------------------
@@ -200,7 +227,13 @@ def _validation(s: Sources) -> DataFrame:
 
 
 def budget_validation_report(spark: SparkSession, root: str) -> DataFrame:
-    return _validation(_src(spark, root))
+    """The checks, published with the per-company verdict and one text line per check."""
+    s = _src(spark, root)
+    store = TableStore(spark)
+    report = store.write("validation_report", _validation(s))
+    store.write("validation_lines", valuation.validation_lines(report))
+    store.write("validation_verdict", valuation.validation_verdict(s.companies, _cust_var(s)))
+    return report
 
 
 def validation_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -413,10 +446,16 @@ def consolidated_reporting_refresh(spark: SparkSession, root: str) -> DataFrame:
     return store.write("reporting", _report(_src(spark, root)))
 
 
-def full_refresh_run(spark: SparkSession, root: str) -> DataFrame:
+def full_refresh_run(spark: SparkSession, root: str, run_id: str | None = None,
+                     warehouse: str | None = None) -> DataFrame:
+    """Every step from raw tables to the reporting table.
+
+    Passing the ``run_id`` of a stopped run resumes it: steps it committed are
+    kept, the rest are redone.
+    """
     from revplan.plans.refresh import full_refresh
 
-    return full_refresh(_src(spark, root), TableStore(spark))
+    return full_refresh(_src(spark, root), TableStore(spark, root=warehouse, run_id=run_id))
 
 
 def latest_period(spark: SparkSession, root: str) -> DataFrame:

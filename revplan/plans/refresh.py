@@ -31,7 +31,7 @@ def publish_contracts(src: Sources, store: TableStore) -> DataFrame:
 
 def publish_extracted_contracts(src: Sources, store: TableStore) -> DataFrame:
     """One JSON document per company from the workbooks."""
-    return store.write("extracted_contracts", workbook.contract_extraction(src.plan_cells))
+    return store.write("extracted_contracts", workbook.contract_extraction(src.plan_cells), fmt="json")
 
 
 def publish_ledger(src: Sources, store: TableStore, plan: DataFrame | None = None) -> DataFrame:

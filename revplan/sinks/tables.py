@@ -83,18 +83,20 @@ class TableStore:
         """Whether this run already committed ``name``."""
         return self._exists(f"{self.version_path(name)}/_SUCCESS")
 
-    def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+    def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
+              fmt: str = "parquet") -> DataFrame:
         """Publish ``df`` as this run's version of ``name`` and return it read back.
 
         A version this run already committed is kept as it is (restart).
+        ``fmt`` is ``parquet`` or ``json`` (one JSON object per line).
         """
         path = self.version_path(name)
         if not self.is_committed(name):
-            w = df.write.mode("overwrite").format("parquet")
+            w = df.write.mode("overwrite").format(fmt)
             if partition_by:
                 w = w.partitionBy(*partition_by)
             w.save(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).format(fmt).load(path) if fmt != "parquet" else self.spark.read.parquet(path)
 
     def read(self, name: str) -> DataFrame:
         """Latest committed version of ``name``."""
