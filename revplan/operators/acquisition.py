@@ -18,6 +18,7 @@ from revplan.operators.churn import MONTHLY_CHURN
 from revplan.operators.ledger import expand_months, monthly_snapshot
 from revplan.operators.staging import current_subscriptions, lenient_subscriptions
 from revplan.functions.dates import is_valid_iso_date, parse_iso_date
+from revplan.functions.joins import join_dimension
 from revplan.operators.workbook import implied_arpu
 
 KNOWN_SEGMENTS = ["SMB", "Mid", "Enterprise"]
@@ -223,7 +224,7 @@ def price_score(raw_subs: DataFrame, plan: DataFrame, sigma: float = PRICE_SIGMA
         F.year(parse_iso_date("start_date")).alias("fiscal_year"),
     )
     arpu = implied_arpu(plan)
-    j = rows.join(arpu, ["company_id", "fiscal_year"], "left")
+    j = join_dimension(rows, arpu, ["company_id", "fiscal_year"], "left")
     ok = (F.col("mrr") > 0) & (F.col("arpu") > 0)
     mu = F.log("arpu") - F.lit(sigma * sigma / 2)
     z = (F.log("mrr") - mu) / F.lit(sigma)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from revplan.functions.shipping import ship_by_value
 
 from revplan.functions.dates import parse_iso_date
+from revplan.functions.joins import join_dimension
 from revplan.operators.staging import current_subscriptions, live_condition
 
 ANNUAL_CHURN = 0.15
@@ -117,7 +118,7 @@ def reprice_subscriptions(raw_subs: DataFrame, changes: DataFrame) -> DataFrame:
     first = changes.groupBy("company_id").agg(
         F.min_by(F.struct("effective_date", "target_arpu"), "effective_date").alias("c")
     ).select("company_id", F.col("c.effective_date").alias("D"), F.col("c.target_arpu").alias("arpu"))
-    j = subs.join(first, "company_id", "left")
+    j = join_dimension(subs, first, "company_id", "left")
     spans = F.coalesce(
         (F.col("start_date") < F.col("D")) & (F.col("end_date").isNull() | (F.col("end_date") > F.col("D"))),
         F.lit(False),

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from revplan.functions.joins import join_dimension
 from revplan.functions.numbers import json_number
 
 # The seven plan metrics of an operating-plan year, in document order.
@@ -252,7 +253,7 @@ def segment_churn_params(customers: DataFrame, churn_records: DataFrame) -> Data
     """Each customer's churn parameters; defaults 1.0 and 0.1 without a match."""
     params = churn_params_by_segment(churn_records)
     c = customers.withColumn("seg_key", F.lower(F.trim("segment")))
-    j = c.join(params, ["company_id", "seg_key"], "left")
+    j = join_dimension(c, params, ["company_id", "seg_key"], "left")
     return j.select(
         "customer_id",
         "company_id",

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from revplan.operators import acquisition as acq
 from revplan.operators import churn, contracts, forecast, ledger, reporting, staging, valuation, workbook
+from revplan.functions.joins import tune_session
 from revplan.sinks.tables import TableStore
 from revplan.sources.tables import Sources
 
@@ -19,8 +20,8 @@ DAY = "2026-12-31"
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Event days are UTC days; the session renders timestamps in UTC."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    """Event days are UTC days; adaptive execution splits skewed join partitions."""
+    tune_session(spark)
 
 
 def _src(spark: SparkSession, root: str) -> Sources:
