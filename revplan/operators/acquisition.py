@@ -19,24 +19,15 @@ from revplan.operators.ledger import expand_months, monthly_snapshot
 from revplan.operators.staging import current_subscriptions, lenient_subscriptions
 from revplan.functions.dates import is_valid_iso_date, parse_iso_date
 from revplan.functions.joins import join_dimension
+from revplan.functions.segments import normalise_segment
 from revplan.operators.workbook import implied_arpu
 
-KNOWN_SEGMENTS = ["SMB", "Mid", "Enterprise"]
 FIRST_CUSTOMER_NUMBER = 1001
 ARRIVAL_SPAN = ("2023-01-01", "2028-12-31")
 PRICE_SIGMA = 0.05
 CHURN_ALLOWANCE = 0.15
 
 
-def normalise_segment(seg: Column) -> Column:
-    """Trimmed segment, spelled as a known segment when it matches one ignoring case."""
-    t = F.trim(seg)
-    out = t
-    for s in reversed(KNOWN_SEGMENTS):
-        out = F.when(F.lower(t) == s.lower(), F.lit(s)).otherwise(out)
-    return out
-
-
 SIGNUP_COLUMNS = ["signup_id", "company_id", "signup_ts", "segment", "channel_id", "plan_id", "mrr", "received_at"]
 
 

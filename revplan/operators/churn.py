@@ -22,7 +22,8 @@ from revplan.functions.shipping import ship_by_value
 
 from revplan.functions.dates import parse_iso_date
 from revplan.functions.joins import join_dimension
-from revplan.operators.staging import current_subscriptions, live_condition
+from revplan.functions.segments import KNOWN_SEGMENTS, normalise_segment
+from revplan.operators.staging import current_subscribers, current_subscriptions, lenient_subscriptions, live_condition
 
 ANNUAL_CHURN = 0.15
 # Monthly churn probability equivalent to the annual rate: 1 - (1 - 0.15)^(1/12).
@@ -51,8 +52,6 @@ def apply_churn(raw_subs: DataFrame, churn_events: DataFrame) -> DataFrame:
 
 def latest_customers(raw_subscribers: DataFrame) -> DataFrame:
     """Current record of every customer, acquisition date parsed leniently."""
-    from revplan.operators.staging import current_subscribers
-
     cur = current_subscribers(raw_subscribers)
     return cur.select(
         "customer_id", "company_id", parse_iso_date("acquisition_date").alias("acquisition_date"), "segment"
@@ -112,8 +111,6 @@ def reprice_subscriptions(raw_subs: DataFrame, changes: DataFrame) -> DataFrame:
     ``changes`` is the regime-change table (company_id, effective_date,
     target_arpu). A successor's id is the old id, '_' and the year of the date.
     """
-    from revplan.operators.staging import lenient_subscriptions
-
     subs = lenient_subscriptions(raw_subs)
     first = changes.groupBy("company_id").agg(
         F.min_by(F.struct("effective_date", "target_arpu"), "effective_date").alias("c")
@@ -147,7 +144,7 @@ def close_at_churn(subs: DataFrame, churn_events: DataFrame) -> DataFrame:
     return j.withColumn("end_date", F.coalesce(F.col("end_date"), F.col("churned_on"))).drop("churned_on")
 
 
-HAZARD_SEGMENTS = ["SMB", "Mid", "Enterprise"]
+HAZARD_SEGMENTS = KNOWN_SEGMENTS
 HAZARD_LAST_MONTH_END = "2028-12-31"
 BETA_BOUNDS = (0.0, 2.0)
 HAZARD_FIT_SCHEMA = (
@@ -165,8 +162,6 @@ def hazard_exposures(raw_subscribers: DataFrame, churn_events: DataFrame,
     The expansion is aggregated right away, map-side, to one row per distinct
     (company, segment, tenure) — a size bounded by the calendar.
     """
-    from revplan.operators.acquisition import normalise_segment
-
     cust = latest_customers(raw_subscribers).withColumn("segment", normalise_segment(F.col("segment")))
     cust = cust.filter(F.col("acquisition_date").isNotNull() & F.col("segment").isin(HAZARD_SEGMENTS))
     j = cust.join(earliest_churn(churn_events), "customer_id", "left")

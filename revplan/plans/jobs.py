@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from revplan.operators import acquisition as acq
 from revplan.operators import churn, contracts, forecast, ledger, reporting, staging, valuation, workbook
 from revplan.functions.joins import tune_session
+from revplan.plans.refresh import full_refresh, publish_contracts, publish_ledger, publish_warehouse
 from revplan.sinks.tables import TableStore
 from revplan.sources.tables import Sources
 
@@ -103,8 +104,6 @@ def _budget(s: Sources) -> DataFrame:
 
 def contract_ingest(spark: SparkSession, root: str) -> DataFrame:
     """The typed plan; plan, record and quarantine tables are published."""
-    from revplan.plans.refresh import publish_contracts
-
     return publish_contracts(_src(spark, root), TableStore(spark))
 
 
@@ -429,15 +428,11 @@ def _report(s: Sources) -> DataFrame:
 
 def ledger_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Publish staged feeds, the ledger, the finance mart and the forecast input."""
-    from revplan.plans.refresh import publish_ledger
-
     return publish_ledger(_src(spark, root), TableStore(spark))
 
 
 def warehouse_build(spark: SparkSession, root: str) -> DataFrame:
     """Publish calendar, budget, actual snapshot and valuation tables."""
-    from revplan.plans.refresh import publish_warehouse
-
     return publish_warehouse(_src(spark, root), TableStore(spark))
 
 
@@ -454,8 +449,6 @@ def full_refresh_run(spark: SparkSession, root: str, run_id: str | None = None,
     Passing the ``run_id`` of a stopped run resumes it: steps it committed are
     kept, the rest are redone.
     """
-    from revplan.plans.refresh import full_refresh
-
     return full_refresh(_src(spark, root), TableStore(spark, root=warehouse, run_id=run_id))
 
 

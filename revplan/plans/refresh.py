@@ -51,9 +51,7 @@ def publish_ledger(src: Sources, store: TableStore, plan: DataFrame | None = Non
 
 def publish_warehouse(src: Sources, store: TableStore, plan: DataFrame | None = None) -> DataFrame:
     """Calendar, monthly budget, actual snapshot and valuation tables."""
-    from revplan.operators.ledger import dim_calendar
-
-    store.write("calendar", dim_calendar(src.spark, *CALENDAR_SPAN))
+    store.write("calendar", ledger.dim_calendar(src.spark, *CALENDAR_SPAN))
     plan = plan if plan is not None else contracts.contract_ingest(src.plan_contracts)
     budget = store.write("budget", contracts.budget_phasing(plan))
     snap = store.write("snapshot", ledger.monthly_snapshot(ledger.subscription_months(src.subscriptions)))
