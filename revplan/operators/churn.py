@@ -26,8 +26,14 @@ from revplan.functions.segments import KNOWN_SEGMENTS, normalise_segment
 from revplan.operators.staging import current_subscribers, current_subscriptions, lenient_subscriptions, live_condition
 
 ANNUAL_CHURN = 0.15
-# Monthly churn probability equivalent to the annual rate: 1 - (1 - 0.15)^(1/12).
-MONTHLY_CHURN = 1.0 - (1.0 - ANNUAL_CHURN) ** (1.0 / 12.0)
+
+
+def monthly_churn_rate(annual: float) -> float:
+    """Monthly probability equivalent to an annual churn rate: 1 - (1 - annual)^(1/12)."""
+    return 1.0 - (1.0 - annual) ** (1.0 / 12.0)
+
+
+MONTHLY_CHURN = monthly_churn_rate(ANNUAL_CHURN)
 DAYS_PER_MONTH = 30.0
 RISK_LIST_SIZE = 100
 

@@ -185,13 +185,20 @@ def forecast_rows(fit: DataFrame, future: DataFrame, effects: DataFrame, cutoff:
 CHANGEPOINT_SCHEMA = "company_id bigint, tau date, intercept double, slope double, slope_change double, sse double"
 
 
-def _best_bend(pdf: pd.DataFrame) -> pd.DataFrame:
+def _best_bend(pdf: pd.DataFrame, at=None) -> pd.DataFrame:
     pdf = pdf.sort_values("ds")
     ds = pd.to_datetime(pdf["ds"]).to_numpy()
     t = ((ds - ds[0]) / np.timedelta64(1, "D")).astype(float)
     y = pdf["y"].to_numpy(dtype=float)
     best = None
-    for k in range(1, len(t) - 1):
+    if at is not None:
+        fixed = np.where(ds == np.datetime64(at))[0]
+        candidates = [int(fixed[0])] if len(fixed) else []
+    else:
+        candidates = range(1, len(t) - 1)
+    if not candidates:
+        return pd.DataFrame(columns=["company_id", "tau", "intercept", "slope", "slope_change", "sse"])
+    for k in candidates:
         x = np.column_stack([np.ones_like(t), t, np.maximum(0.0, t - t[k])])
         coef, *_ = np.linalg.lstsq(x, y, rcond=None)
         sse = float(np.sum((y - x @ coef) ** 2))
@@ -204,16 +211,17 @@ def _best_bend(pdf: pd.DataFrame) -> pd.DataFrame:
     })
 
 
-def changepoint_trend(series: DataFrame, cutoff: str = CUTOFF, min_rows: int = 4) -> DataFrame:
+def changepoint_trend(series: DataFrame, cutoff: str = CUTOFF, min_rows: int = 4, at: str | None = None) -> DataFrame:
     """Trend with one bend per company, the bend date chosen by least squared error.
 
-    Each call receives one company's monthly series, whose length is bounded
-    by the calendar rather than by the ledger size.
+    ``at`` fixes the bend date instead (companies without that date give no
+    row). Each call receives one company's monthly series, whose length is
+    bounded by the calendar rather than by the ledger size.
     """
     s = clean_series(series).filter(F.col("ds") <= F.lit(cutoff).cast("date"))
     n = F.count(F.lit(1)).over(Window.partitionBy("company_id"))
     s = s.withColumn("_n", n).filter(F.col("_n") >= min_rows).drop("_n")
-    return s.groupBy("company_id").applyInPandas(_best_bend, CHANGEPOINT_SCHEMA)
+    return s.groupBy("company_id").applyInPandas(lambda pdf: _best_bend(pdf, at), CHANGEPOINT_SCHEMA)
 
 
 ADDITIVE_SCHEMA = (

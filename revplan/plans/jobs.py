@@ -419,11 +419,11 @@ def revenue_forecast_writeback(spark: SparkSession, root: str) -> DataFrame:
 # Reporting -----------------------------------------------------------------------------------------
 
 def _finance(s: Sources) -> DataFrame:
-    return reporting.finance_mart(_snapshot(s), _budget(s))
+    return reporting.finance_monthly(_snapshot(s), _budget(s))
 
 
 def _report(s: Sources) -> DataFrame:
-    return reporting.consolidated_report(_finance(s), _forecast_rows(s))
+    return reporting.consolidated_reporting(_finance(s), _forecast_rows(s))
 
 
 def ledger_refresh(spark: SparkSession, root: str) -> DataFrame:

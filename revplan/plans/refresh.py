@@ -46,7 +46,7 @@ def publish_ledger(src: Sources, store: TableStore, plan: DataFrame | None = Non
     budget = store.write("budget", contracts.budget_phasing(plan))
     snap = store.write("snapshot", ledger.monthly_snapshot(led))
     store.write("forecast_input", ledger.forecast_input(snap))
-    return store.write("finance", reporting.finance_mart(snap, budget))
+    return store.write("finance", reporting.finance_monthly(snap, budget))
 
 
 def publish_warehouse(src: Sources, store: TableStore, plan: DataFrame | None = None) -> DataFrame:
@@ -55,7 +55,7 @@ def publish_warehouse(src: Sources, store: TableStore, plan: DataFrame | None =
     plan = plan if plan is not None else contracts.contract_ingest(src.plan_contracts)
     budget = store.write("budget", contracts.budget_phasing(plan))
     snap = store.write("snapshot", ledger.monthly_snapshot(ledger.subscription_months(src.subscriptions)))
-    return store.write("valuation", valuation.valuation_table(snap, budget))
+    return store.write("valuation", valuation.valuation_monthly(snap, budget))
 
 
 def publish_forecast(src: Sources, store: TableStore) -> DataFrame:
@@ -72,7 +72,7 @@ def publish_forecast(src: Sources, store: TableStore) -> DataFrame:
 
 def publish_report(store: TableStore) -> DataFrame:
     """The reporting table; without a forecast table it holds ACT and BUD only."""
-    return store.write("reporting", reporting.consolidated_report(store.read("finance"), store.read_or_none("forecast")))
+    return store.write("reporting", reporting.consolidated_reporting(store.read("finance"), store.read_or_none("forecast")))
 
 
 def publish_validation(store: TableStore, companies: DataFrame) -> DataFrame:
