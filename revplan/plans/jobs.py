@@ -14,7 +14,7 @@ from revplan.operators import acquisition as acq
 from revplan.operators import churn, contracts, forecast, ledger, reporting, staging, valuation, workbook
 from revplan.functions.joins import tune_session
 from revplan.plans.refresh import full_refresh, publish_contracts, publish_ledger, publish_warehouse
-from revplan.sinks.tables import TableStore
+from revplan.sinks.tables import TableStore, shared_root
 from revplan.sources.tables import Sources
 
 DAY = "2026-12-31"
@@ -60,8 +60,20 @@ def subscription_months(spark: SparkSession, root: str) -> DataFrame:
     return TableStore(spark).write("ledger", led, partition_by=["year"]).drop("year")
 
 
+def _once(s: Sources, name: str, build) -> DataFrame:
+    """Build a result a job uses more than once, checkpointed to the shared folder.
+
+    The checkpoint cuts the lineage: later steps read the small stored result
+    instead of re-running the ledger expansion and its shuffles for each use.
+    """
+    if name not in s.derived:
+        shared_root(s.spark)
+        s.derived[name] = build().checkpoint(eager=True)
+    return s.derived[name]
+
+
 def _snapshot(s: Sources) -> DataFrame:
-    return ledger.monthly_snapshot(ledger.subscription_months(s.subscriptions))
+    return _once(s, "snapshot", lambda: ledger.monthly_snapshot(ledger.subscription_months(s.subscriptions)))
 
 
 def monthly_snapshot(spark: SparkSession, root: str) -> DataFrame:
@@ -423,7 +435,7 @@ def _finance(s: Sources) -> DataFrame:
 
 
 def _report(s: Sources) -> DataFrame:
-    return reporting.consolidated_reporting(_finance(s), _forecast_rows(s))
+    return _once(s, "report", lambda: reporting.consolidated_reporting(_finance(s), _forecast_rows(s)))
 
 
 def ledger_refresh(spark: SparkSession, root: str) -> DataFrame:

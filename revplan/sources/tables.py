@@ -87,8 +87,10 @@ class Sources:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        # Results derived once per job and reused by its later steps.
+        self.derived: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in SCHEMAS:
+        if name in SCHEMAS and name != "derived":
             return source_scan(self.spark, self.root, name)
         raise AttributeError(name)
