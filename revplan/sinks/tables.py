@@ -9,7 +9,8 @@ finds the versions it already committed and skips them. Nothing is deleted:
 superseded versions stay for the operator's retention policy.
 
 The root is the cluster's shared ``spark.checkpoint.dir`` unless a root is
-given; a session without one gets a fresh folder of its own.
+given. Only a local session without one gets a fresh folder of its own; on a
+cluster the setting is required, since executors share no local disk.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder every executor shares")
         root = tempfile.mkdtemp(prefix="revplan-")
         spark.conf.set(CHECKPOINT_CONF, root)
     spark.sparkContext.setCheckpointDir(root)
