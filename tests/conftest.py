@@ -8,11 +8,10 @@ import tempfile
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from pyspark.sql import SparkSession  # noqa: E402
-
 DATA_DIR = Path(os.environ["TEST_DATA_DIR"])
 
 
