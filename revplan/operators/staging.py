@@ -162,3 +162,25 @@ def lenient_from_current(cur: DataFrame) -> DataFrame:
         "mrr",
         "currency",
     )
+
+
+BUDGET_COLUMNS = [
+    "company_id", "scenario_id", "month_end", "fiscal_year",
+    "budget_mrr", "budget_customers", "budget_arr", "ev_multiple",
+]
+
+
+def stage_budget(raw_budget: DataFrame) -> DataFrame:
+    """Monthly budget rows as delivered, with a strictly typed month-end.
+
+    Keeps the company, scenario, month-end, fiscal year, budget MRR, customers
+    and ARR, and the EV multiple. A month-end that is not a valid ISO day fails
+    the job; a NULL month-end stays NULL. Rows are neither merged nor dropped.
+    """
+    checked = raw_budget.filter(assert_valid_iso_date("month_end", "month_end"))
+    return checked.select(
+        *[
+            strict_iso_date("month_end", "month_end").alias("month_end") if c == "month_end" else F.col(c)
+            for c in BUDGET_COLUMNS
+        ]
+    )

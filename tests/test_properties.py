@@ -44,6 +44,36 @@ def test_strict_staging_parses_clean_rows(spark):
     assert [r.acquisition_date for r in got] == [dt.date(2024, 1, 5), dt.date(2024, 2, 29), None]
 
 
+BUDGET_TEXT_SCHEMA = (
+    "company_id long, scenario_id int, month_end string, fiscal_year int, budget_mrr double, "
+    "budget_customers double, budget_arr double, ev_multiple double, note string"
+)
+
+
+def test_budget_staging_types_month_end_and_keeps_rows(spark):
+    rows = [
+        (1, 1, "2025-01-31", 2025, 100.0, 10.0, 1200.0, 5.0, "x"),
+        (1, 1, "2025-01-31", 2025, 100.0, 10.0, 1200.0, 5.0, "x"),  # exact repeat stays
+        (2, 1, " 2024-02-29T00:00:00 ", 2024, None, None, None, None, "y"),
+        (3, 1, None, 2026, 1.0, 2.0, 12.0, None, "z"),
+    ]
+    got = staging.stage_budget(spark.createDataFrame(rows, BUDGET_TEXT_SCHEMA))
+    assert got.columns == staging.BUDGET_COLUMNS
+    assert dict(got.dtypes)["month_end"] == "date"
+    out = sorted(got.collect(), key=lambda r: (r.company_id, r.month_end or dt.date.max))
+    assert [(r.company_id, r.month_end) for r in out] == [
+        (1, dt.date(2025, 1, 31)), (1, dt.date(2025, 1, 31)), (2, dt.date(2024, 2, 29)), (3, None)
+    ]
+    assert out[2].budget_mrr is None and out[3].budget_arr == 12.0
+
+
+def test_budget_staging_fails_on_bad_month_end(spark):
+    rows = [(1, 1, "2025-01-31", 2025, 1.0, 1.0, 12.0, 5.0, "ok"), (1, 1, "2025-02-30", 2025, 1.0, 1.0, 12.0, 5.0, "bad")]
+    df = spark.createDataFrame(rows, BUDGET_TEXT_SCHEMA)
+    with pytest.raises(Exception, match="invalid month_end"):
+        staging.stage_budget(df).count()
+
+
 @pytest.mark.parametrize("sample", ["sf0.01", "odd"])
 def test_approx_customers_within_bounds(spark, sample_dirs, sample):
     root = sample_dirs[sample]
