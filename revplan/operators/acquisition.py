@@ -21,6 +21,7 @@ from revplan.functions.dates import is_valid_iso_date, parse_iso_date
 from revplan.functions.joins import join_dimension
 from revplan.functions.segments import normalise_segment
 from revplan.operators.workbook import implied_arpu
+from revplan.sinks.tables import shared_root
 
 FIRST_CUSTOMER_NUMBER = 1001
 ARRIVAL_SPAN = ("2023-01-01", "2028-12-31")
@@ -50,13 +51,36 @@ def unique_signups(signups: DataFrame) -> DataFrame:
 
 
 def onboard_signups(signups: DataFrame) -> DataFrame:
-    """Customer numbers 1001, 1002, ... per company in (signup_ts, signup_id) order."""
+    """Customer numbers 1001, 1002, ... per company in (signup_ts, signup_id) order.
+
+    A global sort range-partitions the signups on (company, time, id), so a
+    company or a day holding a large share of all signups is split over many
+    tasks instead of landing in one window partition. Each row's number is its
+    position inside its sorted partition plus the count of the company's rows
+    in earlier partitions, taken from a small (company, partition) count table.
+    The positioned rows are checkpointed to the shared folder first, so the
+    counts and the positions come from one fixed layout, also when a lost
+    executor's work is recomputed.
+    """
     s = unique_signups(signups)
-    per_day = s.groupBy("company_id", "day").agg(F.count(F.lit(1)).alias("n"))
-    w_days = Window.partitionBy("company_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_day.select("company_id", "day", F.coalesce(F.sum("n").over(w_days), F.lit(0)).alias("offset"))
-    w_in_day = Window.partitionBy("company_id", "day").orderBy("signup_ts", "signup_id")
-    numbered = s.withColumn("_rn", F.row_number().over(w_in_day)).join(offsets, ["company_id", "day"])
+    shared_root(s.sparkSession)
+    placed = (
+        s.orderBy("company_id", "signup_ts", "signup_id")
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_pos", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    per_part = placed.groupBy("company_id", "_part").agg(
+        F.count(F.lit(1)).alias("n"), F.min("_pos").alias("_first_pos")
+    )
+    w_parts = Window.partitionBy("company_id").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.select(
+        "company_id", "_part", "_first_pos", F.coalesce(F.sum("n").over(w_parts), F.lit(0)).alias("offset")
+    )
+    same = (placed["_part"] == offsets["_part"]) & placed["company_id"].eqNullSafe(offsets["company_id"])
+    numbered = placed.join(offsets, same).select(
+        placed["*"], offsets["offset"], (placed["_pos"] - offsets["_first_pos"] + 1).alias("_rn")
+    )
     cid = (F.lit(FIRST_CUSTOMER_NUMBER - 1) + F.col("offset") + F.col("_rn")).cast("long")
     return numbered.select(
         "company_id",

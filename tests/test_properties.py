@@ -227,3 +227,38 @@ def test_additive_forecast_recovers_trend_and_season(spark):
     ape = [abs(r.yhat - v) / v for r, v in zip(got, y[48:])]
     assert max(ape) < 0.03
     assert all(r.yhat_lower <= r.yhat <= r.yhat_upper for r in got)
+
+
+def test_signup_numbering_splits_a_hot_day_and_matches_brute_force(spark):
+    # Made-up signups: company 7 has most rows on one day, with tied timestamps,
+    # so the sort spreads that day over several partitions.
+    from revplan.operators import acquisition
+
+    day = dt.datetime(2025, 3, 1)
+    rows = []
+    for i in range(3000):
+        ts = day + dt.timedelta(seconds=(i * 7919) % 600)
+        rows.append((10_000 + i, 7, ts, "SMB", "web", "basic", 10.0, ts))
+    for i in range(200):
+        ts = dt.datetime(2025, 1, 1) + dt.timedelta(days=i % 40, seconds=i)
+        rows.append((20_000 + i, 3 + i % 3, ts, " mid ", None, "pro", None, ts))
+    rows.append((10_005, 7, day, "SMB", "web", "basic", 10.0, day + dt.timedelta(days=3)))  # later re-delivery
+    df = spark.createDataFrame(rows, SCHEMAS["signups"])
+    old = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = acquisition.onboard_signups(df).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", old)
+    first = {}
+    for r in rows:
+        if r[0] not in first or r[7] < first[r[0]][7]:
+            first[r[0]] = r
+    expected = {}
+    for company in {r[1] for r in first.values()}:
+        ordered = sorted((r for r in first.values() if r[1] == company), key=lambda r: (r[2], r[0]))
+        for n, r in enumerate(ordered):
+            expected[r[0]] = (company, 1001 + n)
+    assert len(got) == len(expected) == 3200
+    assert {r.signup_id: (r.company_id, r.customer_id) for r in got} == expected
+    assert all(r.subscription_id == f"sub_{r.customer_id}" for r in got)
