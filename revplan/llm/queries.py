@@ -126,5 +126,5 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 def repeated_strings_removed(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document after taking out strings that occur more than once."""
-    return without_repeats(table(spark, root, "documents")).select(
+    return without_repeats(table(spark, root, "documents").select("doc_id", "text")).select(
         F.col("doc.doc_id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

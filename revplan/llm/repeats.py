@@ -84,8 +84,13 @@ def repeated_strings(stretches: list[bytes], groups: np.ndarray, width: int) ->
     return owner[new], inside[starts[new]], inside[starts[last]] + width
 
 
-def repeated_parts(docs: DataFrame, text: str, row: str, width: int) -> DataFrame:
-    """``row`` and ``parts``, begin and end of each repeated part of its text; parts may overlap."""
+def repeated_parts(rows: DataFrame, text: str, width: int) -> DataFrame:
+    """``row`` and ``parts``, begin and end of each repeated part of its text; parts may overlap.
+
+    ``rows`` has a ``row`` number and the document as ``doc``. Documents are
+    passed on whole where their texts are cut, so that Spark sends them over
+    the network once for this and for the removal.
+    """
 
     def find_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -102,10 +107,10 @@ def repeated_parts(docs: DataFrame, text: str, row: str, width: int) -> DataFram
     def cut_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            for data, wanted in zip(batch["text"], batch["wanted"], strict=True):
-                data = data.encode("utf-8", "surrogatepass")
-                out += [(w["anchor"], w["span"], data[w["first"]:w["last"] + width]) for w in wanted]
-            yield pd.DataFrame(out, columns=["anchor", "span", "stretch"])
+            for doc, wanted in zip(batch["doc"], batch["wanted"], strict=True):
+                data = doc[text].encode("utf-8", "surrogatepass")
+                out += [(w["anchor"], w["span"], w["parts"], data[w["first"]:w["last"] + width]) for w in wanted]
+            yield pd.DataFrame(out, columns=["anchor", "span", "parts", "stretch"])
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in whole_groups(batches, ["anchor", "low", "high"]):
@@ -115,8 +120,7 @@ def repeated_parts(docs: DataFrame, text: str, row: str, width: int) -> DataFram
             yield pd.DataFrame({"anchor": rows["anchor"].to_numpy()[owner], "span": rows["span"].to_numpy()[owner],
                                 "begin": begin.astype(np.int32), "end": end.astype(np.int32)})
 
-    texts = docs.select(F.col(row).alias("row"), F.col(text).alias("text"))
-    runs = texts.mapInPandas(find_runs, "row long, first int, last int, anchor long, span long")
+    runs = rows.select("row", F.col(f"doc.{text}").alias("text")).mapInPandas(find_runs, "row long, first int, last int, anchor long, span long")
     anchors = runs.groupBy("anchor").agg(F.count("*").alias("n"), F.min("span").alias("low"), F.max("span").alias("high"))
     anchors = anchors.where("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("varied"))
     hits = stored(runs.join(anchors, "anchor"))
@@ -124,12 +128,11 @@ def repeated_parts(docs: DataFrame, text: str, row: str, width: int) -> DataFram
     varied = hits.where("varied")
     spans = stored(varied.groupBy("anchor", "span").agg(
         F.count("*").alias("n"), F.min(F.struct("row", "first", "last")).alias("one")))
-    wanted = spans.groupBy(F.col("one.row").alias("row")).agg(
-        F.collect_list(F.struct("anchor", "span", "one.first", "one.last")).alias("wanted"))
-    stretches = texts.join(wanted, "row").dropDuplicates(["row"]).select("text", "wanted").mapInPandas(
-        cut_out, "anchor long, span long, stretch binary")
     crowded = spans.groupBy("anchor").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts")).where("parts > 1")
-    stretches = stretches.join(crowded, "anchor", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    wanted = spans.join(crowded, "anchor", "left").groupBy(F.col("one.row").alias("row")).agg(F.collect_list(
+        F.struct("anchor", "span", "one.first", "one.last", F.coalesce("parts", F.lit(1)).alias("parts"))).alias("wanted"))
+    stretches = rows.join(wanted, "row").dropDuplicates(["row"]).select("doc", "wanted").mapInPandas(
+        cut_out, "anchor long, span long, parts int, stretch binary")
     stretches = stretches.withColumn("own", F.pmod("span", "parts").cast("int")).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     group = ["anchor", "low", "high"]
@@ -157,10 +160,10 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     """
 
     @F.pandas_udf("kept binary, n_bytes long, n_removed long, n_spans long")
-    def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        for texts, parts in batches:
+    def cut(batches: Iterator[tuple[pd.DataFrame, pd.Series]]) -> Iterator[pd.DataFrame]:
+        for docs_, parts in batches:
             out = []
-            for data, repeated in zip(texts, parts, strict=True):
+            for data, repeated in zip(docs_[text], parts, strict=True):
                 data = np.frombuffer((data or "").encode("utf-8", "surrogatepass"), np.uint8)
                 depth = np.zeros(len(data) + 1, np.int32)
                 if repeated is not None and len(repeated):
@@ -172,9 +175,9 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
                 out.append((data[~gone].tobytes(), len(data), np.count_nonzero(gone), spans))
             yield pd.DataFrame(out, columns=["kept", "n_bytes", "n_removed", "n_spans"])
 
-    rows = docs.select(F.struct("*").alias("doc"), F.xxhash64(key, text).alias("row"), F.col(text).alias("text"))
-    joined = rows.join(repeated_parts(rows, "text", "row", width), "row", "left")
-    return joined.select("doc", cut("text", "parts").alias("cut")).select("doc", "cut.*")
+    rows = docs.select(F.struct("*").alias("doc"), F.xxhash64(key, text).alias("row"))
+    joined = rows.join(repeated_parts(rows, text, width), "row", "left")
+    return joined.select("doc", cut("doc", "parts").alias("cut")).select("doc", "cut.*")
 
 
 def clean_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = REPEATED_BYTES) -> DataFrame:
