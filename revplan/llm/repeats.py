@@ -122,7 +122,8 @@ def repeated_parts(rows: DataFrame, text: str, width: int) -> DataFrame:
 
     runs = rows.select("row", F.col(f"doc.{text}").alias("text")).mapInPandas(find_runs, "row long, first int, last int, anchor long, span long")
     anchors = runs.groupBy("anchor").agg(F.count("*").alias("n"), F.min("span").alias("low"), F.max("span").alias("high"))
-    anchors = anchors.where("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("varied"))
+    # Stored, so that the join below can deal one anchor's runs to several tasks.
+    anchors = stored(anchors.where("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("varied")))
     hits = stored(runs.join(anchors, "anchor"))
 
     varied = hits.where("varied")

@@ -115,7 +115,8 @@ def near_classes(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
                                for i, m in enumerate(signed)]))
     keyed = distinct.where("name is not null").select("fingerprint", "name", keys.alias("key")).select(
         "fingerprint", "name", F.col("key.blocks").alias("blocks"), F.col("key.bits").alias("bits"))
-    shared = keyed.groupBy("blocks", "bits").agg(F.count("*").alias("n")).where("n > 1")
+    # Stored, so that the join below can deal one group's fingerprints to several tasks.
+    shared = stored(keyed.groupBy("blocks", "bits").agg(F.count("*").alias("n")).where("n > 1"))
     parts = F.ceil(F.col("n") / PART_ROWS).cast("int")
     own = F.pmod(F.xxhash64("fingerprint"), parts).cast("int")
     met = keyed.join(shared, ["blocks", "bits"]).withColumn("own", own)
