@@ -28,7 +28,10 @@ SEQUENCE_TOKENS = 4_096
 END_OF_DOCUMENT = 2
 DOCUMENTS_PER_GROUP = 2_000
 # How the vocabulary's own pre-tokenizer cuts lower-cased words.
-WORD_PARTS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+WORD_PARTS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\p{White_Space}\p{L}\p{N}]+"
+# Python's split takes these for white space, the vocabulary doesn't.
+SEPARATORS = regex.compile(r"[\x1C-\x1F]")
+WORDS = regex.compile(r"\P{White_Space}+")
 PIECE_COLUMNS = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
@@ -60,7 +63,7 @@ def word_encoder(tokenizer_file: str) -> Callable[[list[str]], list[bytes]]:
             ids_of_word[word] = b"".join([ids_of_part[part] for part in found])
 
     def encode(texts: list[str]) -> list[bytes]:
-        split = [text.split() for text in texts]
+        split = [WORDS.findall(text) if SEPARATORS.search(text) else text.split() for text in texts]
         new = {word for words in split for word in words if word not in ids_of_word}
         encode_new(list(new))
         return [b"".join([ids_of_word[word] for word in words]) for words in split]
