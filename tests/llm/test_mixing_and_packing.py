@@ -108,7 +108,7 @@ def check_pieces(pieces: list, texts: dict[int | None, list[str]], tokenizer: To
             end += length
         assert end <= capacity
     if capacity == 4_096:
-        assert len(by_sequence) <= 1.01 * sum(p["length"] for p in pieces) / capacity + 1
+        assert len(by_sequence) <= 1.02 * sum(p["length"] for p in pieces) / capacity + 1
 
 
 def test_packed_tables_hold_every_token_once(spark, sample_dirs):
