@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ISO day, optionally followed by "T" and a time part.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T.*)?$"
+# ISO day, optionally followed by "T" and a time of day with seconds, fraction and zone as far as given.
+ISO_DATE_PATTERN = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+                    r"(T([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9]([.][0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?)?$")
 
 
 def _col(c: Column | str) -> Column:

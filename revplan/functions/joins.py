@@ -4,9 +4,10 @@ Plan-derived tables (one row per company, company-year or company-segment)
 grow with the number of companies, not with the feeds. Joining them by
 ``company_id`` as a shuffle join would send each company's rows to one task —
 and one company (a marketplace with a reseller) holds a large share of rows.
-:func:`join_dimension` therefore counts the small side first and broadcasts
-it only when that count is within a fixed bound; beyond the bound it leaves
-the join to adaptive execution, which splits skewed partitions at run time.
+:func:`join_dimension` therefore computes the small side once, stores it, and
+broadcasts it when its row count is within a fixed bound; beyond the bound it
+leaves the join to adaptive execution, which splits skewed partitions at run
+time. The result is the same either way.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revplan.sinks.tables import shared_root
+
 # Largest dimension table broadcast to every task, in rows.
 BROADCAST_MAX_ROWS = 2_000_000
 
@@ -21,6 +24,8 @@ BROADCAST_MAX_ROWS = 2_000_000
 def join_dimension(fact: DataFrame, dim: DataFrame, on: list[str] | str, how: str = "left",
                    max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``fact.join(dim, on, how)``, broadcasting ``dim`` when it has at most ``max_rows`` rows."""
+    shared_root(dim.sparkSession)
+    dim = dim.checkpoint()
     if dim.count() <= max_rows:
         return fact.join(F.broadcast(dim), on, how)
     return fact.join(dim, on, how)

@@ -10,12 +10,12 @@ company-day.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revplan.operators.churn import MONTHLY_CHURN
-from revplan.operators.ledger import expand_months, monthly_snapshot
 from revplan.operators.staging import current_subscriptions, lenient_subscriptions
 from revplan.functions.dates import is_valid_iso_date, parse_iso_date
 from revplan.functions.joins import join_dimension
@@ -94,25 +94,19 @@ def onboard_signups(signups: DataFrame) -> DataFrame:
     )
 
 
-def plan_span(plan: DataFrame) -> tuple[str, str] | None:
-    """Month-end span covering every opening date the plan years need.
-
-    One aggregate row reaches the driver.
-    """
-    r = plan.agg(F.min("fiscal_year").alias("lo"), F.max("fiscal_year").alias("hi")).first()
-    if r is None or r["lo"] is None:
-        return None
-    return f"{r['lo'] - 1}-12-31", f"{r['hi']}-12-31"
+def opening_days(plan: DataFrame, months: Iterable[int] = range(1, 13)) -> DataFrame:
+    """Per company, the days before the given months of its own plan years start, as an array ``days``."""
+    first = F.make_date("fiscal_year", "month", F.lit(1))
+    return plan.withColumn("month", F.explode(F.array(*[F.lit(m) for m in months]))).groupBy("company_id").agg(
+        F.collect_set(F.date_sub(first, 1)).alias("days"))
 
 
-def opening_customers(raw_subs: DataFrame, plan: DataFrame) -> DataFrame:
-    """Distinct live customers per company at every month-end of the plan span."""
-    span = plan_span(plan)
-    if span is None:
-        return raw_subs.sparkSession.createDataFrame([], "company_id bigint, month_end date, opening bigint")
-    led = expand_months(lenient_subscriptions(raw_subs), span[0], span[1])
-    snap = monthly_snapshot(led)
-    return snap.select("company_id", "month_end", F.col("active_customers").alias("opening"))
+def opening_customers(raw_subs: DataFrame, days: DataFrame) -> DataFrame:
+    """Distinct live customers per company on the days its plan asks for (see :func:`opening_days`)."""
+    subs = join_dimension(lenient_subscriptions(raw_subs), days, "company_id", "inner")
+    live = F.filter("days", lambda day: (F.col("start_date") <= day) & (F.col("end_date").isNull() | (F.col("end_date") > day)))
+    customers = subs.select("company_id", "customer_id", F.explode(live).alias("month_end")).distinct()
+    return customers.groupBy("company_id", "month_end").agg(F.count(F.lit(1)).alias("opening"))
 
 
 def annual_acquisition_goal(plan: DataFrame, openings: DataFrame) -> DataFrame:
@@ -161,12 +155,14 @@ def daily_quota(pacing: DataFrame) -> DataFrame:
     return days.select("company_id", "day", (F.col("target") / F.col("n_days")).alias("quota"))
 
 
-def _log_factorial(k: Column) -> Column:
-    return F.aggregate(
-        F.sequence(F.lit(1).cast("long"), F.greatest(k, F.lit(1).cast("long"))),
-        F.lit(0.0),
-        lambda acc, x: acc + F.log(x.cast("double")),
-    )
+def log_factorial(k: Column) -> Column:
+    """ln k! by Stirling's series, taken eight places on, where four terms are exact to about 1e-12."""
+    z = k + F.lit(9.0)
+    series = 1 / (12 * z) - 1 / (360 * F.pow(z, 3)) + 1 / (1260 * F.pow(z, 5)) - 1 / (1680 * F.pow(z, 7))
+    further = F.lit(1.0)
+    for step in range(1, 9):
+        further = further * (k + step)
+    return (z - 0.5) * F.log(z) - z + math.log(2 * math.pi) / 2 + series - F.log(further)
 
 
 def arrival_profile(signups: DataFrame, span: tuple[str, str] = ARRIVAL_SPAN) -> DataFrame:
@@ -187,7 +183,7 @@ def arrival_profile(signups: DataFrame, span: tuple[str, str] = ARRIVAL_SPAN) ->
         "company_id", F.lit(0).cast("long").alias("k"), (n_days - F.col("busy_days")).alias("days")
     )
     allk = hist.unionByName(zeros).join(per_company.select("company_id", "mean"), "company_id")
-    logp = -F.col("mean") + F.col("k") * F.log("mean") - _log_factorial(F.col("k"))
+    logp = -F.col("mean") + F.col("k") * F.log("mean") - log_factorial(F.col("k"))
     return allk.select(
         "company_id", F.col("k").cast("long").alias("k"), F.col("days").cast("long").alias("days"), "mean",
         F.exp(logp).alias("poisson_prob"),
@@ -195,7 +191,11 @@ def arrival_profile(signups: DataFrame, span: tuple[str, str] = ARRIVAL_SPAN) ->
 
 
 def demand_momentum(signups: DataFrame, weights: DataFrame) -> DataFrame:
-    """AR(1) persistence and size of log demand deviations from seasonal targets."""
+    """AR(1) persistence and size of log demand deviations from seasonal targets.
+
+    A company whose earlier months never deviate has no persistence to
+    measure: its ``rho`` and ``sigma`` are NULL.
+    """
     s = unique_signups(signups)
     monthly = s.groupBy(
         "company_id", F.year("day").alias("year"), F.month("day").alias("month")
@@ -206,10 +206,10 @@ def demand_momentum(signups: DataFrame, weights: DataFrame) -> DataFrame:
     j = monthly.join(weights, ["company_id", "month"], "left").join(wsum, "company_id", "left")
     weight = F.coalesce("weight", F.lit(1.0))
     total_w = F.coalesce("wsum", F.lit(12.0))
-    target = F.col("year_total") * weight / total_w
+    target = F.try_divide(F.col("year_total") * weight, total_w)
     e = j.select(
         "company_id", (F.col("year") * 12 + F.col("month") - 1).alias("idx"),
-        F.when((F.col("actual") > 0) & (target > 0), F.log(F.col("actual") / target)).alias("e"),
+        F.when((F.col("actual") > 0) & (target > 0), F.log(F.try_divide(F.col("actual"), target))).alias("e"),
     ).filter(F.col("e").isNotNull())
     w = Window.partitionBy("company_id").orderBy("idx")
     prev = F.lag(F.struct("idx", "e")).over(w)
@@ -222,12 +222,12 @@ def demand_momentum(signups: DataFrame, weights: DataFrame) -> DataFrame:
         F.sum(F.col("prev") * F.col("prev")).alias("sxx"),
         F.sum(F.col("e") * F.col("e")).alias("syy"),
     )
-    rho = F.col("sxy") / F.col("sxx")
+    rho = F.try_divide("sxy", "sxx")
     # mean of (e - rho prev)^2 expanded over the three sums.
     mse = (F.col("syy") - 2 * rho * F.col("sxy") + rho * rho * F.col("sxx")) / F.col("pairs")
     return stats.select(
         "company_id", F.col("pairs").cast("long").alias("pairs"), rho.alias("rho"),
-        F.sqrt(F.greatest(mse, F.lit(0.0))).alias("sigma"),
+        F.when(mse.isNotNull(), F.sqrt(F.greatest(mse, F.lit(0.0)))).alias("sigma"),
     )
 
 

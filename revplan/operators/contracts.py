@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from revplan.functions.joins import join_dimension
 from revplan.functions.numbers import json_number
+from revplan.sinks.tables import shared_root
 
 # The seven plan metrics of an operating-plan year, in document order.
 PLAN_METRICS = [
@@ -41,6 +42,12 @@ _BODY_SCHEMA = T.StructType(
 YEAR_KEY_PATTERN = r"^[0-9]+$"
 
 
+def year_of_key(key: Column) -> Column:
+    """Plan year of an ``operating_plan`` key; NULL unless it is a number from 1 to 9999."""
+    year = F.when(key.rlike(YEAR_KEY_PATTERN), key.try_cast("int"))
+    return F.when(year.between(1, 9999), year)
+
+
 def parsed_contracts(raw: DataFrame) -> DataFrame:
     """Distinct deliveries with the parsed body and a usability verdict.
 
@@ -64,9 +71,16 @@ def parsed_contracts(raw: DataFrame) -> DataFrame:
 
 
 def contract_quarantine(raw: DataFrame) -> DataFrame:
-    """Deliveries that cannot be used, with company, revision and the reason."""
-    return parsed_contracts(raw).filter(F.col("problem").isNotNull()).select(
-        "company_id", "revision", "received_at", F.col("problem").alias("reason")
+    """Deliveries that cannot be used, with company, revision and the reason.
+
+    A usable body with a plan year that no calendar has is listed too, as
+    ``impossible_year``; its other years are ingested.
+    """
+    keys = F.map_keys(F.from_json("body", _BODY_SCHEMA)["operating_plan"])
+    impossible = F.exists(keys, lambda key: key.rlike(YEAR_KEY_PATTERN) & year_of_key(key).isNull())
+    reason = F.coalesce("problem", F.when(impossible, F.lit("impossible_year")))
+    return parsed_contracts(raw).withColumn("reason", reason).filter(F.col("reason").isNotNull()).select(
+        "company_id", "revision", "received_at", "reason"
     )
 
 
@@ -89,14 +103,14 @@ def plan_from_contracts(chosen: DataFrame) -> DataFrame:
         "revision",
         F.try_variant_get("doc", "$.regime_switch_year", "int").alias("regime_switch_year"),
         F.explode("b.operating_plan").alias("year_key", "year_doc"),
-    ).filter(F.col("year_key").rlike(YEAR_KEY_PATTERN))
+    ).withColumn("fiscal_year", year_of_key(F.col("year_key"))).filter(F.col("fiscal_year").isNotNull())
     metrics = [
         json_number(F.try_variant_get("year_doc", f"$.{m}", "variant")).alias(m) for m in PLAN_METRICS
     ]
     return years.select(
         "company_id",
         "revision",
-        F.col("year_key").cast("int").alias("fiscal_year"),
+        "fiscal_year",
         *metrics,
         "regime_switch_year",
     )
@@ -107,6 +121,11 @@ def records_from_contracts(chosen: DataFrame) -> DataFrame:
 
     Columns: company_id, revision, section, pos, record (variant).
     """
+    return sections_from_contracts(chosen).filter(F.col("pos").isNotNull())
+
+
+def sections_from_contracts(chosen: DataFrame) -> DataFrame:
+    """As :func:`records_from_contracts`, with one row without ``pos`` and ``record`` for each empty section."""
     body = chosen.select("company_id", "revision", F.from_json("body", _BODY_SCHEMA).alias("b"))
     stacked = body.select(
         "company_id",
@@ -117,7 +136,7 @@ def records_from_contracts(chosen: DataFrame) -> DataFrame:
     ).filter(F.col("s.items").isNotNull())
     return stacked.select(
         "company_id", "revision", F.col("s.section").alias("section"),
-        F.posexplode("s.items").alias("pos", "record"),
+        F.posexplode_outer("s.items").alias("pos", "record"),
     )
 
 
@@ -129,12 +148,12 @@ def contract_ingest(raw: DataFrame) -> DataFrame:
 def contract_tables(raw: DataFrame) -> dict[str, DataFrame]:
     """All ingested tables: plan, one table per record section and quarantine."""
     chosen = chosen_contracts(raw)
-    records = records_from_contracts(chosen)
+    shared_root(raw.sparkSession)
+    # Stored, so that the documents are parsed once for all sections.
+    records = records_from_contracts(chosen).withColumn("record", F.to_json("record")).checkpoint()
     out = {"plan": plan_from_contracts(chosen), "quarantine": contract_quarantine(raw)}
     for s in RECORD_SECTIONS:
-        out[s] = records.filter(F.col("section") == s).select(
-            "company_id", "revision", "pos", F.to_json("record").alias("record")
-        )
+        out[s] = records.filter(F.col("section") == s).select("company_id", "revision", "pos", "record")
     return out
 
 
@@ -283,16 +302,29 @@ def noise_params(noise_records: DataFrame, companies: DataFrame) -> DataFrame:
     )
 
 
+def section_arrays(records: DataFrame, sections: list[str]) -> DataFrame:
+    """Per company one column for each section: its records in ``pos`` order.
+
+    ``records`` has company_id, section, pos and record (JSON text). A section
+    whose only row has no ``pos`` is empty; one without rows is NULL, so it
+    leaves no key in a JSON document.
+    """
+    def records_of(name: str) -> Column:
+        own = F.col("section") == name
+        held = F.collect_list(F.when(own & F.col("pos").isNotNull(), F.struct("pos", "record")))
+        return F.when(F.max(own), F.transform(F.array_sort(held), lambda x: F.parse_json(x["record"]))).alias(name)
+
+    return records.groupBy("company_id").agg(*[records_of(name) for name in sections])
+
+
 def contract_export(plan: DataFrame, records: DataFrame) -> DataFrame:
     """One JSON contract per company from the ingested tables.
 
-    ``records`` has company_id, section, pos and record (variant or JSON text).
-    Each operating-plan year holds fiscal_year and its non-NULL metrics.
+    ``records`` has company_id, section, pos and record (variant or JSON text),
+    and a row without pos for each empty section. Each operating-plan year
+    holds fiscal_year and its non-NULL metrics.
     """
-    rec = records.select(
-        "company_id", "section", "pos",
-        (F.col("record") if dict(records.dtypes)["record"] == "variant" else F.parse_json("record")).alias("record"),
-    )
+    text = F.to_json("record") if dict(records.dtypes)["record"] == "variant" else F.col("record")
     year_doc = F.map_filter(
         F.map_from_arrays(
             F.array(*[F.lit(m) for m in ["fiscal_year"] + PLAN_METRICS]),
@@ -306,12 +338,7 @@ def contract_export(plan: DataFrame, records: DataFrame) -> DataFrame:
         ),
         F.max("regime_switch_year").alias("regime_switch_year"),
     )
-    arrays = rec.groupBy("company_id").pivot("section", RECORD_SECTIONS).agg(
-        F.transform(
-            F.array_sort(F.collect_list(F.struct("pos", F.to_json("record").alias("record")))),
-            lambda x: F.parse_json(x["record"]),
-        )
-    )
+    arrays = section_arrays(records.withColumn("record", text), RECORD_SECTIONS)
     doc = op.join(arrays, "company_id", "left")
     return doc.select(
         "company_id",

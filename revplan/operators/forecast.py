@@ -237,12 +237,9 @@ YEARLY_ORDER = 10
 YEAR_DAYS = 365.25
 
 
-def _yearly_terms(days: np.ndarray, order: int = YEARLY_ORDER) -> np.ndarray:
-    cols = []
-    for k in range(1, order + 1):
-        a = 2 * np.pi * k * days / YEAR_DAYS
-        cols += [np.sin(a), np.cos(a)]
-    return np.column_stack(cols) if cols else np.zeros((len(days), 0))
+def _yearly_terms(days: np.ndarray) -> np.ndarray:
+    angle = 2 * np.pi * np.outer(days, np.arange(1, YEARLY_ORDER + 1)) / YEAR_DAYS
+    return np.hstack([np.sin(angle), np.cos(angle)])
 
 
 def _additive_fit(pdf: pd.DataFrame, hol: pd.DataFrame, periods: int, z: float) -> pd.DataFrame:
@@ -256,17 +253,14 @@ def _additive_fit(pdf: pd.DataFrame, hol: pd.DataFrame, periods: int, z: float)
     t0, t1 = day_abs[0], day_abs[-1]
     span = max(t1 - t0, 1.0)
     t = (day_abs - t0) / span
-    n_cp = min(N_CHANGEPOINTS, max(0, int(np.floor(len(t) * CHANGEPOINT_RANGE)) - 1))
-    cps = np.quantile(t[: max(1, int(np.ceil(len(t) * CHANGEPOINT_RANGE)))], np.linspace(0, 1, n_cp + 2)[1:-1]) \
-        if n_cp > 0 else np.zeros(0)
+    cps = np.linspace(0, CHANGEPOINT_RANGE, N_CHANGEPOINTS + 1)[1:]
     names = sorted(set(hol["name"])) if len(hol) else []
     hol_days = {n: set(pd.to_datetime(hol.loc[hol["name"] == n, "ds"]).to_numpy()) for n in names}
-    order = YEARLY_ORDER if len(t) >= 2 * YEARLY_ORDER + 2 else max(1, (len(t) - 2) // 4)
 
     def design(tt, dd, dabs):
         cols = [np.ones_like(tt), tt] + [np.maximum(0.0, tt - c) for c in cps]
         trend = np.column_stack(cols)
-        yearly = _yearly_terms(dabs, order)
+        yearly = _yearly_terms(dabs)
         holm = np.column_stack([np.isin(dd, list(hol_days[n])).astype(float) for n in names]) if names \
             else np.zeros((len(tt), 0))
         return trend, yearly, holm
@@ -279,9 +273,10 @@ def _additive_fit(pdf: pd.DataFrame, hol: pd.DataFrame, periods: int, z: float)
     base = np.zeros(x.shape[1])
     base[n_tr:n_tr + n_yr] = 1.0 / SEASONALITY_PRIOR_SCALE**2
     base[n_tr + n_yr:] = 1.0 / HOLIDAY_PRIOR_SCALE**2
-    coef = np.linalg.lstsq(x, ys, rcond=None)[0]
-    resid = ys - x @ coef
-    sigma2 = max(float(np.mean(resid**2)), 1e-6)
+    # Noise as left by a straight line, which short series can't fit too closely.
+    coef = np.zeros(x.shape[1])
+    coef[:2] = np.linalg.lstsq(x[:, :2], ys, rcond=None)[0]
+    sigma2 = max(float(np.mean((ys - x @ coef) ** 2)), 1e-6)
     for _ in range(50):
         pen = base.copy()
         d = np.abs(coef[2:n_tr]) + 1e-8
@@ -316,11 +311,10 @@ def additive_seasonal_forecast(series: DataFrame, hol: DataFrame, cutoff: str =
     Maximum a-posteriori fit: a Laplace prior on the trend's slope changes at
     evenly spread changepoints in the first 80% of the history and Gaussian
     priors on seasonal and holiday terms. Series and their holidays are
-    co-grouped by company; each call fits one monthly series.
+    co-grouped by company; each call fits one monthly series. The design is the
+    same for every series: in short ones the priors keep unneeded terms at 0.
     """
     s = clean_series(series).filter(F.col("ds") <= F.lit(cutoff).cast("date"))
-    n = F.count(F.lit(1)).over(Window.partitionBy("company_id"))
-    s = s.withColumn("_n", n).filter(F.col("_n") >= 3).drop("_n")
     h = hol.join(s.select("company_id").distinct(), "company_id", "left_semi")
 
     def fit(key, pdf, hdf):

@@ -40,10 +40,8 @@ def dim_calendar(spark: SparkSession, start: str = "2024-01-01", end: str = "202
 
 
 def month_end_spine(calendar: DataFrame) -> DataFrame:
-    """Distinct month-ends that really are the last day of their month."""
-    return calendar.select("date_key").filter(F.col("date_key") == F.last_day("date_key")).distinct().select(
-        F.col("date_key").alias("month_end")
-    )
+    """Month-ends of a calendar that reaches the last day of their month."""
+    return calendar.filter(F.col("date_key") == F.col("month_end")).select("month_end").distinct()
 
 
 def _idx_of(day: str) -> int:
@@ -74,11 +72,29 @@ def expand_months(subs: DataFrame, first_month_end: str = SPAN_FIRST_MONTH_END,
 def subscription_months(raw_subs: DataFrame, first_month_end: str = SPAN_FIRST_MONTH_END,
                         last_month_end: str = SPAN_LAST_MONTH_END) -> DataFrame:
     """Month-end ledger of the current subscription rows (lenient dates)."""
-    subs = lenient_subscriptions(raw_subs)
+    return ledger_rows(lenient_subscriptions(raw_subs), first_month_end, last_month_end)
+
+
+def ledger_rows(subs: DataFrame, first_month_end: str = SPAN_FIRST_MONTH_END,
+                last_month_end: str = SPAN_LAST_MONTH_END) -> DataFrame:
+    """Month-end ledger of staged subscriptions."""
     led = expand_months(subs, first_month_end, last_month_end)
     return led.select("company_id", "month_end", "subscription_id", "customer_id", "mrr", "currency")
 
 
+def collapse_seats(subs: DataFrame) -> DataFrame:
+    """Staged rows of one customer that are live at the same month-ends as one row with their summed MRR.
+
+    Moving both dates to the end of their month doesn't change at which
+    month-ends a row is live. A reseller with very many seats is left with a
+    row for each pair of months at most, so later joins and expansions by
+    customer stay small.
+    """
+    return subs.groupBy(
+        "company_id", "customer_id", F.last_day("start_date").alias("start_date"), F.last_day("end_date").alias("end_date")
+    ).agg(F.sum(F.col("mrr").cast(MONEY_SUM_TYPE)).alias("mrr"))
+
+
 def monthly_snapshot(ledger: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Per company (and extra ``keys``) and month-end: distinct customers, MRR, ARR.
 
@@ -112,36 +128,22 @@ def forecast_input(snapshot: DataFrame) -> DataFrame:
     )
 
 
-# Groups whose sketch estimate is at most this are recounted exactly.
-EXACT_RECOUNT_LIMIT = 1000
-DISTINCT_RSD = 0.01
+# Base-2 logarithm of the customers a sketch holds: counts up to 4,096 are exact, larger ones within about 1.6%.
+SKETCH_LOG_SIZE = 12
 QUANTILE_ACCURACY = 10000
 
 
-def approx_active_customers(ledger: DataFrame, rsd: float = DISTINCT_RSD,
-                            exact_limit: int = EXACT_RECOUNT_LIMIT) -> DataFrame:
-    """Distinct customers per company and month-end from a HyperLogLog++ sketch.
+def approx_active_customers(ledger: DataFrame, log_size: int = SKETCH_LOG_SIZE) -> DataFrame:
+    """Distinct customers per company and month-end from theta sketches.
 
     One grouped aggregation with map-side partial sketches replaces the
-    (company, month, customer) shuffle of the exact count. Groups whose estimate
-    is small are recounted exactly from their own rows only, so small companies
-    get exact counts while the shuffle of the large ones stays sketch-sized.
+    (company, month, customer) shuffle of the exact count: what is shuffled
+    grows with companies and months, not with customers. A sketch that isn't
+    full holds every customer, so small counts are exact.
     """
-    est = ledger.groupBy("company_id", "month_end").agg(
-        F.approx_count_distinct("customer_id", rsd).alias("approx"),
-        F.sum(F.col("mrr").cast(MONEY_SUM_TYPE)).alias("total_mrr"),
-    )
-    small = est.filter(F.col("approx") <= exact_limit).select("company_id", "month_end")
-    exact = (
-        ledger.join(small, ["company_id", "month_end"], "left_semi")
-        .groupBy("company_id", "month_end", "customer_id").agg(F.lit(1).alias("_one"))
-        .groupBy("company_id", "month_end").agg(F.count(F.lit(1)).alias("exact"))
-    )
-    j = est.join(exact, ["company_id", "month_end"], "left")
-    return j.select(
-        "company_id", "month_end",
-        F.coalesce("exact", "approx").cast("long").alias("approx_customers"),
-        F.col("total_mrr").cast("double").alias("total_mrr"),
+    return ledger.groupBy("company_id", "month_end").agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg("customer_id", log_size)).cast("long").alias("approx_customers"),
+        F.sum(F.col("mrr").cast(MONEY_SUM_TYPE)).cast("double").alias("total_mrr"),
     )
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 # A trimmed text is a date when it is ISO yyyy-mm-dd naming a real day, optionally
 # followed by "T" and a time part.
-_ISO = "regexp_full_match(trim({x}), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}(T.*)?')"
+_ISO = "regexp_full_match(trim({x}), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}(T[0-9]{{2}}:[0-9]{{2}}.*)?')"
 
 
 def _date(x: str) -> str:
@@ -88,6 +88,18 @@ budget as (
 )"""
 
 REFERENCE_SQL: dict[str, str] = {
+    "stage_budget": f"""select company_id, scenario_id, {_date('month_end')} as month_end, fiscal_year,
+        budget_mrr, budget_customers, budget_arr, ev_multiple from budget_feed""",
+    "delivered_budget_reconciliation": f"""with {BUDGET},
+        delivered as (select *, {_date('month_end')} as day from budget_feed where scenario_id = 1 and {_date('month_end')} is not null
+          qualify row_number() over (partition by company_id, {_date('month_end')} order by delivered_at desc, month_end desc) = 1)
+        select coalesce(d.company_id, b.company_id) as company_id, coalesce(d.day, b.month_end) as month_end,
+          d.budget_mrr as delivered_mrr, b.budget_mrr as planned_mrr,
+          (d.budget_mrr - b.budget_mrr) / nullif(b.budget_mrr, 0) as mrr_gap,
+          d.budget_customers as delivered_customers, b.budget_customers as planned_customers,
+          d.budget_customers - b.budget_customers as customer_gap
+        from delivered d full join budget b on b.company_id = d.company_id and b.month_end = d.day""",
+    "contract_roundtrip": f"with {PLAN} select * exclude (revision) from plan",
     "subscription_months": f"with {LEDGER} select * from ledger",
     "monthly_snapshot": f"with {SNAPSHOT} select * from snapshot",
     "forecast_input": f"with {SNAPSHOT} select company_id, month_end as ds, total_mrr as y from snapshot",

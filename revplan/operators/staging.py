@@ -94,12 +94,16 @@ def quarantine_reason(start_text: Column, end_text: Column, mrr: Column, known_c
 
 
 def subscription_quarantine(raw_subs: DataFrame, raw_subscribers: DataFrame) -> DataFrame:
-    """Every current subscription row with parsed dates and its first failed rule.
+    """Every current subscription row with parsed dates and its first failed rule."""
+    return check_rules(current_subscriptions(raw_subs), raw_subscribers)
+
+
+def check_rules(cur: DataFrame, raw_subscribers: DataFrame) -> DataFrame:
+    """Current subscription rows with parsed dates and their first failed rule.
 
     The customer check is a left join to the distinct known customer ids; the
     id list is one narrow column, hash-partitioned like the subscriptions.
     """
-    cur = current_subscriptions(raw_subs)
     known = raw_subscribers.select("customer_id").distinct().withColumn("_known", F.lit(True))
     j = cur.join(known, "customer_id", "left")
     return j.select(
@@ -170,6 +174,26 @@ BUDGET_COLUMNS = [
 ]
 
 
+def current_budget(raw_budget: DataFrame, scenario_id: int = 1) -> DataFrame:
+    """Current delivered budget: per company and month-end the row with the latest delivery.
+
+    Rows whose month-end isn't a valid date are left out (see
+    :func:`budget_quarantine`). Of rows delivered at one time the one with the
+    greatest month-end text counts, and a later row replaces the earlier one
+    whole, NULLs included.
+    """
+    rows = raw_budget.filter(F.col("scenario_id") == scenario_id).withColumn("day", parse_iso_date("month_end"))
+    others = [c for c in BUDGET_COLUMNS if c not in ("company_id", "month_end")]
+    latest = rows.filter(F.col("day").isNotNull()).groupBy("company_id", "day").agg(
+        F.max_by(F.struct(*others), F.struct("delivered_at", "month_end", *others)).alias("row"))
+    return latest.select("company_id", F.col("day").alias("month_end"), "row.*").select(*BUDGET_COLUMNS)
+
+
+def budget_quarantine(raw_budget: DataFrame) -> DataFrame:
+    """Delivered budget rows whose month-end isn't a valid date, as delivered."""
+    return raw_budget.filter(parse_iso_date("month_end").isNull())
+
+
 def stage_budget(raw_budget: DataFrame) -> DataFrame:
     """Monthly budget rows as delivered, with a strictly typed month-end.
 

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from revplan.operators import acquisition as acq
 from revplan.operators import churn, contracts, forecast, ledger, reporting, staging, valuation, workbook
 from revplan.functions.joins import tune_session
-from revplan.plans.refresh import full_refresh, publish_contracts, publish_ledger, publish_warehouse
+from revplan.plans.refresh import (
+    full_refresh, publish_contracts, publish_ledger, publish_rule_check, publish_warehouse,
+)
 from revplan.sinks.tables import TableStore, shared_root
 from revplan.sources.tables import Sources
 
@@ -40,14 +42,15 @@ def stage_subscriptions(spark: SparkSession, root: str) -> DataFrame:
     return staging.stage_subscriptions(_src(spark, root).subscriptions)
 
 
+def stage_budget(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered budget rows with a typed month-end."""
+    return staging.stage_budget(_src(spark, root).budget_feed)
+
+
 def subscription_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Every current row with its first failed rule; clean and quarantined rows are published apart."""
     s = _src(spark, root)
-    store = TableStore(spark)
-    rows = store.write("subscription_rule_check", staging.subscription_quarantine(s.subscriptions, s.subscribers))
-    store.write("stg_subscriptions_clean", rows.filter(F.col("reason").isNull()))
-    store.write("subscription_quarantine", rows.filter(F.col("reason").isNotNull()))
-    return rows
+    return publish_rule_check(staging.current_subscriptions(s.subscriptions), s.subscribers, TableStore(spark))
 
 
 def active_as_of(spark: SparkSession, root: str, day: str = DAY) -> DataFrame:
@@ -149,18 +152,23 @@ def noise_params(spark: SparkSession, root: str) -> DataFrame:
     return contracts.noise_params(contracts.section_records(s.plan_contracts, "exp_noise"), _plan(s))
 
 
+def _exported(s: Sources) -> DataFrame:
+    """Exported contracts as published: JSON lines with the columns of delivered contracts."""
+    chosen = contracts.chosen_contracts(s.plan_contracts)
+    docs = contracts.contract_export(contracts.plan_from_contracts(chosen), contracts.sections_from_contracts(chosen))
+    out = docs.select("company_id", F.lit(1).alias("revision"), F.current_timestamp().alias("received_at"),
+                      F.col("contract").alias("body"))
+    return TableStore(s.spark).write("exported_contracts", out, fmt="json")
+
+
 def contract_export(spark: SparkSession, root: str) -> DataFrame:
     """One JSON contract per company, published as JSON lines that contract ingest reads back."""
-    s = _src(spark, root)
-    chosen = contracts.chosen_contracts(s.plan_contracts)
-    plan = contracts.plan_from_contracts(chosen)
-    docs = contracts.contract_export(plan, contracts.records_from_contracts(chosen))
-    revs = chosen.select("company_id", "revision")
-    out = docs.join(revs, "company_id").select(
-        "company_id", "revision", F.current_timestamp().alias("received_at"), F.col("contract").alias("body")
-    )
-    TableStore(spark).write("exported_contracts", out, fmt="json")
-    return docs
+    return _exported(_src(spark, root)).select("company_id", F.col("body").alias("contract"))
+
+
+def contract_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """The plan as loaded from the exported documents alone; its parameter tables are published too."""
+    return publish_contracts(Sources(spark, root, plan_contracts=_exported(_src(spark, root))), TableStore(spark)).drop("revision")
 
 
 def plan_header(spark: SparkSession, root: str) -> DataFrame:
@@ -257,6 +265,15 @@ def budget_vs_actual_monthly(spark: SparkSession, root: str) -> DataFrame:
     return reporting.budget_vs_actual_monthly(_snapshot(s), _budget(s))
 
 
+def delivered_budget_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered budgets against the phased plans; current and quarantined budget rows are published."""
+    s = _src(spark, root)
+    store = TableStore(spark)
+    store.write("delivered_budget_quarantine", staging.budget_quarantine(s.budget_feed))
+    current = store.write("delivered_budget", staging.current_budget(s.budget_feed))
+    return valuation.delivered_budget_reconciliation(current, _budget(s))
+
+
 # Churn, repricing and acquisition -------------------------------------------------------------
 
 def apply_churn(spark: SparkSession, root: str) -> DataFrame:
@@ -301,7 +318,7 @@ def reprice_subscriptions(spark: SparkSession, root: str) -> DataFrame:
 
 def repriced_churned_snapshot(spark: SparkSession, root: str) -> DataFrame:
     s = _src(spark, root)
-    closed = churn.close_at_churn(_repriced(s), s.churn_events)
+    closed = churn.close_at_churn(ledger.collapse_seats(_repriced(s)), s.churn_events)
     snap = ledger.monthly_snapshot(ledger.expand_months(closed))
     return snap.select("company_id", "month_end", "active_customers", "total_mrr", "total_arr")
 
@@ -310,17 +327,15 @@ def onboard_signups(spark: SparkSession, root: str) -> DataFrame:
     return acq.onboard_signups(_src(spark, root).signups)
 
 
-def _openings(s: Sources) -> DataFrame:
-    return acq.opening_customers(s.subscriptions, _plan(s))
-
-
 def annual_acquisition_goal(spark: SparkSession, root: str) -> DataFrame:
     s = _src(spark, root)
-    return acq.annual_acquisition_goal(_plan(s), _openings(s))
+    openings = acq.opening_customers(s.subscriptions, acq.opening_days(_plan(s), months=[1]))
+    return acq.annual_acquisition_goal(_plan(s), openings)
 
 
 def _pacing(s: Sources) -> DataFrame:
-    return acq.monthly_pacing(_plan(s), _openings(s), contracts.seasonal_share(_weights(s)))
+    openings = acq.opening_customers(s.subscriptions, acq.opening_days(_plan(s)))
+    return acq.monthly_pacing(_plan(s), openings, contracts.seasonal_share(_weights(s)))
 
 
 def monthly_pacing(spark: SparkSession, root: str) -> DataFrame:

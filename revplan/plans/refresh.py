@@ -34,13 +34,19 @@ def publish_extracted_contracts(src: Sources, store: TableStore) -> DataFrame:
     return store.write("extracted_contracts", workbook.contract_extraction(src.plan_cells), fmt="json")
 
 
+def publish_rule_check(current: DataFrame, subscribers: DataFrame, store: TableStore) -> DataFrame:
+    """Current subscription rows with their first failed rule, clean and quarantined rows in folders of their own."""
+    rows = staging.check_rules(current, subscribers).withColumn("quarantined", F.col("reason").isNotNull())
+    return store.write("subscription_quarantine", rows, partition_by=["quarantined"]).drop("quarantined")
+
+
 def publish_ledger(src: Sources, store: TableStore, plan: DataFrame | None = None) -> DataFrame:
     """Staged feeds, ledger (partitioned by year), finance mart and forecast input."""
     store.write("stg_customers", staging.current_subscribers(src.subscribers))
-    quarantine = staging.subscription_quarantine(src.subscriptions, src.subscribers)
-    store.write("stg_subscriptions", staging.lenient_subscriptions(src.subscriptions))
-    store.write("subscription_quarantine", quarantine.filter(F.col("reason").isNotNull()))
-    led = ledger.subscription_months(src.subscriptions).withColumn("year", F.year("month_end"))
+    current = store.write("current_subscriptions", staging.current_subscriptions(src.subscriptions))
+    subs = store.write("stg_subscriptions", staging.lenient_from_current(current))
+    publish_rule_check(current, src.subscribers, store)
+    led = ledger.ledger_rows(subs).withColumn("year", F.year("month_end"))
     led = store.write("ledger", led, partition_by=["year"]).drop("year")
     plan = plan if plan is not None else contracts.contract_ingest(src.plan_contracts)
     budget = store.write("budget", contracts.budget_phasing(plan))
@@ -51,7 +57,8 @@ def publish_ledger(src: Sources, store: TableStore, plan: DataFrame | None = Non
 
 def publish_warehouse(src: Sources, store: TableStore, plan: DataFrame | None = None) -> DataFrame:
     """Calendar, monthly budget, actual snapshot and valuation tables."""
-    store.write("calendar", ledger.dim_calendar(src.spark, *CALENDAR_SPAN))
+    calendar = store.write("calendar", ledger.dim_calendar(src.spark, *CALENDAR_SPAN))
+    store.write("month_ends", ledger.month_end_spine(calendar))
     plan = plan if plan is not None else contracts.contract_ingest(src.plan_contracts)
     budget = store.write("budget", contracts.budget_phasing(plan))
     snap = store.write("snapshot", ledger.monthly_snapshot(ledger.subscription_months(src.subscriptions)))
@@ -88,8 +95,9 @@ def full_refresh(src: Sources, store: TableStore) -> DataFrame:
     """Every step from raw tables to the reporting table; returns the report."""
     publish_extracted_contracts(src, store)
     plan = publish_contracts(src, store)
-    publish_warehouse(src, store, plan)
+    # The ledger comes first: the warehouse then finds its snapshot and budget published.
     publish_ledger(src, store, plan)
+    publish_warehouse(src, store, plan)
     publish_forecast(src, store)
     report = publish_report(store)
     publish_validation(store, src.companies)

@@ -1,0 +1,67 @@
+"""Tables kept up to date key by key.
+
+A table is cut into buckets by a hash of its key. A change rewrites only the
+buckets that hold its keys, as folders of a new version, and counts once Spark
+has marked that version complete; every other bucket stays where it is. Readers
+take the newest complete folder of each bucket, so they never see half a
+change. Merging or replacing the same rows again changes nothing, which makes
+replayed micro-batches harmless. Older folders are left in place.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BUCKETS = 16
+
+
+class BucketTable:
+    """Rows by ``key`` under ``path``. Choose ``buckets`` for good when the table is first written."""
+
+    def __init__(self, spark: SparkSession, path: str, key: str, schema: str, buckets: int = BUCKETS):
+        self.spark, self.path, self.key, self.schema, self.buckets = spark, path, key, schema, buckets
+
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
+
+    def _found(self, pattern: str) -> list[str]:
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{pattern}")
+        fs = path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+        return [str(status.getPath()) for status in fs.globStatus(path) or []]
+
+    def _folders(self) -> dict[int, str]:
+        """Newest complete folder of each bucket."""
+        complete = {marker.rsplit("/", 1)[0] for marker in self._found("version=*/_SUCCESS")}
+        folders = [f for f in self._found("version=*/bucket=*") if f.rsplit("/", 1)[0] in complete]
+        return {int(folder.rsplit("=", 1)[1]): folder for folder in sorted(folders)}
+
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """The table as it is now, or only some of its buckets."""
+        folders = [folder for bucket, folder in self._folders().items() if buckets is None or bucket in buckets]
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def merge(self, changes: DataFrame, settle: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Add ``changes`` and let ``settle`` reduce all rows of the buckets they touch; returns those buckets."""
+        touched = self.touched(changes)
+        return self._write(settle(self.read(touched).unionByName(changes)), touched)
+
+    def replace(self, changes: DataFrame) -> DataFrame:
+        """Put ``changes`` in the place of all rows with their keys; returns the buckets touched."""
+        touched = self.touched(changes)
+        others = self.read(touched).join(changes.select(self.key).distinct(), self.key, "left_anti")
+        return self._write(others.unionByName(changes), touched)
+
+    def touched(self, changes: DataFrame) -> list[int]:
+        return [row[0] for row in changes.select(self.bucket()).distinct().collect()]
+
+    def _write(self, rows: DataFrame, touched: list[int]) -> DataFrame:
+        if touched:
+            last = max((int(folder.rsplit("=", 1)[1]) for folder in self._found("version=*")), default=0)
+            rows.withColumn("bucket", self.bucket()).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(
+                f"{self.path}/version={last + 1:010d}")
+        return self.read(touched)

@@ -2,7 +2,8 @@
 
 A table ``name`` lives under ``<root>/<name>/`` as one folder per run,
 ``run=<run_id>``. A version is committed when Spark's job commit wrote its
-``_SUCCESS`` marker, and readers take the greatest committed run id. A failed
+``_SUCCESS`` marker. A run reads its own versions, and the greatest committed
+run id of tables it hasn't written. A failed
 or stopped write therefore never shows under the table's name, a rerun with a
 new run id replaces the table as a whole, and a restart with the same run id
 finds the versions it already committed and skips them. Nothing is deleted:
@@ -102,7 +103,13 @@ class TableStore:
         return self.spark.read.schema(df.schema).format(fmt).load(path) if fmt != "parquet" else self.spark.read.parquet(path)
 
     def read(self, name: str) -> DataFrame:
-        """Latest committed version of ``name``."""
+        """This run's version of ``name``; the latest committed one if this run has none.
+
+        A run that is resumed after newer ones have finished therefore goes on
+        from its own tables.
+        """
+        if self.is_committed(name):
+            return self.spark.read.parquet(self.version_path(name))
         runs = self.committed_versions(name)
         if not runs:
             raise FileNotFoundError(f"table {name!r} has no committed version under {self.root}")

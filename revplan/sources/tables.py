@@ -66,6 +66,17 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("received_at", T.TimestampType()),
         T.StructField("body", T.StringType()),
     ]),
+    "budget_feed": T.StructType([
+        T.StructField("company_id", T.LongType()),
+        T.StructField("scenario_id", T.IntegerType()),
+        T.StructField("month_end", T.StringType()),
+        T.StructField("fiscal_year", T.IntegerType()),
+        T.StructField("budget_mrr", T.DoubleType()),
+        T.StructField("budget_customers", T.DoubleType()),
+        T.StructField("budget_arr", T.DoubleType()),
+        T.StructField("ev_multiple", T.DoubleType()),
+        T.StructField("delivered_at", T.TimestampType()),
+    ]),
     "holidays": T.StructType([
         T.StructField("calendar_code", T.StringType()),
         T.StructField("ds", T.DateType()),
@@ -82,11 +93,12 @@ def source_scan(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Sources:
-    """Lazy accessor for the raw tables under one root folder."""
+    """Lazy accessor for the raw tables under one root folder; ``given`` tables stand in for those of their names."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, **given: DataFrame):
         self.spark = spark
         self.root = root
+        vars(self).update(given)
         # Results derived once per job and reused by its later steps.
         self.derived: dict[str, DataFrame] = {}
 

@@ -10,7 +10,7 @@ from revplan.operators.reference_sql import REFERENCE_SQL
 from revplan.plans import jobs
 
 TABLES = ["companies", "subscribers", "subscriptions", "churn_events", "signups", "plan_cells", "plan_contracts",
-          "holidays"]
+          "budget_feed", "holidays"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
