@@ -203,11 +203,11 @@ def test_churn_fit_is_a_likelihood_maximum(spark, sample_dirs):
         for r in rows:
             assert r.customer_months == int(pdf[pdf.segment == r.segment]["exposure"].sum())
             assert r.events == int(pdf[pdf.segment == r.segment]["events"].sum())
-        for d_beta in [-0.01, 0.01]:
+        for d_beta in [-0.001, 0.001]:
             b2 = min(max(beta + d_beta, 0.0), 2.0)
             assert _loglik(pdf, m, b2) <= best + 1e-9
         for seg in m:
-            for f in [0.99, 1.01]:
+            for f in [0.999, 1.001]:
                 m2 = dict(m)
                 m2[seg] = m[seg] * f
                 assert _loglik(pdf, m2, beta) <= best + 1e-9

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from compare import assert_same_rows
 from revplan.plans import jobs
-from revplan.plans.refresh import publish_contracts, publish_warehouse
+from revplan.plans.refresh import publish_contracts, publish_ledger, publish_warehouse
 from revplan.sinks.tables import TableStore
 from revplan.sources.tables import Sources
 
@@ -42,3 +42,13 @@ def test_rerun_replaces_every_table(spark, sample_dirs, tmp_path):
     assert store.committed_versions("reporting") == ["a", "b"]
     assert_same_rows(second, first, list(first.columns))
     assert len(store.read("reporting").toPandas()) == len(first)
+
+
+def test_resumed_run_keeps_to_its_own_tables(spark, sample_dirs, tmp_path):
+    """Run a stops after its ledger, run b finishes on other data, and a goes on as if b had never been."""
+    clean, shared = str(tmp_path / "clean"), str(tmp_path / "shared")
+    jobs.full_refresh_run(spark, sample_dirs["odd"], run_id="a", warehouse=clean)
+    publish_ledger(Sources(spark, sample_dirs["odd"]), TableStore(spark, root=shared, run_id="a"))
+    jobs.full_refresh_run(spark, sample_dirs["sf0.001"], run_id="b", warehouse=shared)
+    jobs.full_refresh_run(spark, sample_dirs["odd"], run_id="a", warehouse=shared)
+    _same_tables(spark, TableStore(spark, root=clean, run_id="a"), TableStore(spark, root=shared, run_id="a"))
