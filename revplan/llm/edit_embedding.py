@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from revplan.llm.components import connected_components
 from revplan.llm.session import stored
+from revplan.llm.simhash import whole_groups
 
 SAMPLES = 64
 SEED = 23
@@ -33,6 +34,8 @@ CLASSES = 256
 BANDS = 12
 DIGITS_PER_BAND = 6
 LIKENESS = 0.8
+# Most fingerprints of one band compared in one go; larger bands are cut into parts, and every two parts meet.
+PART_ROWS = 2_048
 
 
 # Shared random choices, drawn once in each process.
@@ -83,6 +86,11 @@ def edit_fingerprint(text: str | None) -> str:
     return (digits.astype(np.uint8) + np.where(digits < 10, 48, 87).astype(np.uint8)).tobytes().decode()
 
 
+def place_weights(place: np.ndarray) -> np.ndarray:
+    """Steps of the walk that each place of a fingerprint stands for."""
+    return np.where(place < SAMPLES, 1.0, np.exp2(place // SAMPLES - 1))
+
+
 def likeness(one: str, two: str) -> float:
     """Share of the longer walk on which two fingerprints agree, 0 to 1; chance agreement is taken off."""
     if one == two:
@@ -91,7 +99,7 @@ def likeness(one: str, two: str) -> float:
     if not short:
         return 0.0
     place = np.arange(len(long))
-    weight = np.where(place < SAMPLES, 1.0, np.exp2(place // SAMPLES - 1))
+    weight = place_weights(place)
     same = np.zeros(len(long), bool)
     same[:len(short)] = np.frombuffer(short.encode(), np.uint8) == np.frombuffer(long[:len(short)].encode(), np.uint8)
     agree = float((weight * same).sum() / weight.sum())
@@ -137,12 +145,38 @@ def near_copy(one: str, two: str, least: float = LIKENESS) -> bool:
     return one == two or (not set(band_keys(one)).isdisjoint(band_keys(two)) and likeness(one, two) >= least)
 
 
+def close_links(prints: list[str], names: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Links that join all fingerprints connected by a likeness of ``least``, each to the smallest name of its class.
+
+    A class is searched from one member to the next, and whoever has been
+    found is not compared again, so a crowd of near copies takes few rounds.
+    """
+    lengths = np.fromiter(map(len, prints), np.int64, len(prints))
+    digits = np.zeros((len(prints), lengths.max(initial=0)), np.uint8)
+    for row, text in enumerate(prints):
+        digits[row, :len(text)] = np.frombuffer(text.encode(), np.uint8)
+    weight = place_weights(np.arange(digits.shape[1]))
+    total = np.concatenate([[0.0], np.cumsum(weight)])
+    unseen, lowest = np.arange(len(prints)), names.copy()
+    while len(unseen):
+        members, unseen = [unseen[0]], unseen[1:]
+        for member in members:
+            length = lengths[member]
+            agree = (digits[unseen, :length] == digits[member, :length]) @ weight[:length]
+            near = (agree / total[np.maximum(lengths[unseen], length)] - 1 / 16) / (1 - 1 / 16) >= least
+            members.extend(unseen[near])
+            unseen = unseen[~near]
+        lowest[members] = names[members].min()
+    linked = lowest != names
+    return names[linked], lowest[linked]
+
+
 def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", least: float = LIKENESS) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id`` (smallest doc_id of its near copies) of every row.
 
     Equal fingerprints are compared once. In every band the fingerprints that
-    share its digits are each compared with the one of the smallest doc_id;
-    links found in all bands are joined to classes. Null and empty texts have
+    share its digits are joined to classes where they are alike enough, and
+    classes that meet in any band become one. Null and empty texts have
     an empty fingerprint and form one class. Rows with a null key take the
     class of their fingerprint, null if no row with a key has it.
     """
@@ -153,16 +187,21 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", least:
     def bands(values: pd.Series) -> pd.Series:
         return values.map(band_keys)
 
-    @F.pandas_udf("boolean")
-    def alike(one: pd.Series, two: pd.Series) -> pd.Series:
-        return pd.Series([likeness(a, b) >= least for a, b in zip(one, two, strict=True)], dtype=bool)
+    group = ["band", "low", "high"]
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in whole_groups(batches, group):
+            found = [close_links(one["fingerprint"].tolist(), one["name"].to_numpy(), least) for _, one in rows.groupby(group)]
+            yield pd.DataFrame({"a": np.concatenate([a for a, _ in found]), "b": np.concatenate([b for _, b in found])})
 
     keyed = stored(distinct.where("name is not null and fingerprint <> ''").select(
         "name", "fingerprint", F.explode(bands("fingerprint")).alias("band")))
-    first = keyed.groupBy("band").agg(F.min(F.struct("name", "fingerprint")).alias("first"))
-    pairs = keyed.join(first, "band").where("name <> first.name").select(
-        F.col("name").alias("a"), F.col("first.name").alias("b"), "fingerprint", F.col("first.fingerprint").alias("other"))
-    links = pairs.dropDuplicates(["a", "b"]).where(alike("fingerprint", "other")).select("a", "b")
-    classes = distinct.join(connected_components(links), F.col("name") == F.col("node"), "left").select(
+    shared = stored(keyed.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"))
+    parts = F.ceil(F.col("n") / PART_ROWS).cast("int")
+    met = keyed.join(shared, "band").withColumn("own", F.pmod(F.xxhash64("fingerprint"), parts).cast("int"))
+    met = met.withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+    met = met.select("band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "name",
+                     "fingerprint").repartition(*group).sortWithinPartitions(*group)
+    classes = distinct.join(connected_components(met.mapInPandas(compare, "a long, b long")), F.col("name") == F.col("node"), "left").select(
         "fingerprint", F.coalesce("component", "name").alias("component_id"))
     return prints.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")

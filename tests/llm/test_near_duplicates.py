@@ -141,3 +141,26 @@ def test_edit_fingerprints_of_a_table(spark, sample_dirs):
 
 def test_shared_sentence_is_no_copy():
     assert likeness(edit_fingerprint(SENTENCE + "a b c " * 200), edit_fingerprint(SENTENCE + "k l m n " * 200)) < 0.5
+
+
+def test_near_copies_lose_no_link(spark):
+    """Chains of ever more edited texts, made up for the test: classes equal those of comparing every pair."""
+    rng = random.Random(4)
+    texts = []
+    for _ in range(8):
+        text = " ".join(rng.choice("red blue green old new tall small house river tree".split()) for _ in range(60))
+        for _ in range(12):
+            at = rng.randrange(len(text))
+            text = text[:at] + rng.choice("xyz") * rng.randrange(12) + text[at + rng.randrange(12):]
+            texts.append(text)
+    rng.shuffle(texts)
+    prints = [edit_fingerprint(t) for t in texts]
+    want = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if want[a] != want[b] and near_copy(prints[a], prints[b]):
+                low, high = sorted((want[a], want[b]))
+                want = [low if w == high else w for w in want]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_copies(docs).collect()}
+    assert [got[i] for i in range(len(texts))] == want and 8 <= len(set(want)) < len(texts)
