@@ -16,6 +16,8 @@ import os
 import unicodedata
 import zlib
 from collections.abc import Callable, Iterator
+from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -27,6 +29,8 @@ from pyspark.sql import functions as F
 SEQUENCE_TOKENS = 4_096
 END_OF_DOCUMENT = 2
 DOCUMENTS_PER_GROUP = 2_000
+WORDS_KEPT = 1_000_000
+END_OF_PART = "</w>"
 # How the vocabulary's own pre-tokenizer cuts lower-cased words.
 WORD_PARTS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\p{White_Space}\p{L}\p{N}]+"
 # Python's split takes these for white space, the vocabulary doesn't.
@@ -39,33 +43,54 @@ def word_encoder(tokenizer_file: str) -> Callable[[list[str]], list[bytes]]:
     """A function from texts to their token ids, as little-endian unsigned 32-bit integers.
 
     White space never joins two tokens in this vocabulary, so every distinct
-    word is encoded once and found in a table afterwards.
+    word is encoded once and found in a table afterwards. The table is
+    emptied when it holds ``WORDS_KEPT`` words.
     """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.encode_special_tokens = True
+    from tokenizers import Tokenizer, normalizers, pre_tokenizers
+
+    @cache
+    def whole_tokenizer() -> Tokenizer:
+        tokenizer = Tokenizer.from_file(tokenizer_file)
+        tokenizer.encode_special_tokens = True
+        return tokenizer
+
+    # Parts are in lower case and cut already, which is most of what the vocabulary's own steps would cost.
+    part_tokenizer = Tokenizer.from_file(tokenizer_file)
+    part_tokenizer.encode_special_tokens = True
+    part_tokenizer.normalizer = normalizers.Sequence([])
+    part_tokenizer.pre_tokenizer = pre_tokenizers.Sequence([
+        pre_tokenizers.CharDelimiterSplit(" "), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+    # The last token of every part has a mark of its own in the vocabulary.
+    ends_part = np.zeros(part_tokenizer.get_vocab_size(), bool)
+    ends_part[[number for token, number in part_tokenizer.get_vocab().items() if token.endswith(END_OF_PART)]] = True
     parts = regex.compile(WORD_PARTS)
     ids_of_part: dict[str, bytes] = {}
     ids_of_word: dict[str, bytes] = {}
 
     def encode_new(words: list[str]) -> None:
-        cut = {}
-        for word in words:
-            lower = word.lower() if word.isascii() else "".join(map(str.lower, unicodedata.normalize("NFC", word)))
-            plain = "<|" not in lower and unicodedata.is_normalized("NFC", lower)
-            cut[word] = parts.findall(lower) if plain else [word]
-        new = [part for part in {p for found in cut.values() for p in found} if part not in ids_of_part]
-        for part, coded in zip(new, tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-            ids_of_part[part] = np.array(coded.ids, "<u4").tobytes()
-        for word, found in cut.items():
-            ids_of_word[word] = b"".join([ids_of_part[part] for part in found])
+        # The vocabulary lowers characters one by one, so sigma has no other form at the end of a word.
+        lower = unicodedata.normalize("NFC", "\n".join(words)).replace("Σ", "σ").lower().split("\n")
+        cut = [[plain] if plain.isalpha() else parts.findall(plain) for plain in lower]
+        new = list(set().union(*cut).difference(ids_of_part))
+        ids = np.array(part_tokenizer.encode_batch_fast([" ".join(new)], add_special_tokens=False)[0].ids, "<u4")
+        ends = [0, *(4 * np.flatnonzero(ends_part[ids]) + 4).tolist()]
+        coded = ids.tobytes()
+        ids_of_part.update(zip(new, [coded[begin:end] for begin, end in pairwise(ends)], strict=True))
+        ids_of_word.update(zip(words, [b"".join([ids_of_part[part] for part in each]) for each in cut], strict=True))
+        for word, plain in zip(words, lower, strict=True):
+            if "<|" in plain or not unicodedata.is_normalized("NFC", plain):
+                ids = whole_tokenizer().encode(word, add_special_tokens=False).ids
+                ids_of_word[word] = np.array(ids, "<u4").tobytes()
 
     def encode(texts: list[str]) -> list[bytes]:
+        if len(ids_of_word) > WORDS_KEPT:
+            ids_of_word.clear()
+            ids_of_part.clear()
         split = [WORDS.findall(text) if SEPARATORS.search(text) else text.split() for text in texts]
-        new = {word for words in split for word in words if word not in ids_of_word}
-        encode_new(list(new))
+        new = list(set().union(*split).difference(ids_of_word))
+        if new:
+            encode_new(new)
         return [b"".join([ids_of_word[word] for word in words]) for words in split]
 
     return encode
