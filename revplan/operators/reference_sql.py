@@ -742,3 +742,23 @@ select company_id, month_end,
   count(*) filter (where kind = 'new') as new_customers,
   count(*) filter (where kind = 'churned') as churned_customers
 from k group by all"""
+
+REFERENCE_SQL["cohort_retention"] = f"""with {CURRENT_SUBS},
+ch as (select customer_id, min(churn_date) as churned_on from churn_events group by all),
+months as (select last_day(d::date) as month_end from range(timestamp '2023-01-01', timestamp '2029-01-01', interval 1 month) t(d)),
+typed as (select company_id, c.customer_id, mrr, {_date('start_date')} as s,
+                 case when end_date is null then coalesce(churned_on, date '9999-01-01') else {_date('end_date')} end as e
+          from cur c left join ch on ch.customer_id = c.customer_id),
+cm as (select company_id, customer_id, month_end, coalesce(sum(mrr::decimal(28,8)), 0) as mrr
+       from typed join months on s <= month_end and e > month_end group by all),
+first as (select company_id, customer_id, min(month_end) as cohort, min_by(mrr, month_end) as first_mrr from cm group by all),
+own as (select company_id, cohort, count(*) as cohort_customers, sum(first_mrr) as cohort_mrr from first group by all),
+sums as (select company_id, cohort, month_end, count(*) as customers, sum(mrr) as mrr, sum(least(mrr, first_mrr)) as kept_mrr
+         from cm join first using (company_id, customer_id) group by all)
+select o.company_id, o.cohort, m.month_end, cohort_customers, coalesce(customers, 0) as customers, cohort_mrr::double as cohort_mrr,
+       coalesce(mrr, 0)::double as mrr, coalesce(kept_mrr, 0)::double as kept_mrr,
+       coalesce(customers, 0) / cohort_customers as customer_retention,
+       coalesce(mrr, 0)::double / nullif(cohort_mrr::double, 0) as net_retention,
+       coalesce(kept_mrr, 0)::double / nullif(cohort_mrr::double, 0) as gross_retention
+from own o join months m on m.month_end >= o.cohort
+left join sums s on s.company_id = o.company_id and s.cohort = o.cohort and s.month_end = m.month_end"""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revplan.operators import acquisition as acq
-from revplan.operators import churn, contracts, forecast, ledger, reporting, staging, valuation, workbook
+from revplan.operators import churn, cohorts, contracts, forecast, ledger, reporting, staging, valuation, workbook
 from revplan.functions.joins import tune_session
 from revplan.plans.refresh import (
     full_refresh, publish_contracts, publish_ledger, publish_rule_check, publish_warehouse,
@@ -281,6 +281,11 @@ def apply_churn(spark: SparkSession, root: str) -> DataFrame:
     return churn.apply_churn(s.subscriptions, s.churn_events)
 
 
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    s = _src(spark, root)
+    return cohorts.cohort_retention(staging.lenient_subscriptions(s.subscriptions), s.churn_events)
+
+
 def surviving_customers(spark: SparkSession, root: str, day: str = DAY) -> DataFrame:
     s = _src(spark, root)
     return churn.surviving_customers(s.subscribers, s.churn_events, day)
