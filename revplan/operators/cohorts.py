@@ -48,3 +48,33 @@ def cohort_retention(subs: DataFrame, churn_events: DataFrame) -> DataFrame:
     return rows.select(
         "*", (F.col("customers") / F.col("cohort_customers")).alias("customer_retention"),
         F.try_divide("mrr", "cohort_mrr").alias("net_retention"), F.try_divide("kept_mrr", "cohort_mrr").alias("gross_retention"))
+
+
+def unit_economics(subs: DataFrame, churn_events: DataFrame, plan: DataFrame) -> DataFrame:
+    """What a new customer costs, earns and is worth, per company and plan year with live customers.
+
+    Customers are observed; marketing spend and gross margin come from the
+    plan. A ratio is null where an input is null or its divisor is 0.
+    """
+    customer = Window.partitionBy("company_id", "customer_id").orderBy("month_end")
+    following = F.last_day(F.add_months("month_end", 1))
+    seen = customer_months(subs, churn_events).select(
+        "company_id", "month_end", "mrr", (F.row_number().over(customer) == 1).alias("new"),
+        F.lead("month_end").over(customer).eqNullSafe(following).alias("stays"))
+    months = seen.groupBy("company_id", "month_end").agg(
+        F.count("*").alias("live"), F.sum("mrr").alias("mrr"), F.count_if("new").alias("new"), F.count_if(~F.col("stays")).alias("lost"))
+    # A month's customers count in its own year, and as those at risk in the year of the month after it.
+    none = F.lit(0).cast("long")
+    own = F.struct(F.year("month_end").alias("fiscal_year"), "live", "mrr", "new", none.alias("at_risk"), none.alias("lost"))
+    after = F.struct(F.year(following).alias("fiscal_year"), none.alias("live"), (F.col("mrr") * 0).cast("decimal(38,8)").alias("mrr"),
+                     none.alias("new"), F.col("live").alias("at_risk"), "lost")
+    years = months.withColumn("mrr", F.col("mrr").cast("decimal(38,8)")).select("company_id", F.inline(F.array(own, after)))
+    years = years.groupBy("company_id", "fiscal_year").agg(*[F.sum(c).alias(c) for c in ("live", "mrr", "new", "at_risk", "lost")])
+    planned = plan.where(F.col("fiscal_year").between(2024, 2028)).select("company_id", "fiscal_year", "marketing_spend", "gross_margin")
+    rows = years.where("live > 0").join(planned, ["company_id", "fiscal_year"]).select(
+        "company_id", "fiscal_year", F.col("new").alias("new_customers"), F.col("lost").alias("lost_customers"),
+        F.try_divide("lost", "at_risk").alias("churn_rate"), F.try_divide(F.col("mrr").cast("double"), "live").alias("arpu"),
+        F.try_divide("marketing_spend", "new").alias("cac"), "gross_margin")
+    earned = F.col("arpu") * F.col("gross_margin")
+    return rows.select("*", F.try_divide("cac", earned).alias("payback_months"),
+                       F.try_divide(earned, "churn_rate").alias("lifetime_value")).drop("gross_margin")

@@ -743,14 +743,15 @@ select company_id, month_end,
   count(*) filter (where kind = 'churned') as churned_customers
 from k group by all"""
 
-REFERENCE_SQL["cohort_retention"] = f"""with {CURRENT_SUBS},
+CUSTOMER_MONTHS = f"""{CURRENT_SUBS},
 ch as (select customer_id, min(churn_date) as churned_on from churn_events group by all),
 months as (select last_day(d::date) as month_end from range(timestamp '2023-01-01', timestamp '2029-01-01', interval 1 month) t(d)),
 typed as (select company_id, c.customer_id, mrr, {_date('start_date')} as s,
                  case when end_date is null then coalesce(churned_on, date '9999-01-01') else {_date('end_date')} end as e
           from cur c left join ch on ch.customer_id = c.customer_id),
 cm as (select company_id, customer_id, month_end, coalesce(sum(mrr::decimal(28,8)), 0) as mrr
-       from typed join months on s <= month_end and e > month_end group by all),
+       from typed join months on s <= month_end and e > month_end group by all)"""
+REFERENCE_SQL["cohort_retention"] = f"""with {CUSTOMER_MONTHS},
 first as (select company_id, customer_id, min(month_end) as cohort, min_by(mrr, month_end) as first_mrr from cm group by all),
 own as (select company_id, cohort, count(*) as cohort_customers, sum(first_mrr) as cohort_mrr from first group by all),
 sums as (select company_id, cohort, month_end, count(*) as customers, sum(mrr) as mrr, sum(least(mrr, first_mrr)) as kept_mrr
@@ -762,3 +763,22 @@ select o.company_id, o.cohort, m.month_end, cohort_customers, coalesce(customers
        coalesce(kept_mrr, 0)::double / nullif(cohort_mrr::double, 0) as gross_retention
 from own o join months m on m.month_end >= o.cohort
 left join sums s on s.company_id = o.company_id and s.cohort = o.cohort and s.month_end = m.month_end"""
+
+REFERENCE_SQL["unit_economics"] = f"""with {CUSTOMER_MONTHS},
+{PLAN},
+live as (select company_id, year(month_end) as fiscal_year, count(*) as live, sum(mrr)::double as mrr from cm group by all),
+started as (select company_id, year(since) as fiscal_year, count(*) as n
+            from (select company_id, customer_id, min(month_end) as since from cm group by all) group by all),
+risk as (select p.company_id, year(last_day(p.month_end + interval 1 month)) as fiscal_year, count(*) as at_risk,
+                count(*) filter (where c.customer_id is null) as lost
+         from cm p left join cm c on c.company_id = p.company_id and c.customer_id = p.customer_id
+          and c.month_end = last_day(p.month_end + interval 1 month) group by all),
+r as (select l.company_id, l.fiscal_year, coalesce(n, 0) as new_customers, coalesce(lost, 0) as lost_customers,
+             lost / nullif(at_risk, 0) as churn_rate, l.mrr / live as arpu, marketing_spend / nullif(n, 0) as cac, gross_margin
+      from live l join plan p on p.company_id = l.company_id and p.fiscal_year = l.fiscal_year
+      left join started s on s.company_id = l.company_id and s.fiscal_year = l.fiscal_year
+      left join risk k on k.company_id = l.company_id and k.fiscal_year = l.fiscal_year
+      where l.fiscal_year between 2024 and 2028)
+select company_id, fiscal_year, new_customers, lost_customers, churn_rate, arpu, cac,
+       cac / nullif(arpu * gross_margin, 0) as payback_months, arpu * gross_margin / nullif(churn_rate, 0) as lifetime_value
+from r"""

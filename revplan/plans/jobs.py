@@ -286,6 +286,11 @@ def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     return cohorts.cohort_retention(staging.lenient_subscriptions(s.subscriptions), s.churn_events)
 
 
+def unit_economics(spark: SparkSession, root: str) -> DataFrame:
+    s = _src(spark, root)
+    return cohorts.unit_economics(staging.lenient_subscriptions(s.subscriptions), s.churn_events, _plan(s))
+
+
 def surviving_customers(spark: SparkSession, root: str, day: str = DAY) -> DataFrame:
     s = _src(spark, root)
     return churn.surviving_customers(s.subscribers, s.churn_events, day)
