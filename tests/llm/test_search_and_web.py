@@ -49,6 +49,27 @@ def test_neighbours_of_a_table(spark, sample_dirs):
         assert hits / (20 * len(asked)) >= 0.9
 
 
+def test_neighbours_among_uneven_lengths(spark):
+    """One very long vector, a few long ones, or lengths spread widely: the largest inner products are found."""
+    rng = np.random.default_rng(3)
+    centres = rng.normal(size=(40, 32))
+    unit = centres[rng.integers(0, 40, 3_000)] + rng.normal(size=(3_000, 32))
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    one, few = np.ones(3_000), np.ones(3_000)
+    one[7], few[::60] = 10, 10
+    for lengths in (one, few, rng.lognormal(0, 0.5, 3_000)):
+        vectors = unit * lengths[:, None]
+        rows = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+        found: dict[int, set] = {}
+        for r in nearest_vectors(rows, F.col("vec_id") % 20 == 0).collect():
+            found.setdefault(r["query_id"], set()).add(r["vec_id"])
+        scores = vectors[::20] @ vectors.T
+        scores[np.arange(150), np.arange(0, 3_000, 20)] = -np.inf
+        best = np.argsort(-scores, axis=1)[:, :20]
+        assert all(len(found[20 * i]) == 20 for i in range(150))
+        assert sum(len(found[20 * i] & set(row)) for i, row in enumerate(best.tolist())) / best.size >= 0.9
+
+
 def test_neighbours_of_odd_vectors(spark):
     """Copies beyond the count, several dimensions and lengths, and vectors that take no part."""
     odd = [(100, None), (101, []), (102, [0.0, 0.0]), (103, [1.0, None]), (104, [float("nan"), 1.0]), (105, [float("inf"), 1.0]),
