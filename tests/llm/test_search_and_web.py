@@ -70,6 +70,16 @@ def test_neighbours_among_uneven_lengths(spark):
         assert sum(len(found[20 * i] & set(row)) for i, row in enumerate(best.tolist())) / best.size >= 0.9
 
 
+def test_neighbours_fill_every_ranking(spark, monkeypatch):
+    """All candidates are ranked if there are no more than asked for, however far they are."""
+    monkeypatch.setattr("revplan.llm.neighbours.LONGEST", 1)
+    vectors = np.random.default_rng(4).normal(size=(21, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    found = nearest_vectors(rows, F.col("vec_id") % 20 == 0).collect()
+    assert sorted((r["query_id"], r["vec_id"]) for r in found) == [(q, v) for q in (0, 20) for v in range(21) if v != q]
+
+
 def test_neighbours_of_odd_vectors(spark):
     """Copies beyond the count, several dimensions and lengths, and vectors that take no part."""
     odd = [(100, None), (101, []), (102, [0.0, 0.0]), (103, [1.0, None]), (104, [float("nan"), 1.0]), (105, [float("inf"), 1.0]),
