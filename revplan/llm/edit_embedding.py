@@ -5,11 +5,13 @@ every step; a random bit, shared by all texts and chosen by the step and the
 character, says whether to move on to the next one. Where two texts differ by
 an insertion or deletion, their walks soon fall into step again, so a small
 edit distance between texts becomes a small Hamming distance between walks.
+Some pairs of walks stay apart for long after an edit. So each text has
+``WALKS`` walks with random bits of their own, and the pair most alike counts.
 
-The fingerprint samples the walk at places all texts share: every one of the
+The fingerprint samples every walk at places all texts share: every one of the
 first ``SAMPLES`` steps, then as many from each doubling of the length. It is a
-string of hexadecimal digits, one for each place, so it grows with the
-logarithm of the text and covers all of it. Comparing two fingerprints weighs
+string of hexadecimal digits for each walk, joined by dots, with one digit for
+each place, so it grows with the logarithm of the text and covers all of it. Comparing two fingerprints weighs
 each place by the steps it stands for.
 """
 
@@ -26,6 +28,7 @@ from revplan.llm.components import connected_components
 from revplan.llm.session import stored
 from revplan.llm.simhash import whole_groups
 
+WALKS = 4
 SAMPLES = 64
 SEED = 23
 # The shared random bits repeat after so many steps, and characters share them by code point modulo CLASSES.
@@ -36,25 +39,56 @@ DIGITS_PER_BAND = 6
 LIKENESS = 0.8
 # Most fingerprints of one band compared in one go; larger bands are cut into parts, and every two parts meet.
 PART_ROWS = 2_048
+# Characters walked at once, and the fewest texts for which walking side by side is faster than one by one.
+CHARS_AT_ONCE = 2_000_000
+SIDE_BY_SIDE = 24
 
 
 # Shared random choices, drawn once in each process.
 drawn: dict[object, list | np.ndarray] = {}
 
 
-def walk_steps() -> list[list[int]]:
-    """For each character class and step, how many steps the walk stays on the character."""
-    if "steps" in drawn:
-        return drawn["steps"]
-    moves = np.random.default_rng(SEED).integers(0, 2, (CLASSES, PERIOD)).astype(bool)
-    moves[:, -1] = True
-    steps = np.zeros((CLASSES, PERIOD), np.int64)
-    for at in range(PERIOD - 1, -1, -1):
-        steps[:, at] = np.where(moves[:, at], 1, 1 + steps[:, (at + 1) % PERIOD])
-    drawn["steps"] = steps.tolist()
+def walk_steps() -> np.ndarray:
+    """For each walk, character class and step, how many steps the walk stays on the character."""
+    if "steps" not in drawn:
+        moves = np.random.default_rng(SEED).integers(0, 2, (WALKS, CLASSES, PERIOD)).astype(bool)
+        moves[:, :, -1] = True
+        steps = np.zeros((WALKS, CLASSES, PERIOD), np.uint8)
+        for at in range(PERIOD - 1, -1, -1):
+            steps[:, :, at] = np.where(moves[:, :, at], 1, 1 + steps[:, :, (at + 1) % PERIOD])
+        drawn["steps"] = steps
+        drawn["rows"] = [[row.tobytes() for row in walk] for walk in steps]
     return drawn["steps"]
 
 
+def walk_ends(texts: list[np.ndarray]) -> list[np.ndarray]:
+    """For texts in falling order of length: the step at which each walk leaves each character."""
+    steps, last = walk_steps().ravel(), PERIOD - 1
+    lengths = np.array([len(chars) for chars in texts])
+    starts = np.cumsum(lengths) - lengths
+    classes = (np.concatenate(texts) % CLASSES).astype(np.int64)
+    walks = np.arange(WALKS)[:, None] * (CLASSES * PERIOD)
+    left = np.zeros((WALKS, len(classes)), np.int32)
+    at = np.zeros((WALKS, len(texts)), np.int64)
+    together = int(lengths[SIDE_BY_SIDE - 1]) if len(texts) >= SIDE_BY_SIDE else 0
+    still = np.searchsorted(-lengths, -np.arange(together), side="left")
+    for step, count in enumerate(still.tolist()):
+        here = starts[:count] + step
+        at = at[:, :count]
+        at = at + steps[walks + classes[here] * PERIOD + (at & last)]
+        left[:, here] = at
+    for text in range(int((lengths > together).sum())):
+        rest = slice(starts[text] + together, starts[text] + lengths[text])
+        codes = classes[rest].tolist()
+        for walk, rows in enumerate(drawn["rows"]):
+            now, ends = int(left[walk, rest.start - 1]) if together else 0, []
+            for row in map(rows.__getitem__, codes):
+                now += row[now & last]
+                ends.append(now)
+            left[walk, rest] = ends
+    return [left[:, start:start + length] for start, length in zip(starts, lengths, strict=True)]
+
+
 def sampled_places(octave: int) -> np.ndarray:
     """Places sampled from steps ``SAMPLES * 2**octave`` up to twice that."""
     if octave not in drawn:
@@ -64,61 +98,76 @@ def sampled_places(octave: int) -> np.ndarray:
     return drawn[octave]
 
 
-def edit_fingerprint(text: str | None) -> str:
-    """Fingerprint of a whole text; null and empty texts give an empty string."""
-    if not text:
-        return ""
-    steps, at, last = walk_steps(), 0, PERIOD - 1
-    left = []
-    chars = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-    for row in map(steps.__getitem__, (chars % CLASSES).tolist()):
-        at += row[at & last]
-        left.append(at)
-    places = [np.arange(min(at, SAMPLES))]
-    octave = 0
-    while SAMPLES << octave < at:
-        places.append(sampled_places(octave))
-        octave += 1
-    places = np.concatenate(places)
-    places = places[places < at]
-    read = chars[np.searchsorted(np.array(left), places, side="right")]
+def walk_print(chars: np.ndarray, left: np.ndarray) -> str:
+    """Digits of one walk, from the steps at which it leaves each character."""
+    end = int(left[-1])
+    octaves = max(0, (end - 1) // SAMPLES).bit_length()
+    if ("places", octaves) not in drawn:
+        drawn["places", octaves] = np.concatenate([np.arange(SAMPLES), *map(sampled_places, range(octaves))])
+    places = drawn["places", octaves]
+    places = places[:np.searchsorted(places, end)]
+    read = chars[np.searchsorted(left, places.astype(left.dtype), side="right")]
     digits = (read * np.uint32(0x9E3779B1) + places.astype(np.uint32) * np.uint32(0x85EBCA6B)) * np.uint32(0xC2B2AE35) >> np.uint32(28)
     return (digits.astype(np.uint8) + np.where(digits < 10, 48, 87).astype(np.uint8)).tobytes().decode()
 
 
+def edit_fingerprints(texts: list[str | None]) -> list[str]:
+    """Fingerprints of whole texts; null and empty texts give an empty string."""
+    chars = [np.frombuffer((text or "").encode("utf-32-le", "surrogatepass"), np.uint32) for text in texts]
+    order = sorted((i for i, text in enumerate(chars) if len(text)), key=lambda i: -len(chars[i]))
+    out, start = [""] * len(texts), 0
+    while start < len(order):
+        end, size = start + 1, len(chars[order[start]])
+        while end < len(order) and size + len(chars[order[end]]) <= CHARS_AT_ONCE:
+            size += len(chars[order[end]])
+            end += 1
+        some, start = order[start:end], end
+        for i, left in zip(some, walk_ends([chars[i] for i in some]), strict=True):
+            out[i] = ".".join([walk_print(chars[i], walk) for walk in left])
+    return out
+
+
+def edit_fingerprint(text: str | None) -> str:
+    """Fingerprint of one text."""
+    return edit_fingerprints([text])[0]
+
+
 def place_weights(place: np.ndarray) -> np.ndarray:
     """Steps of the walk that each place of a fingerprint stands for."""
     return np.where(place < SAMPLES, 1.0, np.exp2(place // SAMPLES - 1))
 
 
-def likeness(one: str, two: str) -> float:
-    """Share of the longer walk on which two fingerprints agree, 0 to 1; chance agreement is taken off."""
+def walk_likeness(one: str, two: str) -> float:
+    """Share of the longer walk on which two walks agree, 0 to 1; chance agreement is taken off."""
     if one == two:
         return 1.0
     short, long = sorted((one, two), key=len)
     if not short:
         return 0.0
-    place = np.arange(len(long))
-    weight = place_weights(place)
-    same = np.zeros(len(long), bool)
-    same[:len(short)] = np.frombuffer(short.encode(), np.uint8) == np.frombuffer(long[:len(short)].encode(), np.uint8)
-    agree = float((weight * same).sum() / weight.sum())
+    weight = place_weights(np.arange(len(long)))
+    same = np.frombuffer(short.encode(), np.uint8) == np.frombuffer(long[:len(short)].encode(), np.uint8)
+    agree = float(weight[:len(short)] @ same / weight.sum())
     return max(0.0, (agree - 1 / 16) / (1 - 1 / 16))
 
 
+def likeness(one: str, two: str) -> float:
+    """Likeness of two fingerprints, 0 to 1: that of the walks most alike."""
+    return max(map(walk_likeness, one.split("."), two.split(".")), default=0.0) if one and two else float(one == two)
+
+
 def fingerprints(text: str) -> Column:
     """Fingerprint of a text column."""
 
     @F.pandas_udf("string")
     def embedded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            yield batch.map(edit_fingerprint)
+            yield pd.Series(edit_fingerprints(batch.tolist()), index=batch.index, dtype=object)
 
     return embedded(F.col(text))
 
 
 def band_keys(fingerprint: str) -> list[str]:
-    """Bands of digits sampled from the last doublings of length that the walk fills, and from those before.
+    """Bands of one walk: digits sampled from the last doublings of length that the walk fills, and from those before.
 
     Texts of nearly one length fill the same doublings or neighbouring ones,
     so they always have some bands in common.
@@ -141,8 +190,9 @@ def band_places(octave: int) -> list[list[int]]:
 
 
 def near_copy(one: str, two: str, least: float = LIKENESS) -> bool:
-    """Whether two fingerprints share a band and, so found, are alike enough."""
-    return one == two or (not set(band_keys(one)).isdisjoint(band_keys(two)) and likeness(one, two) >= least)
+    """Whether two fingerprints have a walk that shares a band and, so found, is alike enough."""
+    return one == two or any(walk_likeness(a, b) >= least and not set(band_keys(a)).isdisjoint(band_keys(b))
+                             for a, b in zip(one.split("."), two.split("."), strict=False))
 
 
 def close_links(prints: list[str], names: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
@@ -174,7 +224,7 @@ def close_links(prints: list[str], names: np.ndarray, least: float) -> tuple[np.
 def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", least: float = LIKENESS) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id`` (smallest doc_id of its near copies) of every row.
 
-    Equal fingerprints are compared once. In every band the fingerprints that
+    Equal fingerprints are compared once. In every band of each walk the walks that
     share its digits are joined to classes where they are alike enough, and
     classes that meet in any band become one. Null and empty texts have
     an empty fingerprint and form one class. Rows with a null key take the
@@ -194,8 +244,10 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", least:
             found = [close_links(one["fingerprint"].tolist(), one["name"].to_numpy(), least) for _, one in rows.groupby(group)]
             yield pd.DataFrame({"a": np.concatenate([a for a, _ in found]), "b": np.concatenate([b for _, b in found])})
 
-    keyed = stored(distinct.where("name is not null and fingerprint <> ''").select(
-        "name", "fingerprint", F.explode(bands("fingerprint")).alias("band")))
+    walks = distinct.where("name is not null and fingerprint <> ''").select(
+        "name", F.posexplode(F.split("fingerprint", "[.]")).alias("walk", "fingerprint"))
+    keyed = stored(walks.select("name", "walk", "fingerprint", F.explode(bands("fingerprint")).alias("band")).select(
+        "name", "fingerprint", F.concat_ws(".", "walk", "band").alias("band")))
     shared = stored(keyed.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"))
     parts = F.ceil(F.col("n") / PART_ROWS).cast("int")
     met = keyed.join(shared, "band").withColumn("own", F.pmod(F.xxhash64("fingerprint"), parts).cast("int"))

@@ -15,7 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revplan.llm.edit_embedding import edit_fingerprint, likeness, near_copy
+from revplan.llm.edit_embedding import edit_fingerprints as text_fingerprints
+from revplan.llm.edit_embedding import likeness, near_copy
 from revplan.llm.language_id import fit_languages, language_of
 from revplan.llm.mixing import mix_sources
 from revplan.llm.neighbours import nearest_vectors
@@ -59,20 +60,17 @@ def edit_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         before = None
         for batch in batches:
-            out = []
-            for guest, key, text in zip(batch["guest"], batch["key"], batch["text"], strict=True):
-                text = text or ""
-                own = edit_fingerprint(text)
+            texts, pairs = [text or "" for text in batch["text"]], []
+            for guest, key, text, own in zip(batch["guest"], batch["key"], texts, text_fingerprints(texts), strict=True):
                 if before is not None:
-                    name, old, old_print = before
-                    changed = len(old) // 3
-                    edited = old[:len(old) - changed] + text[:changed]
-                    new_print = edit_fingerprint(edited)
-                    out.append((None if name == -(1 << 63) else name, len(old),
-                                hashlib.sha256(edited.encode("utf-8", "surrogatepass")).hexdigest(), old_print, new_print,
-                                likeness(old_print, new_print), likeness(old_print, own),
-                                near_copy(old_print, new_print), near_copy(old_print, own)))
+                    pairs.append((*before, text, own))
                 before = None if guest else (key, text, own)
+            edits = [old[:len(old) - len(old) // 3] + text[:len(old) // 3] for _, old, _, text, _ in pairs]
+            out = [(None if name == -(1 << 63) else name, len(old),
+                    hashlib.sha256(edited.encode("utf-8", "surrogatepass")).hexdigest(), old_print, new_print,
+                    likeness(old_print, new_print), likeness(old_print, own),
+                    near_copy(old_print, new_print), near_copy(old_print, own))
+                   for (name, old, old_print, _, own), edited, new_print in zip(pairs, edits, text_fingerprints(edits), strict=True)]
             found = pd.DataFrame(out, columns=["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
                                                "near_edited", "near_next", "edited_is_copy", "next_is_copy"])
             yield found.astype({"doc_id": "Int64"})

@@ -11,7 +11,7 @@ import xxhash
 from corpus_samples import SENTENCE, documents, no_documents, odd_documents, table, text_or_none
 
 from revplan.llm import queries
-from revplan.llm.edit_embedding import edit_fingerprint, likeness, near_copies, near_copy
+from revplan.llm.edit_embedding import edit_fingerprint, edit_fingerprints, likeness, near_copies, near_copy
 from revplan.llm.simhash import BkTree, near_classes, one_of_each_class, simhash, simhash_classes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -110,6 +110,21 @@ def test_edited_texts_keep_their_fingerprint_near():
     assert likeness("", "") == 1.0 and likeness("", edit_fingerprint("a")) == 0.0
 
 
+def test_a_dropped_word_leaves_texts_alike():
+    """Made-up texts without their first word are one word from the whole text, so nearly all must stay near copies."""
+    rng = random.Random(6)
+    words = ["".join(rng.choice("abcdeghilmnorstu") for _ in range(rng.randrange(2, 9))) for _ in range(500)]
+    texts = [" ".join(rng.choice(words) for _ in range(300)) for _ in range(200)]
+    pairs = [(edit_fingerprint(t), edit_fingerprint(t.split(" ", 1)[1])) for t in texts]
+    assert sum(likeness(a, b) >= 0.8 for a, b in pairs) >= 190
+    assert sum(near_copy(a, b) for a, b in pairs) >= 180
+
+
+def test_fingerprints_do_not_depend_on_the_batch():
+    texts = [SENTENCE * n for n in range(40)] + [None, "", "a", "é\U0001f600" * 900]
+    assert edit_fingerprints(texts) == [edit_fingerprint(t) for t in texts]
+
+
 def test_near_copies_form_classes(spark):
     rng = random.Random(2)
     long = [" ".join(str(rng.randrange(10**6)) for _ in range(300)) for _ in range(3)]
