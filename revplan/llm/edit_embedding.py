@@ -36,6 +36,7 @@ PERIOD = 4_096
 CLASSES = 256
 BANDS = 12
 DIGITS_PER_BAND = 6
+END_STEP = 16
 LIKENESS = 0.8
 # Most fingerprints of one band compared in one go; larger bands are cut into parts, and every two parts meet.
 PART_ROWS = 2_048
@@ -167,26 +168,25 @@ def fingerprints(text: str) -> Column:
 
 
 def band_keys(fingerprint: str) -> list[str]:
-    """Bands of one walk: digits sampled from the last doublings of length that the walk fills, and from those before.
+    """Bands of one walk: digits sampled from the whole walk, each place in proportion to the steps it stands for.
 
-    Texts of nearly one length fill the same doublings or neighbouring ones,
-    so they always have some bands in common.
+    Places are drawn up to an end that texts of nearly one length share: the
+    last multiple of ``END_STEP`` places that the walk fills, and two before.
     """
-    filled = max(0, len(fingerprint) // SAMPLES - 1)
+    last = len(fingerprint) // END_STEP
     keys = []
-    for octave in sorted({filled, max(0, filled - 1)}):
-        known = fingerprint[:SAMPLES * (octave + 1)].ljust(SAMPLES * (octave + 1), "-")
-        keys += [f"{octave}.{band}." + "".join([known[i] for i in chosen])
-                 for band, chosen in enumerate(band_places(octave))]
+    for end in sorted({max(0, last - back) * END_STEP for back in range(3)}):
+        known = fingerprint if end else fingerprint.ljust(END_STEP, "-")
+        keys += [f"{end}.{band}." + "".join([known[i] for i in chosen]) for band, chosen in enumerate(band_places(end))]
     return keys
 
 
-def band_places(octave: int) -> list[list[int]]:
-    if ("bands", octave) not in drawn:
-        end = SAMPLES * (octave + 1)
-        chosen = np.random.default_rng([SEED, 7, octave]).integers(max(0, end - 3 * SAMPLES), end, (BANDS, DIGITS_PER_BAND))
-        drawn["bands", octave] = chosen.tolist()
-    return drawn["bands", octave]
+def band_places(end: int) -> list[list[int]]:
+    if ("bands", end) not in drawn:
+        weight = place_weights(np.arange(end or END_STEP))
+        chosen = np.random.default_rng([SEED, 7, end]).choice(len(weight), (BANDS, DIGITS_PER_BAND), p=weight / weight.sum())
+        drawn["bands", end] = chosen.tolist()
+    return drawn["bands", end]
 
 
 def near_copy(one: str, two: str, least: float = LIKENESS) -> bool:

@@ -120,6 +120,20 @@ def test_a_dropped_word_leaves_texts_alike():
     assert sum(near_copy(a, b) for a, b in pairs) >= 180
 
 
+def test_bands_find_edits_anywhere():
+    """Made-up texts with a tenth replaced at the start, middle or end: whoever is alike enough shares a band."""
+    rng = random.Random(8)
+    for place in (0.0, 0.45, 0.9):
+        alike = found = 0
+        for size in range(1_000, 3_000, 10):
+            text, other = ("".join(rng.choices("abcdeghilmnorstu ", k=size)) for _ in range(2))
+            start, end = int(size * place), int(size * place) + size // 10
+            one, two = edit_fingerprints([text, text[:start] + other[start:end] + text[end:]])
+            alike += likeness(one, two) >= 0.8
+            found += near_copy(one, two)
+        assert alike > 50 and found >= 0.97 * alike
+
+
 def test_fingerprints_do_not_depend_on_the_batch():
     texts = [SENTENCE * n for n in range(40)] + [None, "", "a", "é\U0001f600" * 900]
     assert edit_fingerprints(texts) == [edit_fingerprint(t) for t in texts]
