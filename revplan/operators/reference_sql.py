@@ -219,7 +219,7 @@ from companies c left join v on v.company_id = c.company_id group by c.company_i
 
 # Plan views built on the chosen revision's records.
 _SEAS = f"""{PLAN},
-plan_companies as (select distinct company_id from plan),
+plan_companies as (select company_id from chosen),
 seas_rec as (
   select c.company_id, r.pos, (r.rec ->> '$.month')::int as month,
          try_cast(r.rec ->> '$.seasonality_weight' as double) as w

@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revplan.operators import acquisition as acq
-from revplan.operators import churn, cohorts, contracts, forecast, ledger, reporting, staging, valuation, workbook
+from revplan.operators import (
+    churn, closing, cohorts, contracts, forecast, ledger, model_selection, reporting, staging, valuation, workbook,
+)
 from revplan.functions.joins import tune_session
 from revplan.plans.refresh import (
-    full_refresh, publish_contracts, publish_ledger, publish_rule_check, publish_warehouse,
+    full_refresh, publish_close, publish_contracts, publish_ledger, publish_rule_check, publish_warehouse,
 )
 from revplan.sinks.tables import TableStore, shared_root
 from revplan.sources.tables import Sources
@@ -107,6 +109,15 @@ def live_mrr_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return ledger.live_mrr_quantiles(ledger.subscription_months(_src(spark, root).subscriptions))
 
 
+def month_end_close(spark: SparkSession, root: str, grace: int = closing.GRACE_DAYS, run_id: str | None = None,
+                    warehouse: str | None = None) -> DataFrame:
+    """Each month as reported at its close and as known today; closed months are published for good.
+
+    Passing the ``run_id`` of a stopped run resumes it from what it had compared.
+    """
+    return publish_close(_src(spark, root), TableStore(spark, root=warehouse, run_id=run_id), grace)
+
+
 # Plans from contracts and workbooks ----------------------------------------------------------
 
 def _plan(s: Sources) -> DataFrame:
@@ -132,8 +143,10 @@ def regime_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _weights(s: Sources) -> DataFrame:
-    seas = contracts.section_records(s.plan_contracts, "export_seas")
-    return contracts.seasonality_weights(seas, _plan(s))
+    """Month weights of every company with a usable contract, also one whose plan lists no years."""
+    chosen = contracts.chosen_contracts(s.plan_contracts)
+    seas = contracts.records_from_contracts(chosen).filter(F.col("section") == "export_seas")
+    return contracts.seasonality_weights(seas, chosen)
 
 
 def seasonal_share(spark: SparkSession, root: str) -> DataFrame:
@@ -439,6 +452,15 @@ def additive_seasonal_forecast(spark: SparkSession, root: str) -> DataFrame:
     return forecast.additive_seasonal_forecast(_series(s), hol)
 
 
+def forecast_model_selection(spark: SparkSession, root: str) -> DataFrame:
+    """Backtest error of each model per company; the chosen model's forecast is published."""
+    s = _src(spark, root)
+    store = TableStore(spark)
+    selection = store.write("forecast_models", model_selection.select_models(model_selection.past_predictions(_series(s))))
+    store.write("chosen_forecast", model_selection.chosen_forecast(_series(s), selection))
+    return selection
+
+
 def _forecast_rows(s: Sources) -> DataFrame:
     train, fit, fut = _fit_and_future(s)
     eff = forecast.holiday_effects(train, fit, fut, forecast.company_holidays(s.companies, s.holidays))

@@ -10,10 +10,12 @@ versions it already committed.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revplan.operators import contracts, forecast, ledger, reporting, staging, valuation, workbook
+from revplan.operators import closing, contracts, forecast, ledger, reporting, staging, valuation, workbook
 from revplan.sinks.tables import TableStore
 from revplan.sources.tables import Sources
 
@@ -65,6 +67,29 @@ def publish_warehouse(src: Sources, store: TableStore, plan: DataFrame | None =
     return store.write("valuation", valuation.valuation_monthly(snap, budget))
 
 
+def publish_close(src: Sources, store: TableStore, grace: int) -> DataFrame:
+    """Month-end figures at their close and today; each month's reported figures are written once, when it has closed.
+
+    The closed months of one feed and grace period form a table that only
+    grows: a run adds the months that no run before it has written, and reads
+    all others from there. Should two runs close a month at the same time, the
+    one with the smaller run id counts.
+    """
+    scope = f"grace={grace}/feed={hashlib.sha256(src.root.rstrip('/').encode()).hexdigest()[:16]}"
+    compared = store.write(f"month_comparison/{scope}", closing.compare_closings(src.subscriptions, grace))
+    name, figures = f"closed_months/{scope}", ["reported_customers", "reported_mrr"]
+    schema = "company_id bigint, month_end date, reported_customers bigint, reported_mrr double"
+    if not store.is_committed(name):
+        written = store.read_appended(name, schema).agg(F.max("month_end")).first()[0]
+        new = compared.filter(F.col("month_end") < F.lit(closing.last_closed_before(src.subscriptions, grace)).cast("date"))
+        if written:
+            new = new.filter(F.col("month_end") > F.lit(written))
+        store.write(name, new.select("company_id", "month_end", *figures))
+    frozen = store.read_appended(name, schema).groupBy("company_id", "month_end").agg(F.min_by(F.struct(*figures), "run").alias("first"))
+    frozen = frozen.select("company_id", "month_end", "first.*")
+    return closing.with_frozen_figures(compared, frozen, frozen.agg(F.max("month_end")).first()[0])
+
+
 def publish_forecast(src: Sources, store: TableStore) -> DataFrame:
     """Backtest MAPE and the forecast rows, from the published forecast input."""
     series = store.read("forecast_input")

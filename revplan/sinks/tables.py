@@ -115,5 +115,12 @@ class TableStore:
             raise FileNotFoundError(f"table {name!r} has no committed version under {self.root}")
         return self.spark.read.parquet(self.version_path(name, runs[-1]))
 
+    def read_appended(self, name: str, schema: str) -> DataFrame:
+        """All committed versions of ``name`` together, each row with its ``run``, for tables that only grow."""
+        paths = [self.version_path(name, run) for run in self.committed_versions(name)]
+        if not paths:
+            return self.spark.createDataFrame([], f"{schema}, run string")
+        return self.spark.read.schema(f"{schema}, run string").option("basePath", f"{self.root}/{name}").parquet(*paths)
+
     def read_or_none(self, name: str) -> DataFrame | None:
         return self.read(name) if self.exists(name) else None

@@ -49,6 +49,16 @@ def test_extraction_with_absent_and_empty_sheets_and_a_repeated_field(spark):
     assert got["exp_noise"] == [] and got["exp_churn"] == [{"segment": "second"}] and "exp_mix" not in got
 
 
+def test_company_without_plan_years_keeps_its_month_weights(spark, tmp_path):
+    deliveries(spark, {"operating_plan": {}, "export_seas": [{"month": 12, "seasonality_weight": 3.0}]},
+               {"export_seas": []}).write.parquet(f"{tmp_path}/plan_contracts.parquet")
+    got = {r.month: (r.weight, r.share) for r in jobs.seasonal_share(spark, str(tmp_path)).collect() if r.company_id == 1}
+    assert len(got) == 12 and got[12] == (3.0, 1.0) and got[1] == (1.0, 1 / 14)
+    rows = [(month * 100 + n, 1, dt.datetime(2025, month, 3)) for month in range(1, 13) for n in range(3 if month == 12 else 1)]
+    signups(spark, rows).write.parquet(f"{tmp_path}/signups.parquet")
+    assert jobs.demand_momentum(spark, str(tmp_path)).first().rho is None  # signups follow the company's own weights exactly
+
+
 def signups(spark, rows):
     """(signup_id, company_id, time) rows as a signup table."""
     df = spark.createDataFrame(rows, "signup_id bigint, company_id bigint, signup_ts timestamp")
