@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import string
 from collections.abc import Iterator
 
 import pandas as pd
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from revplan.llm.edit_embedding import edit_fingerprints as text_fingerprints
 from revplan.llm.edit_embedding import likeness, near_copy
 from revplan.llm.language_id import fit_languages, language_of
+from revplan.llm.manifest import digest, fold, manifest, proof_digest
 from revplan.llm.mixing import mix_sources
 from revplan.llm.neighbours import nearest_vectors
 from revplan.llm.packing import pack_documents
@@ -126,3 +128,21 @@ def repeated_strings_removed(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document after taking out strings that occur more than once."""
     return without_repeats(table(spark, root, "documents").select("doc_id", "text")).select(
         F.col("doc.doc_id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Merkle proof of every document, and whether the document still leads to the root.
+
+    One document in five is checked after its text was put in lower case, which
+    must show unless the text had no capital letter.
+    """
+    docs = table(spark, root, "documents")
+    fields = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    leaf = digest(*fields, F.col("text"))
+    rows = docs.select("source", F.col("doc_id").alias("key"), leaf.alias("leaf"), F.when(tampered, digest(*fields, lowered)).alias("seen"))
+    proofs = manifest(rows).withColumn("folded_root", fold(F.coalesce("seen", "leaf"), F.col("siblings")))
+    return proofs.select(
+        F.col("key").alias("doc_id"), "leaf", "subroot", "root", proof_digest(F.col("siblings")).alias("proof_sha256"), "folded_root",
+        F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False)).alias("verified"))
