@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revplan.llm.alignment import align_tokenizers
 from revplan.llm.edit_embedding import edit_fingerprints as text_fingerprints
 from revplan.llm.edit_embedding import likeness, near_copy
 from revplan.llm.language_id import fit_languages, language_of
@@ -23,6 +24,7 @@ from revplan.llm.manifest import digest, fold, manifest, proof_digest
 from revplan.llm.mixing import mix_sources
 from revplan.llm.neighbours import nearest_vectors
 from revplan.llm.packing import pack_documents
+from revplan.llm.quality import fit_quality, quality_of
 from revplan.llm.repeats import without_repeats
 from revplan.llm.session import prepare
 from revplan.llm.simhash import simhash_classes
@@ -38,6 +40,7 @@ URL_RULES = [
     UrlRule("net", "/fr/", "block"),
 ]
 HELD_OUT_OF_FOUR = 2
+GOOD_QUALITY = 0.3
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -146,3 +149,18 @@ def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
     return proofs.select(
         F.col("key").alias("doc_id"), "leaf", "subroot", "root", proof_digest(F.col("siblings")).alias("proof_sha256"), "folded_root",
         F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False)).alias("verified"))
+
+
+def tokenizer_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two public vocabularies line up in every document."""
+    return align_tokenizers(table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document, by a model fitted on four fifths of the labelled ones."""
+    docs = table(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = table(spark, root, "labels").select("doc_id", F.col("quality").alias("label"))
+    model = fit_quality(docs, docs.where(~held_out).select("doc_id", "text").join(labels, "doc_id"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality_of(docs, model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_QUALITY).cast("int"))
