@@ -782,3 +782,48 @@ r as (select l.company_id, l.fiscal_year, coalesce(n, 0) as new_customers, coale
 select company_id, fiscal_year, new_customers, lost_customers, churn_rate, arpu, cac,
        cac / nullif(arpu * gross_margin, 0) as payback_months, arpu * gross_margin / nullif(churn_rate, 0) as lifetime_value
 from r"""
+
+REFERENCE_SQL["customer_revenue_history"] = f"""with {CURRENT_SUBS},
+ch as (select customer_id, min(churn_date) as churned_on from churn_events group by all),
+live as (select company_id, c.customer_id, coalesce(mrr, 0)::decimal(28,8) as mrr, {_date('start_date')} as s,
+                case when end_date is null then coalesce(churned_on, date '9999-01-01') else {_date('end_date')} end as e
+         from cur c left join ch on ch.customer_id = c.customer_id),
+good as (select * from live where s is not null and e > s),
+cuts as (select company_id, customer_id, s as day from good union select company_id, customer_id, e from good),
+spans as (select *, lead(day) over (partition by company_id, customer_id order by day) as upto from cuts)
+select p.company_id, p.customer_id, p.day as valid_from, nullif(p.upto, date '9999-01-01') as valid_to,
+       count(*) as subscriptions, round(sum(g.mrr), 2)::double as mrr
+from spans p join good g on g.company_id = p.company_id and g.customer_id = p.customer_id and g.s <= p.day and g.e > p.day
+group by all"""
+
+REFERENCE_SQL["revenue_assurance"] = f"""with {LEDGER},
+ch as (select customer_id, min(churn_date) as churned_on from churn_events group by all),
+known as (select distinct customer_id as k from subscribers),
+newer as (select distinct company_id, customer_id, month_end, regexp_extract(subscription_id, '^(.*)_[0-9]{{4}}$', 1) as older
+          from ledger where regexp_full_match(subscription_id, '.*_[0-9]{{4}}')),
+found as (select l.*, case when churned_on <= l.month_end then 'cancelled' when k is null then 'unknown_customer'
+                           when older is not null then 'superseded' when mrr is null or mrr <= 0 then 'bad_price' else 'sound' end as finding
+          from ledger l left join ch on ch.customer_id = l.customer_id left join known on k = l.customer_id
+          left join newer n on n.company_id = l.company_id and n.customer_id = l.customer_id and n.month_end = l.month_end
+                           and n.older = l.subscription_id)
+select company_id, month_end, finding, count(*) as subscriptions, count(distinct customer_id) as customers, coalesce(sum(mrr), 0) as mrr
+from found group by all"""
+
+REFERENCE_SQL["plan_gap_drivers"] = f"""with {CUSTOMER_MONTHS},
+{PLAN},
+ends as (select company_id, customer_id, year(month_end) as y, mrr from cm where month(month_end) = 12),
+sides as (select coalesce(c.company_id, o.company_id) as company_id, coalesce(c.y, o.y + 1) as y,
+                 count(o.customer_id) as opening, count(c.customer_id) as closing,
+                 count(*) filter (where o.customer_id is null) as gained, count(*) filter (where c.customer_id is null) as lost,
+                 coalesce(sum(c.mrr), 0)::double as mrr
+          from ends c full join ends o on o.company_id = c.company_id and o.customer_id = c.customer_id and o.y = c.y - 1 group by all),
+r as (select p.company_id, p.fiscal_year, coalesce(s.mrr, 0) as actual_mrr, p.revenue_target / 12 as planned_mrr, p.customers_end,
+             p.revenue_target / 12 / nullif(p.customers_end, 0) as unit, coalesce(opening, 0) as opening, coalesce(closing, 0) as closing,
+             coalesce(gained, 0) as gained, coalesce(lost, 0) as lost,
+             case when q.company_id is null then coalesce(opening, 0) else q.customers_end end as planned_opening
+      from plan p left join plan q on q.company_id = p.company_id and q.fiscal_year = p.fiscal_year - 1
+      left join sides s on s.company_id = p.company_id and s.y = p.fiscal_year where p.fiscal_year between 2024 and 2028)
+select company_id, fiscal_year, actual_mrr, planned_mrr, (opening - planned_opening) * unit as opening_effect,
+       (gained - (customers_end - planned_opening + 0.15 * planned_opening)) * unit as gained_effect,
+       (0.15 * planned_opening - lost) * unit as lost_effect, actual_mrr - unit * closing as price_effect
+from r"""

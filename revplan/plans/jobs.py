@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from revplan.operators import acquisition as acq
 from revplan.operators import (
-    churn, closing, cohorts, contracts, forecast, ledger, model_selection, reporting, staging, valuation, workbook,
+    churn, closing, cohorts, contracts, forecast, ledger, model_selection, outlook, reporting, revenue, staging, valuation, workbook,
 )
 from revplan.functions.joins import tune_session
 from revplan.plans.refresh import (
@@ -304,6 +304,37 @@ def unit_economics(spark: SparkSession, root: str) -> DataFrame:
     return cohorts.unit_economics(staging.lenient_subscriptions(s.subscriptions), s.churn_events, _plan(s))
 
 
+def _customer_months(s: Sources) -> DataFrame:
+    return cohorts.customer_months(staging.lenient_subscriptions(s.subscriptions), s.churn_events)
+
+
+def customer_revenue_history(spark: SparkSession, root: str) -> DataFrame:
+    """Day-exact revenue history of every customer, published."""
+    s = _src(spark, root)
+    history = revenue.customer_revenue_history(staging.lenient_subscriptions(s.subscriptions), s.churn_events)
+    return TableStore(spark).write("customer_revenue_history", history)
+
+
+def revenue_assurance(spark: SparkSession, root: str) -> DataFrame:
+    """Sound and doubtful MRR per company and month; the doubtful ledger rows are published."""
+    s = _src(spark, root)
+    findings = revenue.ledger_findings(staging.lenient_subscriptions(s.subscriptions), s.subscribers, s.churn_events)
+    TableStore(spark).write("doubtful_revenue", findings.filter(F.col("finding") != "sound"))
+    return revenue.revenue_assurance(findings)
+
+
+def plan_gap_drivers(spark: SparkSession, root: str) -> DataFrame:
+    s = _src(spark, root)
+    return revenue.plan_gap_drivers(_customer_months(s), _plan(s))
+
+
+def what_if_outlook(spark: SparkSession, root: str) -> DataFrame:
+    s = _src(spark, root)
+    params = contracts.segment_churn_params(
+        staging.current_subscribers(s.subscribers), contracts.section_records(s.plan_contracts, "exp_churn"))
+    return outlook.what_if_outlook(_customer_months(s), params, _plan(s))
+
+
 def surviving_customers(spark: SparkSession, root: str, day: str = DAY) -> DataFrame:
     s = _src(spark, root)
     return churn.surviving_customers(s.subscribers, s.churn_events, day)
