@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from revplan.operators import acquisition as acq
 from revplan.operators import (
-    churn, closing, cohorts, contracts, forecast, ledger, model_selection, outlook, reporting, revenue, staging, valuation, workbook,
+    calibration, churn, closing, cohorts, contracts, forecast, ledger, model_selection, outlook, reporting, revenue, simulation,
+    staging, valuation, workbook,
 )
 from revplan.functions.joins import tune_session
 from revplan.plans.refresh import (
@@ -396,6 +397,15 @@ def monthly_pacing(spark: SparkSession, root: str) -> DataFrame:
     return _pacing(_src(spark, root))
 
 
+def plan_simulation(spark: SparkSession, root: str, runs: int = simulation.RUNS, seed: int = simulation.SEED) -> DataFrame:
+    """Range of customers and MRR that each company's plan may lead to."""
+    s = _src(spark, root)
+    chosen = contracts.chosen_contracts(s.plan_contracts)
+    shares = contracts.seasonal_share(_weights(s))
+    return simulation.plan_simulation(simulation.company_assumptions(
+        contracts.plan_from_contracts(chosen), contracts.records_from_contracts(chosen), shares), runs, seed)
+
+
 def daily_quota(spark: SparkSession, root: str) -> DataFrame:
     return acq.daily_quota(_pacing(_src(spark, root)))
 
@@ -409,6 +419,23 @@ def demand_momentum(spark: SparkSession, root: str) -> DataFrame:
     return acq.demand_momentum(s.signups, _weights(s))
 
 
+def contract_calibration(spark: SparkSession, root: str) -> DataFrame:
+    """Planned and observed assumptions; contracts that hold the observed values are published as JSON lines."""
+    s = _src(spark, root)
+    store = TableStore(spark)
+    chosen = contracts.chosen_contracts(s.plan_contracts)
+    plan, sections = contracts.plan_from_contracts(chosen), contracts.sections_from_contracts(chosen)
+    records, weights = sections.filter(F.col("pos").isNotNull()), _weights(s)
+    compared = store.write("contract_calibration", calibration.contract_calibration(
+        plan, records, weights, churn.churn_hazard_fit(s.subscribers, s.churn_events), acq.demand_momentum(s.signups, weights), s.signups))
+    empty = sections.filter(F.col("pos").isNull()).withColumn("record", F.to_json("record"))
+    kept = empty.join(compared.select("company_id", "section"), ["company_id", "section"], "left_anti")
+    written = contracts.contract_export(plan, calibration.calibrated_records(records, compared).unionByName(kept.drop("revision")))
+    store.write("calibrated_contracts", written.select(
+        "company_id", F.lit(1).alias("revision"), F.current_timestamp().alias("received_at"), F.col("contract").alias("body")), fmt="json")
+    return compared
+
+
 def price_score(spark: SparkSession, root: str) -> DataFrame:
     s = _src(spark, root)
     return acq.price_score(s.subscriptions, _plan(s))
