@@ -168,7 +168,9 @@ def mrr_movements(ledger: DataFrame, first_month_end: str = SPAN_FIRST_MONTH_END
     """Monthly MRR bridge per company: new, expansion, contraction and churned MRR.
 
     Each customer's MRR at a month-end is compared with the previous
-    month-end (NULL MRR counts as 0). Instead of a window over each
+    month-end (NULL MRR counts as 0). A customer is new in a month if it was
+    not live the month before, and churned if it is no longer, whatever it
+    pays. Instead of a window over each
     customer's history, every customer-month row is emitted twice — as the
     current value of its month and as the previous value of the next month —
     and one grouped aggregation lines the two up, so the bridge is two
@@ -180,24 +182,24 @@ def mrr_movements(ledger: DataFrame, first_month_end: str = SPAN_FIRST_MONTH_END
     )
     zero = F.lit(0).cast(MONEY_SUM_TYPE)
     both = per.select(
-        "company_id", "customer_id", "month_end", F.col("mrr").alias("cur"), zero.alias("prev")
+        "company_id", "customer_id", "month_end", F.col("mrr").alias("cur"), zero.alias("prev"), F.lit(True).alias("now")
     ).unionByName(
         per.select(
             "company_id", "customer_id", F.last_day(F.add_months("month_end", 1)).alias("month_end"),
-            zero.alias("cur"), F.col("mrr").alias("prev"),
+            zero.alias("cur"), F.col("mrr").alias("prev"), F.lit(False).alias("now"),
         )
     ).filter(
         (F.col("month_end") > F.lit(first_month_end).cast("date"))
         & (F.col("month_end") <= F.lit(last_month_end).cast("date"))
     )
     pair = both.groupBy("company_id", "customer_id", "month_end").agg(
-        F.sum("cur").alias("cur"), F.sum("prev").alias("prev")
+        F.sum("cur").alias("cur"), F.sum("prev").alias("prev"), F.bool_or("now").alias("is_live"), F.bool_or(~F.col("now")).alias("was_live")
     )
     delta = F.col("cur") - F.col("prev")
     kind = (
-        F.when(delta == 0, F.lit("flat"))
-        .when(F.col("prev") == 0, F.lit("new"))
-        .when(F.col("cur") == 0, F.lit("churned"))
+        F.when(~F.col("was_live"), F.lit("new"))
+        .when(~F.col("is_live"), F.lit("churned"))
+        .when(delta == 0, F.lit("flat"))
         .when(delta > 0, F.lit("expansion"))
         .otherwise(F.lit("contraction"))
     )

@@ -724,13 +724,13 @@ REFERENCE_SQL["mrr_movements"] = f"""with {LEDGER},
 cm as (select company_id, customer_id, month_end, coalesce(sum(mrr), 0) as mrr from ledger group by all),
 pairs as (
   select coalesce(c.company_id, p.company_id) as company_id, coalesce(c.month_end, last_day(p.month_end + interval 1 month)) as month_end,
-         coalesce(c.mrr, 0) as cur, coalesce(p.mrr, 0) as prev
+         coalesce(c.mrr, 0) as cur, coalesce(p.mrr, 0) as prev, c.customer_id is not null as is_live, p.customer_id is not null as was_live
   from cm c full join cm p
     on p.company_id = c.company_id and p.customer_id = c.customer_id
    and last_day(p.month_end + interval 1 month) = c.month_end
 ),
 k as (select *, cur - prev as delta,
-        case when cur - prev = 0 then 'flat' when prev = 0 then 'new' when cur = 0 then 'churned'
+        case when not was_live then 'new' when not is_live then 'churned' when cur - prev = 0 then 'flat'
              when cur - prev > 0 then 'expansion' else 'contraction' end as kind
       from pairs where month_end > date '2024-01-31' and month_end <= date '2028-12-31')
 select company_id, month_end,
