@@ -44,16 +44,15 @@ def word_encoder(tokenizer_file: str) -> Callable[[list[str]], list[bytes]]:
 
     White space never joins two tokens in this vocabulary, so every distinct
     word is encoded once and found in a table afterwards. The table is
-    emptied when it holds ``WORDS_KEPT`` words.
+    emptied when it holds ``WORDS_KEPT`` words. Special tokens that a text
+    spells out are taken for what they say, as the vocabulary does by default.
     """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
     @cache
     def whole_tokenizer() -> Tokenizer:
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        tokenizer.encode_special_tokens = True
-        return tokenizer
+        return Tokenizer.from_file(tokenizer_file)
 
     # Parts are in lower case and cut already, which is most of what the vocabulary's own steps would cost.
     part_tokenizer = Tokenizer.from_file(tokenizer_file)

@@ -62,7 +62,7 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     * ``missing``: the address has no earlier response.
 
     The last two leave ``refers_to``, ``payload_digest`` and ``headers`` null.
-    Of responses at one instant the greatest record_id counts; a revisit may
+    Of responses at one instant the greatest record_id counts, a null one last; a revisit may
     refer to a response of its own instant. Records with a null address or
     time are never joined: such revisits are ``missing``. Repeated rows give
     repeated results.
@@ -80,8 +80,10 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     days = placed.where("revisit").select("address", "day").distinct().join(closing, ["address", "day"], "full")
     before = Window.partitionBy("address").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     opening = days.withColumn("last", F.last("last", ignorenulls=True).over(before)).where("last is not null")
-    opening = opening.select("address", F.col("day").alias("starts"), "last.*").distinct()
-    carried = full.join(opening, ["address", "captured_at", "record_id"]).dropDuplicates(["address", "starts"]).select(
+    opening = opening.select(F.col("address").alias("of"), F.col("day").alias("starts"), F.col("last.captured_at").alias("at"),
+                             F.col("last.record_id").alias("record")).distinct()
+    same = (F.col("address") == F.col("of")) & (F.col("captured_at") == F.col("at")) & F.col("record_id").eqNullSafe(F.col("record"))
+    carried = full.join(opening, same).dropDuplicates(["address", "starts"]).select(
         "address", F.col("starts").alias("day"), F.lit(None).cast("timestamp").alias("captured_at"), "record_id",
         F.lit(False).alias("revisit"), F.lit(None).cast("string").alias("url"), "headers", "payload_digest")
 

@@ -113,7 +113,6 @@ def check_pieces(pieces: list, texts: dict[int | None, list[str]], tokenizer: To
 
 def test_packed_tables_hold_every_token_once(spark, sample_dirs):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    tokenizer.encode_special_tokens = True
     for name in ("sf0.001", "odd"):
         docs = table(sample_dirs[name], "documents")
         texts = {k: [text_or_none(t) or ""] for k, t in zip(docs["doc_id"], docs["text"], strict=True)}
@@ -123,14 +122,13 @@ def test_packed_tables_hold_every_token_once(spark, sample_dirs):
 def test_packing_of_odd_texts_in_small_windows(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     docs = odd_documents(spark)
     texts = defaultdict(list)
     for r in docs.collect():
         texts[r["doc_id"]].append(r["text"] or "")
     check_pieces(pack_documents(docs, path, capacity=64, group_size=5).collect(), texts, tokenizer, 64)
     assert pack_documents(no_documents(spark), path).count() == 0
-    marks = ["<|endoftext|>", "a<|startoftext|>b", "İstanbul ǅ ﬁ é ẞ", "it's o'clock ''s", "x​y　z\x85w\x1cq"]
+    marks = ["a <|endoftext|> b", "<|endoftext|>", "a<|startoftext|>b", "<|ENDOFTEXT|> <| x", "İstanbul ǅ ﬁ é ẞ", "it's o'clock ''s", "x​y　z\x85w\x1cq"]
     check_pieces(pack_documents(documents(spark, marks), path).collect(), {i: [t] for i, t in enumerate(marks, 1)}, tokenizer, 4_096)
 
 

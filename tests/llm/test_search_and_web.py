@@ -186,3 +186,12 @@ def test_revisits_know_an_address_by_its_canonical_form(spark):
                                                    "headers map<string,string>, payload_digest string"))
     assert sorted((r["record_id"], r["outcome"], r["refers_to"]) for r in found.collect()) == [
         ("b", "resolved", "a"), ("b", "resolved", "a"), ("c", "missing", None)]
+
+
+def test_response_without_record_id_serves_later_days(spark):
+    """An earlier response has no id; it still stands for the revisits of later days."""
+    rows = [(None, "http://site.org/x", datetime(2024, 1, 1), 200, {"ETag": "1"}, "new"), ("old", "http://site.org/x", datetime(2023, 12, 1), 200, {"ETag": "0"}, "old"),
+            ("same day", "http://site.org/x", datetime(2024, 1, 1, 5), 304, {"ETag": "1"}, None), ("later", "http://site.org/x", datetime(2024, 3, 1), 304, {"ETag": "1"}, None)]
+    found = resolve_revisits(spark.createDataFrame(rows, "record_id string, url string, captured_at timestamp, status int, "
+                                                   "headers map<string,string>, payload_digest string"))
+    assert sorted((r["record_id"], r["outcome"], r["payload_digest"]) for r in found.collect()) == [("later", "resolved", "new"), ("same day", "resolved", "new")]
