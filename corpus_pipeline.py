@@ -24,32 +24,42 @@ from revplan.sinks.tables import shared_root
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language the model can tell; those without text or letters go."""
+    """Documents that are in some language, with ``lang`` set to the one the model tells.
+
+    Texts that are null or have no letter are in none and go. Without any
+    labelled document there is nothing to tell languages by: all others stay
+    as they are. Repeated rows stay repeated.
+    """
     prepare(spark)
     found = docs.select(F.struct("*").alias("doc"), language_of(docs, fit_languages(docs)).alias("found"))
-    return found.where(F.col("found.lang") != UNDETERMINED).select("doc.*")
+    told = F.when(F.col("found.lang") != UNDETERMINED, F.col("found.lang"))
+    spoken = found.where(F.col("doc.text").rlike(r"\p{L}"))
+    return spoken.select(F.col("doc").withField("lang", F.coalesce(told, "doc.lang")).alias("doc")).select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
+    """One document of each group of near duplicates: the one with the smallest doc_id.
+
+    Null and empty texts are equal to each other.
+    """
     prepare(spark)
     return one_of_each_class(docs)
 
 
 def remove_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Texts without long strings that occur more than once."""
+    """Texts without long strings that occur more than once; every document stays, null texts stay null."""
     prepare(spark)
     return clean_documents(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as their source's target asks."""
+    """Documents as often as their source's target asks; null is a source of its own."""
     prepare(spark)
     return mixed_documents(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of documents and their places in training sequences."""
+    """Pieces of documents and their places in training sequences; null texts have an end token only."""
     prepare(spark)
     return pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
 
