@@ -13,7 +13,7 @@ to the documents. Only pairs and counts are shuffled, never texts.
 from __future__ import annotations
 
 import hashlib
-import os
+import json
 import re
 import zlib
 from collections.abc import Iterator
@@ -34,6 +34,8 @@ WORDS_KEPT = 300_000
 # Both vocabularies start a token at a single space between two other characters.
 WORD_STARTS = re.compile(r"(?<=\S) (?=\S)")
 WORD_START = "▁"
+# How byte-level vocabularies cut a text before they look for tokens.
+BYTE_LEVEL_PARTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 TEXT_COLUMNS = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256"]
 
 
@@ -48,23 +50,29 @@ class TokenizerPair:
     """A byte-level vocabulary (A) and a SentencePiece one with byte fallback (B), applied to the same texts."""
 
     def __init__(self, byte_level_file: str, pieces_file: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         import sentencepiece
-        from tokenizers import Tokenizer
-
-        self.a = Tokenizer.from_file(byte_level_file)
-        self.a.encode_special_tokens = True
+        import tiktoken
+
+        with open(byte_level_file, encoding="utf-8") as file:
+            vocabulary = json.load(file)["model"]["vocab"]
+        alphabet, special = byte_alphabet(), {"<|endoftext|>"}
+        ranks = {bytes(map(alphabet.__getitem__, token)): i for token, i in vocabulary.items() if token not in special}
+        # In these vocabularies ids rise in the order of the merges, so they serve as ranks.
+        self.a = tiktoken.Encoding("byte_level", pat_str=BYTE_LEVEL_PARTS, mergeable_ranks=ranks, special_tokens={})
         self.b = sentencepiece.SentencePieceProcessor(model_file=pieces_file)
-        alphabet, vocabulary = byte_alphabet(), self.a.get_vocab()
-        self.a_bytes = [b""] * (max(vocabulary.values()) + 1)
-        for token, i in vocabulary.items():
-            self.a_bytes[i] = bytes(map(alphabet.__getitem__, token)) if alphabet.keys() >= set(token) else token.encode()
+        self.a_bytes = [b""] * (max(ranks.values()) + 1)
+        for token, i in ranks.items():
+            self.a_bytes[i] = token
         self.b_bytes = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace(WORD_START, " ").encode()
                         for i, piece in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))]
+        self.a_length, self.b_length = np.array([*map(len, self.a_bytes)]), np.array([*map(len, self.b_bytes)])
+        numbers = [*map(str, range(max(len(self.a_bytes), len(self.b_bytes))))]
+        self.digits = np.array([*map(len, numbers)])
+        self.inside, self.bar, self.semicolon = (np.array([n + mark for n in numbers], object) for mark in ",|;")
         self.known: dict[str, tuple[bytes, bytes, bytes] | None] = {}
 
     def spelled_by_both(self, word: str) -> bool:
-        a = self.a.encode(" " + word, add_special_tokens=False).ids
+        a = self.a.encode_ordinary(" " + word)
         both = b"".join([self.a_bytes[i] for i in a]), b"".join([self.b_bytes[i] for i in self.b.encode(word)])
         return both[0] == both[1] == b" " + word.encode()
 
@@ -73,20 +81,18 @@ class TokenizerPair:
         # Words without white space at their ends don't join their neighbours, so A encodes them in one go.
         apart = [word for word in words if word[0].isspace() or word[-1].isspace()]
         joined = [word for word in words if not (word[0].isspace() or word[-1].isspace())] if apart else words
-        lines, words = [" " + " ".join(joined)] if joined else [], joined + apart
-        found = self.a.encode_batch_fast([*lines, *[" " + word for word in apart]], add_special_tokens=False)
-        a, b = (np.fromiter(chain.from_iterable(ids), np.int64)
-                for ids in ([each.ids for each in found], self.b.encode(words, num_threads=1)))
+        words = joined + apart
+        found = [self.a.encode_ordinary(text) for text in [" ".join(["", *joined]), *[" " + word for word in apart]]]
+        a, b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (found, self.b.encode(words, num_threads=1)))
         text = (" " + " ".join(words)).encode()
         ends = np.cumsum([len(word.encode()) + 1 for word in words])
-        a_tokens, b_tokens = [self.a_bytes[i] for i in a.tolist()], [self.b_bytes[i] for i in b.tolist()]
-        if b"".join(a_tokens) != text or b"".join(b_tokens) != text:
+        if any(b"".join([token[i] for i in ids.tolist()]) != text for ids, token in ((a, self.a_bytes), (b, self.b_bytes))):
             good = [word for word in words if self.spelled_by_both(word)]
             self.known.update(dict.fromkeys(set(words).difference(good)))
             if good:
                 self.learn(good)
             return
-        a_ends, b_ends = np.cumsum([*map(len, a_tokens)]), np.cumsum([*map(len, b_tokens)])
+        a_ends, b_ends = np.cumsum(self.a_length[a]), np.cumsum(self.b_length[b])
         # A group ends where tokens of both do; it has so many of each, after those of the groups before.
         at = np.searchsorted(b_ends, a_ends)
         a_last = np.flatnonzero(b_ends[at] == a_ends)
@@ -99,14 +105,13 @@ class TokenizerPair:
         within = np.arange(links.sum()) - np.repeat(np.cumsum(links) - links, links)
         pairs = (np.repeat(a, links) << 32 | b[np.repeat(b_first[a_group], links) + within]).tobytes()
         # Groups spelled out: A's ids, a bar, B's ids, a semicolon.
-        spelled = np.empty(len(a) + len(b), object)
-        spelled[np.arange(len(a)) + b_first[a_group]] = [*map(str, a.tolist())]
-        spelled[np.arange(len(b)) + a_last[b_group] + 1] = [*map(str, b.tolist())]
-        marks = np.full(len(spelled), ",", object)
-        marks[a_last + b_first], marks[a_last + b_last + 1] = "|", ";"
-        spelled = spelled + marks
-        letters = np.cumsum([*map(len, spelled)])
-        groups = "".join(spelled).encode()
+        ids = np.empty(len(a) + len(b), np.int64)
+        ids[np.arange(len(a)) + b_first[a_group]], ids[np.arange(len(b)) + a_last[b_group] + 1] = a, b
+        spelled = self.inside[ids]
+        for last, mark in ((a_last + b_first, self.bar), (a_last + b_last + 1, self.semicolon)):
+            spelled[last] = mark[ids[last]]
+        letters = np.cumsum(self.digits[ids] + 1)
+        groups = "".join(spelled.tolist()).encode()
 
         group = np.searchsorted(a_ends[a_last], ends)
         counts = np.stack([a_last[group] + 1, b_last[group] + 1, group + 1], axis=1)
