@@ -15,17 +15,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     links and links of a node to itself are allowed. Each round hangs a node's
     larger neighbours, then its smaller ones, under its smallest neighbour,
     until every component is a star around its smallest node. A round only
-    takes minima, which add up inside each task first, and joins them back, so
-    a node with very many links is never gathered in one place.
+    takes minima, which add up inside each task first, and joins them back.
+    They are stored before, so that a join can deal the links of a node with
+    very many to several tasks.
     """
     edges = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     state = None
     while True:
         both = edges.union(edges.select("b", "a").toDF("a", "b"))
-        least = both.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
+        least = stored(both.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low")))
         up = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        up = up.where("a <> b").distinct()
-        least = up.groupBy("a").agg(F.min("b").alias("low"))
+        up = stored(up.where("a <> b").distinct())
+        least = stored(up.groupBy("a").agg(F.min("b").alias("low")))
         down = up.join(least, "a")
         moved = down.where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         edges = stored(moved.union(least.select("a", F.col("low").alias("b"))).distinct())
