@@ -33,8 +33,16 @@ PLACE_BITS = np.uint64(28)
 ODD = np.array([0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 
-def anchored_runs(data: bytes, width: int = REPEATED_BYTES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First and last start of each run of strings with one anchor, and the anchor's hash."""
+def anchored_runs(data: bytes, width: int = REPEATED_BYTES, most: int = 1 << int(PLACE_BITS)) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First and last start of each run of strings with one anchor, and the anchor's hash.
+
+    Texts of more than ``most`` bytes are taken in sections that share no
+    string; a run that crosses two sections is cut there.
+    """
+    if len(data) > most:
+        step = most - width + 1
+        parts = [(begin, anchored_runs(data[begin:begin + most], width, most)) for begin in range(0, len(data), step)]
+        return tuple(np.concatenate([found[i] + begin if i < 2 else found[i] for begin, found in parts]) for i in range(3))
     if len(data) < width:
         none = np.zeros(0, np.int64)
         return none, none, none.view(np.uint64)
@@ -129,7 +137,7 @@ def repeated_parts(rows: DataFrame, text: str, width: int) -> DataFrame:
     varied = hits.where("varied")
     spans = stored(varied.groupBy("anchor", "span").agg(
         F.count("*").alias("n"), F.min(F.struct("row", "first", "last")).alias("one")))
-    crowded = spans.groupBy("anchor").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts")).where("parts > 1")
+    crowded = stored(spans.groupBy("anchor").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts")).where("parts > 1"))
     wanted = spans.join(crowded, "anchor", "left").groupBy(F.col("one.row").alias("row")).agg(F.collect_list(
         F.struct("anchor", "span", "one.first", "one.last", F.coalesce("parts", F.lit(1)).alias("parts"))).alias("wanted"))
     stretches = rows.join(wanted, "row").dropDuplicates(["row"]).select("doc", "wanted").mapInPandas(

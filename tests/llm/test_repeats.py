@@ -6,10 +6,11 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
 from corpus_samples import documents, no_documents, odd_documents, table, text_or_none
 
 from revplan.llm import queries
-from revplan.llm.repeats import clean_documents, without_repeats
+from revplan.llm.repeats import anchored_runs, clean_documents, without_repeats
 
 
 def expected(texts: list[str | None], width: int) -> list[tuple[bytes, int, int, int]]:
@@ -81,3 +82,12 @@ def test_clean_documents_keeps_rows_and_columns(spark):
     shared = "0123456789" * 21
     left = clean_documents(documents(spark, ["é" + shared, "ĩ" + shared, "è" + shared])).collect()
     assert all(r["text"].isprintable() and len(r["text"]) <= 1 for r in left)
+
+
+def test_runs_of_a_text_taken_in_sections_cover_the_same_strings():
+    data = random.Random(9).randbytes(5_000)
+    whole, parts = anchored_runs(data, 50), anchored_runs(data, 50, most=700)
+    for first, last, anchor in (whole, parts):
+        assert first[0] == 0 and last[-1] == len(data) - 50 and (first[1:] == last[:-1] + 1).all() and len(first) == len(anchor)
+    owner = [np.repeat(anchor, last - first + 1) for first, last, anchor in (whole, parts)]
+    assert (owner[0] == owner[1]).all()
