@@ -18,6 +18,7 @@ each place by the steps it stands for.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -62,15 +63,18 @@ def walk_steps() -> np.ndarray:
     return drawn["steps"]
 
 
-def walk_ends(texts: list[np.ndarray]) -> list[np.ndarray]:
-    """For texts in falling order of length: the step at which each walk leaves each character."""
+def walk_ends(texts: list[np.ndarray], begins: np.ndarray) -> list[np.ndarray]:
+    """For texts in falling order of length: the step at which each walk leaves each character.
+
+    ``begins`` has the step at which each walk (rows) enters each text (columns).
+    """
     steps, last = walk_steps().ravel(), PERIOD - 1
     lengths = np.array([len(chars) for chars in texts])
     starts = np.cumsum(lengths) - lengths
     classes = (np.concatenate(texts) % CLASSES).astype(np.int64)
     walks = np.arange(WALKS)[:, None] * (CLASSES * PERIOD)
     left = np.zeros((WALKS, len(classes)), np.int32)
-    at = np.zeros((WALKS, len(texts)), np.int64)
+    at = begins.astype(np.int64)
     together = int(lengths[SIDE_BY_SIDE - 1]) if len(texts) >= SIDE_BY_SIDE else 0
     still = np.searchsorted(-lengths, -np.arange(together), side="left")
     for step, count in enumerate(still.tolist()):
@@ -82,7 +86,7 @@ def walk_ends(texts: list[np.ndarray]) -> list[np.ndarray]:
         rest = slice(starts[text] + together, starts[text] + lengths[text])
         codes = classes[rest].tolist()
         for walk, rows in enumerate(drawn["rows"]):
-            now, ends = int(left[walk, rest.start - 1]) if together else 0, []
+            now, ends = int(left[walk, rest.start - 1] if together else begins[walk, text]), []
             for row in map(rows.__getitem__, codes):
                 now += row[now & last]
                 ends.append(now)
@@ -99,35 +103,66 @@ def sampled_places(octave: int) -> np.ndarray:
     return drawn[octave]
 
 
-def walk_print(chars: np.ndarray, left: np.ndarray) -> str:
-    """Digits of one walk, from the steps at which it leaves each character."""
-    end = int(left[-1])
+def walk_print(chars: np.ndarray, left: np.ndarray, begin: int = 0, known: str = "") -> str:
+    """Digits of one walk, from the steps at which it leaves each character.
+
+    A walk that enters ``chars`` at step ``begin`` has read another text before, whose digits are ``known``.
+    """
+    end = int(left[-1]) if len(left) else begin
     octaves = max(0, (end - 1) // SAMPLES).bit_length()
     if ("places", octaves) not in drawn:
         drawn["places", octaves] = np.concatenate([np.arange(SAMPLES), *map(sampled_places, range(octaves))])
     places = drawn["places", octaves]
-    places = places[:np.searchsorted(places, end)]
+    before, all_ = np.searchsorted(places, [begin, end]).tolist()
+    places = places[before:all_]
     read = chars[np.searchsorted(left, places.astype(left.dtype), side="right")]
     digits = (read * np.uint32(0x9E3779B1) + places.astype(np.uint32) * np.uint32(0x85EBCA6B)) * np.uint32(0xC2B2AE35) >> np.uint32(28)
-    return (digits.astype(np.uint8) + np.where(digits < 10, 48, 87).astype(np.uint8)).tobytes().decode()
+    return known[:before] + (digits.astype(np.uint8) + np.where(digits < 10, 48, 87).astype(np.uint8)).tobytes().decode()
 
 
-def edit_fingerprints(texts: list[str | None]) -> list[str]:
-    """Fingerprints of whole texts; null and empty texts give an empty string."""
-    chars = [np.frombuffer((text or "").encode("utf-32-le", "surrogatepass"), np.uint32) for text in texts]
+def code_points(text: str | None) -> np.ndarray:
+    return np.frombuffer((text or "").encode("utf-32-le", "surrogatepass"), np.uint32)
+
+
+def walked(chars: list[np.ndarray], begins: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Number and :func:`walk_ends` of each text that isn't empty, in batches of bounded size."""
     order = sorted((i for i, text in enumerate(chars) if len(text)), key=lambda i: -len(chars[i]))
-    out, start = [""] * len(texts), 0
+    start = 0
     while start < len(order):
         end, size = start + 1, len(chars[order[start]])
         while end < len(order) and size + len(chars[order[end]]) <= CHARS_AT_ONCE:
             size += len(chars[order[end]])
             end += 1
         some, start = order[start:end], end
-        for i, left in zip(some, walk_ends([chars[i] for i in some]), strict=True):
-            out[i] = ".".join([walk_print(chars[i], walk) for walk in left])
+        yield from zip(some, walk_ends([chars[i] for i in some], begins[:, some]), strict=True)
+
+
+def cut_fingerprints(texts: list[str | None], cuts: list[int]) -> tuple[list[str], np.ndarray]:
+    """Fingerprints of whole texts, and the step at which each walk (rows) has read the first ``cuts`` characters of each."""
+    chars = [code_points(text) for text in texts]
+    out, steps = [""] * len(texts), np.zeros((WALKS, len(texts)), np.int64)
+    for i, left in walked(chars, steps):
+        out[i] = ".".join([walk_print(chars[i], walk) for walk in left])
+        if cuts[i]:
+            steps[:, i] = left[:, cuts[i] - 1]
+    return out, steps
+
+
+def continued_fingerprints(prints: list[str], steps: np.ndarray, endings: list[str]) -> list[str]:
+    """Fingerprints of texts whose first part has been walked before, in :func:`cut_fingerprints`, and now ends otherwise."""
+    chars, out = [code_points(text) for text in endings], list(prints)
+    still = np.zeros((WALKS, 0), np.int32)
+    for i, left in chain(walked(chars, steps), [(i, still) for i, ending in enumerate(chars) if not len(ending)]):
+        known = prints[i].split(".") if prints[i] else [""] * WALKS
+        out[i] = ".".join([walk_print(chars[i], *walk) for walk in zip(left, steps[:, i].tolist(), known, strict=True)]).strip(".")
     return out
 
 
+def edit_fingerprints(texts: list[str | None]) -> list[str]:
+    """Fingerprints of whole texts; null and empty texts give an empty string."""
+    return cut_fingerprints(texts, [0] * len(texts))[0]
+
+
 def edit_fingerprint(text: str | None) -> str:
     """Fingerprint of one text."""
     return edit_fingerprints([text])[0]

@@ -12,13 +12,13 @@ import os
 import string
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revplan.llm.alignment import align_tokenizers
-from revplan.llm.edit_embedding import edit_fingerprints as text_fingerprints
-from revplan.llm.edit_embedding import likeness, near_copy
+from revplan.llm.edit_embedding import continued_fingerprints, cut_fingerprints, likeness, near_copy
 from revplan.llm.language_id import fit_languages, language_of
 from revplan.llm.manifest import digest, fold, manifest, proof_digest
 from revplan.llm.mixing import mix_sources
@@ -66,16 +66,21 @@ def edit_fingerprints(spark: SparkSession, root: str) -> DataFrame:
         before = None
         for batch in batches:
             texts, pairs = [text or "" for text in batch["text"]], []
-            for guest, key, text, own in zip(batch["guest"], batch["key"], texts, text_fingerprints(texts), strict=True):
+            prints, steps = cut_fingerprints(texts, [len(text) - len(text) // 3 for text in texts])
+            for guest, key, text, own, cut in zip(batch["guest"], batch["key"], texts, prints, steps.T, strict=True):
                 if before is not None:
                     pairs.append((*before, text, own))
-                before = None if guest else (key, text, own)
-            edits = [old[:len(old) - len(old) // 3] + text[:len(old) // 3] for _, old, _, text, _ in pairs]
+                before = None if guest else (key, text, own, cut)
+            endings = [text[:len(old) // 3] for _, old, _, _, text, _ in pairs]
+            edits = [old[:len(old) - len(old) // 3] + ending for (_, old, *_), ending in zip(pairs, endings, strict=True)]
+            # An edited text begins like the old one, so its walks go on from there.
+            cuts = np.array([cut for _, _, _, cut, _, _ in pairs], np.int64).reshape(len(pairs), -1).T
+            edit_prints = continued_fingerprints([own for _, _, own, *_ in pairs], cuts, endings) if pairs else []
             out = [(None if name == -(1 << 63) else name, len(old),
                     hashlib.sha256(edited.encode("utf-8", "surrogatepass")).hexdigest(), old_print, new_print,
                     likeness(old_print, new_print), likeness(old_print, own),
                     near_copy(old_print, new_print), near_copy(old_print, own))
-                   for (name, old, old_print, _, own), edited, new_print in zip(pairs, edits, text_fingerprints(edits), strict=True)]
+                   for (name, old, old_print, _, _, own), edited, new_print in zip(pairs, edits, edit_prints, strict=True)]
             found = pd.DataFrame(out, columns=["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
                                                "near_edited", "near_next", "edited_is_copy", "next_is_copy"])
             yield found.astype({"doc_id": "Int64"})

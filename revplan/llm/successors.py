@@ -23,7 +23,7 @@ def ranges_with_guests(docs: DataFrame, key: str = "doc_id", text: str = "text")
     rows = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(lowest)).alias("key"), F.col(text).alias("text"))
     keys = rows.select("key")
     every = max(1, keys.count() // (ranges * SAMPLED_KEYS_PER_RANGE))
-    sample = sorted({r["key"] for r in keys.where(F.pmod(F.xxhash64("key"), F.lit(every)) == 0).collect()})
+    sample = sorted(r["key"] for r in keys.where(F.pmod(F.xxhash64("key"), F.lit(every)) == 0).distinct().collect())
     greatest = keys.agg(F.max("key")).first()[0]
     tops = sorted({*sample[::max(1, len(sample) // ranges)], greatest} - {None})
     above = F.array(*[F.lit(t) for t in tops]).cast("array<long>")

@@ -11,7 +11,9 @@ import xxhash
 from corpus_samples import SENTENCE, documents, no_documents, odd_documents, table, text_or_none
 
 from revplan.llm import queries
-from revplan.llm.edit_embedding import edit_fingerprint, edit_fingerprints, likeness, near_copies, near_copy
+from revplan.llm.edit_embedding import (
+    continued_fingerprints, cut_fingerprints, edit_fingerprint, edit_fingerprints, likeness, near_copies, near_copy,
+)
 from revplan.llm.simhash import BkTree, near_classes, one_of_each_class, simhash, simhash_classes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -139,6 +141,16 @@ def test_fingerprints_do_not_depend_on_the_batch():
     assert edit_fingerprints(texts) == [edit_fingerprint(t) for t in texts]
 
 
+def test_continued_walks_equal_walks_of_the_whole_text():
+    texts = [SENTENCE * n for n in (0, 1, 3, 40, 300)] + ["a", "ab", "abc", None] + [f"{n} {SENTENCE}" * 5 for n in range(30)]
+    endings = ["", "x", "é" * 70, "tail " * 900] * 10
+    cuts = [len(text or "") * 2 // 3 for text in texts]
+    prints, steps = cut_fingerprints(texts, cuts)
+    assert prints == edit_fingerprints(texts)
+    whole = [(text or "")[:cut] + ending for text, cut, ending in zip(texts, cuts, endings)]
+    assert continued_fingerprints(prints, steps, endings[:len(texts)]) == edit_fingerprints(whole)
+
+
 def test_near_copies_form_classes(spark):
     rng = random.Random(2)
     long = [" ".join(str(rng.randrange(10**6)) for _ in range(300)) for _ in range(3)]
