@@ -13,7 +13,6 @@ to the documents. Only pairs and counts are shuffled, never texts.
 from __future__ import annotations
 
 import hashlib
-import json
 import re
 import zlib
 from collections.abc import Iterator
@@ -26,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revplan.llm.session import stored
+from revplan.llm.vocabularies import byte_ranks
 
 # A block ends with the first batch that brings it to so many documents or links.
 BLOCK_DOCUMENTS = 4_096
@@ -39,13 +39,6 @@ BYTE_LEVEL_PARTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 TEXT_COLUMNS = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256"]
 
 
-def byte_alphabet() -> dict[str, int]:
-    """The character that stands for each byte in byte-level vocabularies: printable Latin-1 for itself, others from U+0100 on."""
-    printable = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
-    others = [b for b in range(256) if b not in printable]
-    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
 class TokenizerPair:
     """A byte-level vocabulary (A) and a SentencePiece one with byte fallback (B), applied to the same texts."""
 
@@ -53,11 +46,7 @@ class TokenizerPair:
         import sentencepiece
         import tiktoken
 
-        with open(byte_level_file, encoding="utf-8") as file:
-            vocabulary = json.load(file)["model"]["vocab"]
-        alphabet, special = byte_alphabet(), {"<|endoftext|>"}
-        ranks = {bytes(map(alphabet.__getitem__, token)): i for token, i in vocabulary.items() if token not in special}
-        # In these vocabularies ids rise in the order of the merges, so they serve as ranks.
+        ranks = byte_ranks(byte_level_file)
         self.a = tiktoken.Encoding("byte_level", pat_str=BYTE_LEVEL_PARTS, mergeable_ranks=ranks, special_tokens={})
         self.b = sentencepiece.SentencePieceProcessor(model_file=pieces_file)
         self.a_bytes = [b""] * (max(ranks.values()) + 1)

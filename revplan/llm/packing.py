@@ -26,6 +26,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revplan.llm.vocabularies import byte_ranks
+
 SEQUENCE_TOKENS = 4_096
 END_OF_DOCUMENT = 2
 DOCUMENTS_PER_GROUP = 2_000
@@ -48,21 +50,19 @@ def word_encoder(tokenizer_file: str) -> Callable[[list[str]], list[bytes]]:
     spells out are taken for what they say, as the vocabulary does by default.
     """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    from tokenizers import Tokenizer, normalizers, pre_tokenizers
+    import tiktoken
+    from tokenizers import Tokenizer
 
     @cache
     def whole_tokenizer() -> Tokenizer:
         return Tokenizer.from_file(tokenizer_file)
 
-    # Parts are in lower case and cut already, which is most of what the vocabulary's own steps would cost.
-    part_tokenizer = Tokenizer.from_file(tokenizer_file)
-    part_tokenizer.encode_special_tokens = True
-    part_tokenizer.normalizer = normalizers.Sequence([])
-    part_tokenizer.pre_tokenizer = pre_tokenizers.Sequence([
-        pre_tokenizers.CharDelimiterSplit(" "), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+    # Words are cut into parts already. White space never lies in one, so a line end can stand for the end of a part.
+    ranks = byte_ranks(tokenizer_file, END_OF_PART, b"\n")
+    part_tokenizer = tiktoken.Encoding("parts", pat_str=r"[^\n]+\n", mergeable_ranks=ranks, special_tokens={})
     # The last token of every part has a mark of its own in the vocabulary.
-    ends_part = np.zeros(part_tokenizer.get_vocab_size(), bool)
-    ends_part[[number for token, number in part_tokenizer.get_vocab().items() if token.endswith(END_OF_PART)]] = True
+    ends_part = np.zeros(max(ranks.values()) + 1, bool)
+    ends_part[[number for token, number in ranks.items() if len(token) > 1 and token.endswith(b"\n")]] = True
     parts = regex.compile(WORD_PARTS)
     ids_of_part: dict[str, bytes] = {}
     ids_of_word: dict[str, bytes] = {}
@@ -72,7 +72,7 @@ def word_encoder(tokenizer_file: str) -> Callable[[list[str]], list[bytes]]:
         lower = unicodedata.normalize("NFC", "\n".join(words)).replace("Σ", "σ").lower().split("\n")
         cut = [[plain] if plain.isalpha() else parts.findall(plain) for plain in lower]
         new = list(set().union(*cut).difference(ids_of_part))
-        ids = np.array(part_tokenizer.encode_batch_fast([" ".join(new)], add_special_tokens=False)[0].ids, "<u4")
+        ids = np.array(part_tokenizer.encode_ordinary("\n".join([*new, ""])), "<u4")
         ends = [0, *(4 * np.flatnonzero(ends_part[ids]) + 4).tolist()]
         coded = ids.tobytes()
         ids_of_part.update(zip(new, [coded[begin:end] for begin, end in pairwise(ends)], strict=True))
