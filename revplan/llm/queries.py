@@ -29,7 +29,7 @@ from revplan.llm.repeats import without_repeats
 from revplan.llm.session import prepare
 from revplan.llm.simhash import simhash_classes
 from revplan.llm.successors import ranges_with_guests
-from revplan.llm.token_counts import UnigramVocabulary, count_tokens
+from revplan.llm.token_counts import count_tokens, fit_unigram, sentencepiece_pieces
 from revplan.llm.url_rules import UrlRule, judge_urls
 
 URL_RULES = [
@@ -97,9 +97,10 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def token_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Words and unigram tokens of every document."""
-    vocabulary = UnigramVocabulary.from_sentencepiece(tokenizer_file("piece_bpe_32k.model"))
-    return count_tokens(table(spark, root, "documents"), vocabulary)
+    """Words and unigram tokens of every document, with piece probabilities fitted to all of them."""
+    docs = table(spark, root, "documents")
+    vocabulary, _ = fit_unigram(docs, sentencepiece_pieces(tokenizer_file("piece_bpe_32k.model")))
+    return count_tokens(docs, vocabulary)
 
 
 def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:

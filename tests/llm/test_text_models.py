@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import random
+from functools import cache
 from itertools import pairwise
 
 import pytest
@@ -10,7 +12,7 @@ from corpus_samples import documents, no_documents, odd_documents, table, text_o
 
 from revplan.llm import queries
 from revplan.llm.language_id import fit_languages, language_of
-from revplan.llm.token_counts import BYTE_SCORE, WORD_START, UnigramVocabulary, count_tokens
+from revplan.llm.token_counts import BYTE_SCORE, WORD_START, UnigramVocabulary, count_tokens, fit_unigram, sentencepiece_pieces
 
 
 def test_held_out_languages_are_told_right(spark, sample_dirs):
@@ -65,14 +67,40 @@ def test_token_counts_equal_the_best_of_all_cuts():
     assert vocabulary.count_words(words) == {w: every_cut(WORD_START + w, vocabulary) for w in words}
 
 
+def fewest_cost(word: str, scores: dict[str, float]) -> int:
+    """Tokens of the best cut of a word, by a search from its end."""
+    best: list[tuple[float, int]] = [(0.0, 0)]
+    for begin in range(len(word) - 1, -1, -1):
+        width = len(word[begin].encode())
+        cuts = [(best[len(word) - begin - 1][0] + width * BYTE_SCORE, best[len(word) - begin - 1][1] + width)]
+        for end in range(begin + 1, len(word) + 1):
+            if word[begin:end] in scores:
+                cost, tokens = best[len(word) - end]
+                cuts.append((cost + scores[word[begin:end]], tokens + 1))
+        best.append(max(cuts))
+    return best[-1][1]
+
+
 def test_token_counts_of_tables(spark, sample_dirs):
-    docs = table(sample_dirs["sf0.001"], "documents")
-    found = {r["doc_id"]: r for r in queries.token_counts(spark, sample_dirs["sf0.001"]).collect()}
-    assert len(found) == len(docs)
-    for key, text in zip(docs["doc_id"], docs["text"], strict=True):
-        words = (text_or_none(text) or "").split()
-        assert found[key]["n_words"] == len(words)
-        assert len(words) <= found[key]["n_tokens"] <= sum(len(w.encode()) + 3 for w in words)
+    """All counts of a table equal those of plain searches with the fitted probabilities."""
+    root = sample_dirs["sf0.001"]
+    docs = table(root, "documents")
+    pieces = sentencepiece_pieces(queries.tokenizer_file("piece_bpe_32k.model"))
+    vocabulary, _ = fit_unigram(spark.read.parquet(f"{root}/documents.parquet"), pieces)
+    tokens = cache(lambda word: fewest_cost(WORD_START + word, vocabulary.scores))
+    found = {r["doc_id"]: (r["n_words"], r["n_tokens"]) for r in queries.token_counts(spark, root).collect()}
+    texts = {key: (text_or_none(text) or "").split() for key, text in zip(docs["doc_id"], docs["text"], strict=True)}
+    assert found == {key: (len(words), sum(map(tokens, words))) for key, words in texts.items()}
+
+
+def test_fitted_probabilities_make_the_corpus_likelier(spark):
+    texts = ["banana bandana banana", "ban ana band", None, "", "anab " * 40]
+    pieces = [WORD_START, "a", "n", "b", "d", "an", "ban", "ana", WORD_START + "ban", WORD_START + "anab"]
+    vocabulary, likelihoods = fit_unigram(documents(spark, texts), pieces, rounds=5)
+    assert len(likelihoods) == 5 and likelihoods == sorted(likelihoods) and likelihoods[1] > likelihoods[0]
+    assert abs(sum(math.exp(score) for score in vocabulary.scores.values()) - 1) < 1e-9
+    assert max(vocabulary.scores, key=vocabulary.scores.get) == WORD_START + "anab"
+    assert fit_unigram(no_documents(spark), pieces) == (UnigramVocabulary.from_pieces(pieces), [])
 
 
 def test_token_counts_of_odd_texts(spark):
