@@ -10,7 +10,7 @@ from corpus_samples import table, text_or_none
 from pyspark.sql import functions as F
 
 from revplan.llm import queries
-from revplan.llm.neighbours import nearest_vectors
+from revplan.llm.neighbours import TABLES, nearest_pairs, nearest_vectors, pairs_to_probe
 from revplan.llm.revisits import PERMITTED_HEADERS, resolve_revisits
 from revplan.llm.url_rules import GlobAutomaton, UrlRule, judge_urls
 
@@ -70,6 +70,39 @@ def test_neighbours_among_uneven_lengths(spark):
         assert sum(len(found[20 * i] & set(row)) for i, row in enumerate(best.tolist())) / best.size >= 0.9
 
 
+def test_pairs_of_axes_come_nearest_first():
+    vectors = np.random.default_rng(5).normal(size=(20, 8))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    every = nearest_pairs(vectors, 0, 256)
+    assert all(len(set(zip(*pairs, strict=True))) == 256 for pairs in zip(*every, strict=True))
+    for count in (1, 7, 60):
+        for few, all_of_them in zip(nearest_pairs(vectors, 0, count), every, strict=True):
+            assert np.array_equal(few, all_of_them[:, :count])
+
+
+def test_larger_tables_are_searched_in_a_smaller_share():
+    """The share of vectors that a query is compared with falls as the table grows, while it still finds its nearest."""
+    rng = np.random.default_rng(6)
+    centres = rng.normal(size=(100, 64))
+    every = centres[rng.integers(0, 100, 32_000)] + 1.5 * rng.normal(size=(32_000, 64))
+    every /= np.linalg.norm(every, axis=1, keepdims=True)
+    shares = []
+    for size in (2_000, 8_000, 32_000):
+        vectors, asked = every[:size], every[:50]
+        met = np.zeros((50, size), bool)
+        for table in range(TABLES):
+            held = np.stack(nearest_pairs(vectors, table, 1))[:, :, 0]
+            looked = np.zeros((50, 128, 128), bool)
+            looked[np.arange(50)[:, None], *nearest_pairs(asked, table, pairs_to_probe(size))] = True
+            met |= looked[:, held[0], held[1]]
+        scores = asked @ vectors.T
+        scores[np.arange(50), np.arange(50)] = -np.inf
+        best = np.argsort(-scores, axis=1)[:, :20]
+        assert np.take_along_axis(met, best, 1).mean() >= 0.9
+        shares.append(met.mean())
+    assert shares[1] < 0.8 * shares[0] and shares[2] < 0.8 * shares[1]
+
+
 def test_neighbours_fill_every_ranking(spark, monkeypatch):
     """All candidates are ranked if there are no more than asked for, however far they are."""
     monkeypatch.setattr("revplan.llm.neighbours.LONGEST", 1)
