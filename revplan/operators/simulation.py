@@ -57,30 +57,33 @@ def simulate_company(company: pd.Series, first_run: int, runs: int, seed: int) -
     years, share = company["years"], [s["share"] for s in company["shares"]]
 
     # Groups who joined together: their day, price and numbers by run and segment.
-    days = [dt.date(years[0]["fiscal_year"] - 1, 1, 1)]
-    price = [years[0]["arpu"]]
-    there = np.zeros((1, runs, len(names)), np.int64)
+    days, price = np.zeros((2, 1 + 12 * len(years)))
+    there = np.zeros((len(days), runs, len(names)), np.int64)
+    days[0], price[0] = dt.date(years[0]["fiscal_year"] - 1, 1, 1).toordinal(), years[0]["arpu"]
     there[0, :, 0] = int(years[0]["customers_end"])
-    noise, out = np.zeros(runs), []
+    customers, noise, groups = there[0].sum(axis=1), np.zeros(runs), 1
+    ends, counts, revenue = [], [], []
     for year in years:
         if year["reprices"]:
-            price = [year["arpu"]] * len(price)
+            price[:groups] = year["arpu"]
         for month in range(1, 13):
             first = dt.date(year["fiscal_year"], month, 1)
-            opening = there.sum(axis=(0, 2))
-            target = np.maximum(0.0, (year["customers_end"] - opening) * share[month - 1] + opening * MONTHLY_CHURN)
+            target = np.maximum(0.0, (year["customers_end"] - customers) * share[month - 1] + customers * MONTHLY_CHURN)
             noise = company["new_customers_rho"] * noise + draw.normal(0.0, company["new_customers_sigma"], runs)
-            new = draw.multinomial(draw.poisson(target * np.exp(noise)), chance)
-            there, days, price = np.concatenate([there, new[None]]), [*days, first], [*price, year["arpu"]]
-            tenure = np.maximum(1.0, np.array([(first - day).days for day in days]) / DAYS_PER_MONTH)
+            there[groups] = draw.multinomial(draw.poisson(target * np.exp(noise)), chance)
+            days[groups], price[groups] = first.toordinal(), year["arpu"]
+            groups += 1
+            tenure = np.maximum(1.0, (first.toordinal() - days[:groups]) / DAYS_PER_MONTH)
             leaves = np.minimum(1.0, MONTHLY_CHURN * multiplier * tenure[:, None] ** -decay)
-            there = there - draw.binomial(there, leaves[:, None, :])
-            held = there.any(axis=(1, 2))
-            there, days, price = there[held], [d for d, h in zip(days, held) if h], [p for p, h in zip(price, held) if h]
-            out.append(pd.DataFrame({
-                "month_end": (pd.Timestamp(first) + pd.offsets.MonthEnd(0)).date(), "run": first_run + np.arange(runs),
-                "customers": there.sum(axis=(0, 2)), "mrr": total_mrr(there.sum(axis=2), np.array(price), company["arpu_sigma"], draw)}))
-    return pd.concat(out).assign(company_id=company["company_id"])
+            there[:groups] -= draw.binomial(there[:groups], leaves[:, None, :])
+            held = there[:groups] @ np.ones(len(names))
+            customers = held.sum(axis=0).astype(np.int64)
+            ends.append((pd.Timestamp(first) + pd.offsets.MonthEnd(0)).date())
+            counts.append(customers)
+            revenue.append(total_mrr(held, price[:groups], company["arpu_sigma"], draw))
+    return pd.DataFrame({
+        "company_id": company["company_id"], "month_end": np.repeat(np.array(ends, object), runs),
+        "run": np.tile(first_run + np.arange(runs), len(ends)), "customers": np.concatenate(counts), "mrr": np.concatenate(revenue)})
 
 
 def total_mrr(customers: np.ndarray, price: np.ndarray, sigma: float, draw: np.random.Generator) -> np.ndarray:
@@ -103,6 +106,9 @@ def plan_simulation(assumptions: DataFrame, runs: int = RUNS, seed: int = SEED)
         return simulate_company(batch.iloc[0], first, min(RUNS_PER_TASK, runs - first), seed)
 
     batches = assumptions.withColumn("first_run", F.explode(F.sequence(F.lit(0), F.lit(runs - 1), F.lit(RUNS_PER_TASK))))
+    # The assumptions are few bytes but much work. A given number of partitions keeps Spark from merging them into a task or two.
+    partitions = int(assumptions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    batches = batches.repartition(partitions, "company_id", "first_run")
     simulated = batches.groupBy("company_id", "first_run").applyInPandas(simulate, SIMULATED)
     return simulated.groupBy("company_id", "month_end").agg(
         F.avg("customers").alias("mean_customers"),

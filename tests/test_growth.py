@@ -53,3 +53,9 @@ def test_many_files_are_taken_in_by_few_batches(spark, sample_dirs, tmp_path, jo
     getattr(stream_jobs, job)(spark, root, base=str(tmp_path / "s")).count()
     commits = list(Path(tmp_path, "s").glob(f"*/{feed}/checkpoint/commits/[0-9]*"))
     assert 1 < len(commits) <= stream_jobs.BATCHES_PER_RUN
+
+
+def test_plans_are_simulated_side_by_side(spark, sample_dirs):
+    """Few bytes stand for much work here, so Spark mustn't merge them into a single task."""
+    plan = jobs.plan_simulation(spark, sample_dirs["sf0.001"])._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(company_id#\d+L, first_run#\d+, 8\), REPARTITION_BY_NUM", plan)
