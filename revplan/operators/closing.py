@@ -13,8 +13,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from revplan.functions.dates import is_valid_iso_date, month_end_of_index, month_index, parse_iso_date
-from revplan.operators.ledger import MONEY_SUM_TYPE, SPAN_FIRST_MONTH_END, SPAN_LAST_MONTH_END
+from revplan.functions.dates import is_valid_iso_date, month_index, parse_iso_date
+from revplan.operators.ledger import SPAN_FIRST_MONTH_END, SPAN_LAST_MONTH_END, monthly_snapshot
 
 GRACE_DAYS = 5
 VERSION_COLUMNS = ["customer_id", "company_id", "start_date", "end_date", "mrr"]
@@ -58,35 +58,31 @@ def compare_closings(raw_subs: DataFrame, grace: int = GRACE_DAYS, first_month_e
     begin, end = live_months(row, F.greatest("known", lowest), F.least(F.col("until") - 1, highest))
     final_begin, final_end = live_months(final, lowest, highest)
 
-    def expanded(begin: Column, end: Column, version: Column, *facts: Column) -> DataFrame:
-        months = F.explode(F.when(begin <= end, F.sequence(begin, end))).alias("month")
-        return versions.select(version.alias("v"), row.alias("row"), final.alias("final"), final_begin.alias("final_begin"),
-                               final_end.alias("final_end"), "until", months).select(
-            F.col("v.company_id").alias("company_id"), F.col("v.customer_id").alias("customer_id"), "month",
-            F.col("v.mrr").cast(MONEY_SUM_TYPE).alias("mrr"), *facts)
+    def span(side: str, version: Column, customer: Column, amount: Column, first: Column, last: Column) -> Column:
+        return F.struct(version["company_id"].alias("company_id"), F.lit(side).alias("side"), customer.alias("customer_id"),
+                        amount.cast("double").alias("mrr"), first.alias("first"), last.alias("last"))
 
-    still_live = F.coalesce(F.col("month").between(F.col("final_begin"), F.col("final_end")), F.lit(False))
-    on_both = still_live & F.col("row.company_id").eqNullSafe(F.col("final.company_id"))
-    same = on_both & F.col("row.mrr").eqNullSafe(F.col("final.mrr"))
     # Changed are all reported and all present rows, less one for each that is on both sides and one for each equal pair.
-    reported = expanded(begin, end, row, F.lit(True).alias("reported"),
-                        (1 - on_both.cast("int") - same.cast("int")).alias("changed"))
-    today = expanded(final_begin, F.when(F.col("until").isNull(), final_end), final, F.lit(False).alias("reported"),
-                     F.lit(1).alias("changed"))
-
-    def mrr(side: Column) -> Column:
-        return F.sum(F.when(side, F.col("mrr")))
-
-    side = F.col("reported")
-    customers = reported.unionByName(today).groupBy("company_id", "month", "customer_id").agg(
-        F.max(side).alias("was_live"), F.max(~side).alias("is_live"), mrr(side).alias("reported_mrr"), mrr(~side).alias("final_mrr"),
-        F.sum("changed").alias("changed"))
-    closed = customers.groupBy("company_id", "month").agg(
-        F.count_if("was_live").alias("reported_customers"), F.sum("reported_mrr").cast("double").alias("reported_mrr"),
-        F.count_if("is_live").alias("final_customers"), F.sum("final_mrr").cast("double").alias("final_mrr"),
-        F.sum("changed").alias("changed_subscriptions"))
-    return closed.select("company_id", month_end_of_index("month").alias("month_end"), "reported_customers", "reported_mrr",
-                         "final_customers", "final_mrr", "changed_subscriptions")
+    # Their number is added up like MRR, under no customer.
+    nobody, today = F.lit(None).cast("bigint"), F.when(F.col("until").isNull(), final_end)
+    on_both = begin.isNotNull() & final_begin.isNotNull() & row["company_id"].eqNullSafe(final["company_id"])
+    twice = F.when(row["mrr"].eqNullSafe(final["mrr"]), -2).otherwise(-1)
+    spans = versions.select(F.inline(F.array(
+        span("reported", row, row["customer_id"], row["mrr"], begin, end),
+        span("final", final, final["customer_id"], final["mrr"], final_begin, today),
+        span("changed", row, nobody, F.lit(1), begin, end),
+        span("changed", final, nobody, F.lit(1), final_begin, today),
+        span("changed", row, nobody, twice, F.when(on_both, F.greatest(begin, final_begin)), F.least(end, final_end)),
+    ))).where("first <= last")
+
+    def of(side: str, figure: str) -> Column:
+        return F.max(F.when(F.col("side") == side, F.col(figure)))
+
+    none = F.lit(0)
+    return monthly_snapshot(spans, keys=["side"]).groupBy("company_id", "month_end").agg(
+        F.coalesce(of("reported", "active_customers"), none).alias("reported_customers"), of("reported", "total_mrr").alias("reported_mrr"),
+        F.coalesce(of("final", "active_customers"), none).alias("final_customers"), of("final", "total_mrr").alias("final_mrr"),
+        of("changed", "total_mrr").cast("long").alias("changed_subscriptions"))
 
 
 def last_closed_before(raw_subs: DataFrame, grace: int = GRACE_DAYS) -> dt.date | None:
