@@ -5,33 +5,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from revplan.functions.dates import month_end_of_index
 from revplan.operators.churn import close_at_churn
-from revplan.operators.ledger import MONEY_SUM_TYPE, SPAN_LAST_MONTH_END, collapse_seats, expand_months
+from revplan.operators.ledger import SPAN_LAST_MONTH_END, collapse_seats, customer_stretches, live_spans
 
 COHORTS_FROM = "2023-01-31"
 
 
+def paying_stretches(subs: DataFrame, churn_events: DataFrame) -> DataFrame:
+    """Stretches of months in which a customer's MRR stays the same, open rows ending at its cancellation."""
+    return customer_stretches(live_spans(close_at_churn(collapse_seats(subs), churn_events), COHORTS_FROM))
+
+
 def customer_months(subs: DataFrame, churn_events: DataFrame) -> DataFrame:
     """MRR of every customer at each month-end it is live, open rows ending at its cancellation."""
-    live = expand_months(close_at_churn(collapse_seats(subs), churn_events), COHORTS_FROM)
-    mrr = F.coalesce(F.sum(F.col("mrr").cast(MONEY_SUM_TYPE)), F.lit(0))
-    return live.groupBy("company_id", "customer_id", "month_end").agg(mrr.alias("mrr"))
+    months = F.explode(F.sequence("first", "last")).alias("month")
+    return paying_stretches(subs, churn_events).select("company_id", "customer_id", "mrr", months).select(
+        "company_id", "customer_id", month_end_of_index("month").alias("month_end"), "mrr")
 
 
 def cohort_retention(subs: DataFrame, churn_events: DataFrame) -> DataFrame:
     """Customers and MRR of each company's cohorts, from their first month-end to the end of the span.
 
     A customer belongs to the cohort of its first live month-end. Months in
-    which nobody of a cohort is left have 0 customers. Only a customer's own
-    months, and then a cohort's, meet in one group, so groups are bounded by
-    the calendar.
+    which nobody of a cohort is left have 0 customers. Customers are placed
+    before their months are expanded, so no task sorts or holds these, and only
+    a cohort's sums meet in one group.
     """
     customer = Window.partitionBy("company_id", "customer_id")
-    placed = customer_months(subs, churn_events).select(
-        "company_id", "month_end", "mrr", F.min("month_end").over(customer).alias("cohort"),
-        F.min_by("mrr", "month_end").over(customer).alias("first_mrr"))
-    sums = placed.groupBy("company_id", "cohort", "month_end").agg(
-        F.count("*").alias("customers"), F.sum("mrr").alias("mrr"), F.sum(F.least("mrr", "first_mrr")).alias("kept_mrr"))
+    start = F.min(F.struct("first", "mrr")).over(customer)
+    placed = paying_stretches(subs, churn_events).select("company_id", "first", "last", "mrr", start.alias("start")).select(
+        "company_id", "mrr", F.least("mrr", "start.mrr").alias("kept_mrr"), F.col("start.first").alias("cohort"),
+        F.explode(F.sequence("first", "last")).alias("month"))
+    sums = placed.groupBy("company_id", "cohort", "month").agg(
+        F.count("*").alias("customers"), F.sum("mrr").alias("mrr"), F.sum("kept_mrr").alias("kept_mrr")).withColumns(
+        {"cohort": month_end_of_index("cohort"), "month_end": month_end_of_index("month")})
     by_month = F.map_from_entries(F.collect_list(F.struct("month_end", F.struct("customers", "mrr", "kept_mrr"))))
     cohorts = sums.groupBy("company_id", "cohort").agg(by_month.alias("months"))
     first_days = F.sequence(F.trunc("cohort", "month"), F.lit(SPAN_LAST_MONTH_END).cast("date"), F.expr("interval 1 month"))
@@ -56,13 +64,14 @@ def unit_economics(subs: DataFrame, churn_events: DataFrame, plan: DataFrame) ->
     Customers are observed; marketing spend and gross margin come from the
     plan. A ratio is null where an input is null or its divisor is 0.
     """
-    customer = Window.partitionBy("company_id", "customer_id").orderBy("month_end")
+    customer = Window.partitionBy("company_id", "customer_id").orderBy("first")
     following = F.last_day(F.add_months("month_end", 1))
-    seen = customer_months(subs, churn_events).select(
-        "company_id", "month_end", "mrr", (F.row_number().over(customer) == 1).alias("new"),
-        F.lead("month_end").over(customer).eqNullSafe(following).alias("stays"))
-    months = seen.groupBy("company_id", "month_end").agg(
-        F.count("*").alias("live"), F.sum("mrr").alias("mrr"), F.count_if("new").alias("new"), F.count_if(~F.col("stays")).alias("lost"))
+    seen = paying_stretches(subs, churn_events).select(
+        "company_id", "first", "last", "mrr", (F.row_number().over(customer) == 1).alias("starts"),
+        F.lead("first").over(customer).eqNullSafe(F.col("last") + 1).alias("goes_on"))
+    months = seen.withColumn("month", F.explode(F.sequence("first", "last"))).groupBy("company_id", "month").agg(
+        F.count("*").alias("live"), F.sum("mrr").alias("mrr"), F.count_if(F.col("starts") & (F.col("month") == F.col("first"))).alias("new"),
+        F.count_if(~F.col("goes_on") & (F.col("month") == F.col("last"))).alias("lost")).withColumn("month_end", month_end_of_index("month"))
     # A month's customers count in its own year, and as those at risk in the year of the month after it.
     none = F.lit(0).cast("long")
     own = F.struct(F.year("month_end").alias("fiscal_year"), "live", "mrr", "new", none.alias("at_risk"), none.alias("lost"))

@@ -15,6 +15,7 @@ from revplan.streaming import jobs as stream_jobs
 
 BY_CUSTOMER = [
     "mrr_movements",
+    "cohort_retention",
     "revenue_assurance",
     "month_end_close",
 ]
