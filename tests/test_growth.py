@@ -20,6 +20,7 @@ BY_CUSTOMER = [
     "month_end_close",
 ]
 STREAMS = [
+    ("churn_stream_apply", "subscriptions"),
 ]
 
 
