@@ -21,6 +21,7 @@ BY_CUSTOMER = [
 ]
 STREAMS = [
     ("churn_stream_apply", "subscriptions"),
+    ("signup_daily_counts_stream", "signups"),
 ]
 
 
