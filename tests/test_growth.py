@@ -22,6 +22,7 @@ BY_CUSTOMER = [
 STREAMS = [
     ("churn_stream_apply", "subscriptions"),
     ("signup_daily_counts_stream", "signups"),
+    ("subscription_feed_snapshot_stream", "subscriptions"),
 ]
 
 
