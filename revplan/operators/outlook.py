@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from revplan.functions.dates import month_end_of_index, month_index
 from revplan.functions.joins import join_dimension
 from revplan.operators.churn import MONTHLY_CHURN
+from revplan.operators.ledger import as_spans
 
 LEVERS = (80, 100, 120)
 START = "2026-12-31"
@@ -35,22 +36,22 @@ def what_if_outlook(customer_months: DataFrame, params: DataFrame, plan: DataFra
                     months: int = MONTHS_AHEAD) -> DataFrame:
     """Customers, MRR, ARR and value per company and month-end for each combination of levers (in percent).
 
-    ``customer_months`` has the MRR of each live customer by month-end and
-    ``params`` the churn parameters by customer. Each month gains as many
+    ``customer_months`` has the MRR of each live customer by month-end, or by
+    stretches of months, and ``params`` the churn parameters by customer. Each month gains as many
     customers, and as much MRR, as started in that calendar month of the year
     before ``start``.
     """
     now = month_index(F.lit(start).cast("date"))
     customer = Window.partitionBy("company_id", "customer_id")
-    seen = customer_months.select("company_id", "customer_id", "mrr", month_index("month_end").alias("month"),
-                                  month_index(F.min("month_end").over(customer)).alias("cohort"))
-    live = seen.where(F.col("month") == now).join(
+    seen = as_spans(customer_months).select("company_id", "customer_id", "mrr", "first", "last", F.min("first").over(customer).alias("cohort"))
+    live = seen.where(now.between(F.col("first"), F.col("last"))).join(
         params.select("customer_id", "base_multiplier", "tenure_decay_beta"), "customer_id", "left")
     base = live.groupBy(
         "company_id", "cohort", F.coalesce("base_multiplier", F.lit(DEFAULT_MULTIPLIER)).alias("base_multiplier"),
         F.coalesce("tenure_decay_beta", F.lit(DEFAULT_DECAY)).alias("tenure_decay_beta")).agg(
         F.count("*").alias("customers"), F.sum("mrr").cast("double").alias("mrr")).select("*", now.alias("entered"), F.lit(False).alias("gained"))
-    started = seen.where((F.col("month") == F.col("cohort")) & F.col("month").between(now - 11, now)).groupBy("company_id", "month").agg(
+    started = seen.where((F.col("first") == F.col("cohort")) & F.col("first").between(now - 11, now)).groupBy(
+        "company_id", F.col("first").alias("month")).agg(
         F.count("*").alias("customers"), F.sum("mrr").cast("double").alias("mrr"))
     coming = started.withColumn("entered", F.explode(F.sequence(F.col("month") + 12, now + months, F.lit(12)))).select(
         "company_id", F.col("entered").alias("cohort"), F.lit(DEFAULT_MULTIPLIER).alias("base_multiplier"),
