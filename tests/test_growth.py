@@ -24,6 +24,7 @@ STREAMS = [
     ("churn_stream_apply", "subscriptions"),
     ("signup_daily_counts_stream", "signups"),
     ("subscription_feed_snapshot_stream", "subscriptions"),
+    ("subscriber_change_merge", "subscribers"),
 ]
 
 
