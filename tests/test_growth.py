@@ -25,6 +25,7 @@ STREAMS = [
     ("signup_daily_counts_stream", "signups"),
     ("subscription_feed_snapshot_stream", "subscriptions"),
     ("subscriber_change_merge", "subscribers"),
+    ("signup_stream_onboarding", "signups"),
 ]
 
 
