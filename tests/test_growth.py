@@ -26,6 +26,7 @@ STREAMS = [
     ("subscription_feed_snapshot_stream", "subscriptions"),
     ("subscriber_change_merge", "subscribers"),
     ("signup_stream_onboarding", "signups"),
+    ("subscription_change_merge", "subscriptions"),
 ]
 
 
