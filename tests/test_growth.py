@@ -16,6 +16,7 @@ from revplan.streaming import jobs as stream_jobs
 BY_CUSTOMER = [
     "mrr_movements",
     "cohort_retention",
+    "unit_economics",
     "what_if_outlook",
     "revenue_assurance",
     "month_end_close",
