@@ -49,10 +49,10 @@ def publish_ledger(src: Sources, store: TableStore, plan: DataFrame | None = Non
     subs = store.write("stg_subscriptions", staging.lenient_from_current(current))
     publish_rule_check(current, src.subscribers, store)
     led = ledger.ledger_rows(subs).withColumn("year", F.year("month_end"))
-    led = store.write("ledger", led, partition_by=["year"]).drop("year")
+    store.write("ledger", led, partition_by=["year"])
     plan = plan if plan is not None else contracts.contract_ingest(src.plan_contracts)
     budget = store.write("budget", contracts.budget_phasing(plan))
-    snap = store.write("snapshot", ledger.monthly_snapshot(led))
+    snap = store.write("snapshot", ledger.monthly_snapshot(ledger.live_spans(subs)))
     store.write("forecast_input", ledger.forecast_input(snap))
     return store.write("finance", reporting.finance_monthly(snap, budget))
 
@@ -63,7 +63,8 @@ def publish_warehouse(src: Sources, store: TableStore, plan: DataFrame | None =
     store.write("month_ends", ledger.month_end_spine(calendar))
     plan = plan if plan is not None else contracts.contract_ingest(src.plan_contracts)
     budget = store.write("budget", contracts.budget_phasing(plan))
-    snap = store.write("snapshot", ledger.monthly_snapshot(ledger.subscription_months(src.subscriptions)))
+    spans = ledger.live_spans(staging.lenient_subscriptions(src.subscriptions))
+    snap = store.write("snapshot", ledger.monthly_snapshot(spans))
     return store.write("valuation", valuation.valuation_monthly(snap, budget))
 
 
