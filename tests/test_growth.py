@@ -20,6 +20,7 @@ BY_CUSTOMER = [
     "what_if_outlook",
     "revenue_assurance",
     "repriced_churned_snapshot",
+    "full_refresh_run",
     "ledger_refresh",
     "month_end_close",
 ]
