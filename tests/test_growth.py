@@ -22,6 +22,7 @@ BY_CUSTOMER = [
     "repriced_churned_snapshot",
     "full_refresh_run",
     "ledger_refresh",
+    "plan_gap_drivers",
     "month_end_close",
 ]
 STREAMS = [
