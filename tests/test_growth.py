@@ -24,6 +24,7 @@ BY_CUSTOMER = [
     "ledger_refresh",
     "plan_gap_drivers",
     "month_end_close",
+    "warehouse_build",
 ]
 STREAMS = [
     ("churn_stream_apply", "subscriptions"),
