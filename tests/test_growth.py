@@ -25,6 +25,7 @@ BY_CUSTOMER = [
     "plan_gap_drivers",
     "month_end_close",
     "warehouse_build",
+    "monthly_snapshot",
 ]
 STREAMS = [
     ("churn_stream_apply", "subscriptions"),
