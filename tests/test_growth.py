@@ -25,6 +25,7 @@ BY_CUSTOMER = [
     "plan_gap_drivers",
     "month_end_close",
     "warehouse_build",
+    "customer_variance",
     "monthly_snapshot",
 ]
 STREAMS = [
