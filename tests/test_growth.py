@@ -26,6 +26,7 @@ BY_CUSTOMER = [
     "month_end_close",
     "warehouse_build",
     "customer_variance",
+    "year_filter",
     "monthly_snapshot",
 ]
 STREAMS = [
