@@ -27,6 +27,7 @@ BY_CUSTOMER = [
     "warehouse_build",
     "customer_variance",
     "year_filter",
+    "kpi_labels",
     "monthly_snapshot",
 ]
 STREAMS = [
