@@ -29,6 +29,7 @@ BY_CUSTOMER = [
     "year_filter",
     "kpi_labels",
     "monthly_snapshot",
+    "forecast_input",
 ]
 STREAMS = [
     ("churn_stream_apply", "subscriptions"),
