@@ -30,6 +30,7 @@ BY_CUSTOMER = [
     "kpi_labels",
     "monthly_snapshot",
     "forecast_input",
+    "seasonal_forecast",
 ]
 STREAMS = [
     ("churn_stream_apply", "subscriptions"),
