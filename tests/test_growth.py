@@ -31,6 +31,7 @@ BY_CUSTOMER = [
     "monthly_snapshot",
     "forecast_input",
     "seasonal_forecast",
+    "budget_validation_report",
 ]
 STREAMS = [
     ("churn_stream_apply", "subscriptions"),
