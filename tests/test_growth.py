@@ -78,6 +78,18 @@ def test_many_files_are_taken_in_by_few_batches(spark, sample_dirs, tmp_path, jo
     assert 1 < len(commits) <= stream_jobs.BATCHES_PER_RUN
 
 
+@pytest.mark.parametrize(("job", "feed"), [("subscription_feed_snapshot_stream", "subscriptions")])
+def test_batches_do_not_read_the_whole_state(spark, sample_dirs, tmp_path, monkeypatch, job, feed):
+    """Differences come from what earlier batches changed; reading the state row by row takes far longer."""
+
+    def read(stream):
+        raise AssertionError("the state was read")
+
+    source_scan(spark, sample_dirs["sf0.001"], feed).repartition(3, F.rand(3)).write.parquet(f"{tmp_path}/feeds/{feed}.parquet")
+    monkeypatch.setattr(stream_jobs.KeyedStream, "rows", read)
+    assert getattr(stream_jobs, job)(spark, f"{tmp_path}/feeds", base=str(tmp_path / "s")).count() > 0
+
+
 def test_plans_are_simulated_side_by_side(spark, sample_dirs):
     """Few bytes stand for much work here, so Spark mustn't merge them into a single task."""
     plan = jobs.plan_simulation(spark, sample_dirs["sf0.001"])._jdf.queryExecution().executedPlan().toString()
