@@ -78,7 +78,7 @@ def test_many_files_are_taken_in_by_few_batches(spark, sample_dirs, tmp_path, jo
     assert 1 < len(commits) <= stream_jobs.BATCHES_PER_RUN
 
 
-@pytest.mark.parametrize(("job", "feed"), [("subscription_feed_snapshot_stream", "subscriptions")])
+@pytest.mark.parametrize(("job", "feed"), STREAMS[1:3])
 def test_batches_do_not_read_the_whole_state(spark, sample_dirs, tmp_path, monkeypatch, job, feed):
     """Differences come from what earlier batches changed; reading the state row by row takes far longer."""
 
