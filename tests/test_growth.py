@@ -68,6 +68,15 @@ def test_customers_are_not_grouped_month_by_month(spark, sample_dirs, plans, job
             assert not by_both or "spark_grouping_id" in keys, keys
 
 
+@pytest.mark.parametrize("job", ["warehouse_build"])
+def test_only_sums_are_expanded_into_months(spark, sample_dirs, plans, job):
+    """Customers are added up by month where their stretches begin and end, not in each month between."""
+    for plan in plans(getattr(jobs, job)(spark, sample_dirs["sf0.001"])):
+        by_month = re.search(r"keys=\[company_id#\d+L, month#\d+\]", plan)
+        # Operators stand above those that feed them.
+        assert not by_month or 0 < plan.find("explode(sequence(") < by_month.start()
+
+
 @pytest.mark.parametrize(("job", "feed"), STREAMS)
 def test_many_files_are_taken_in_by_few_batches(spark, sample_dirs, tmp_path, job, feed):
     root = str(tmp_path / "feeds")
