@@ -65,19 +65,26 @@ def unit_economics(subs: DataFrame, churn_events: DataFrame, plan: DataFrame) ->
     plan. A ratio is null where an input is null or its divisor is 0.
     """
     customer = Window.partitionBy("company_id", "customer_id").orderBy("first")
-    following = F.last_day(F.add_months("month_end", 1))
     seen = paying_stretches(subs, churn_events).select(
-        "company_id", "first", "last", "mrr", (F.row_number().over(customer) == 1).alias("starts"),
-        F.lead("first").over(customer).eqNullSafe(F.col("last") + 1).alias("goes_on"))
-    months = seen.withColumn("month", F.explode(F.sequence("first", "last"))).groupBy("company_id", "month").agg(
-        F.count("*").alias("live"), F.sum("mrr").alias("mrr"), F.count_if(F.col("starts") & (F.col("month") == F.col("first"))).alias("new"),
-        F.count_if(~F.col("goes_on") & (F.col("month") == F.col("last"))).alias("lost")).withColumn("month_end", month_end_of_index("month"))
+        "company_id", "first", "last", "mrr", (F.row_number().over(customer) == 1).cast("long").alias("starts"),
+        (~F.lead("first").over(customer).eqNullSafe(F.col("last") + 1)).cast("long").alias("leaves"))
+    # A stretch counts in its first month and in the month after its last one, whatever its length.
+    none, one, money = F.lit(0).cast("long"), F.lit(1).cast("long"), F.col("mrr").cast("decimal(38,8)")
+    begins = F.struct(F.col("first").alias("month"), one.alias("live"), money.alias("mrr"), F.col("starts").alias("new"), none.alias("lost"))
+    ends = F.struct((F.col("last") + 1).alias("month"), (-one).alias("live"), (-money).alias("mrr"), none.alias("new"), F.col("leaves").alias("lost"))
+    steps = seen.select("company_id", F.inline(F.array(begins, ends))).groupBy("company_id", "month").agg(
+        *[F.sum(c).alias(c) for c in ("live", "mrr", "new", "lost")])
+    history = Window.partitionBy("company_id").orderBy("month")
+    totals = steps.select(
+        "company_id", "new", "lost", F.col("month").alias("first"), *[F.sum(c).over(history).alias(c) for c in ("live", "mrr")],
+        F.coalesce(F.lead("month").over(history) - 1, "month").alias("last"))
+    months = totals.withColumn("month", F.explode(F.sequence("first", "last")))
     # A month's customers count in its own year, and as those at risk in the year of the month after it.
-    none = F.lit(0).cast("long")
-    own = F.struct(F.year("month_end").alias("fiscal_year"), "live", "mrr", "new", none.alias("at_risk"), none.alias("lost"))
-    after = F.struct(F.year(following).alias("fiscal_year"), none.alias("live"), (F.col("mrr") * 0).cast("decimal(38,8)").alias("mrr"),
-                     none.alias("new"), F.col("live").alias("at_risk"), "lost")
-    years = months.withColumn("mrr", F.col("mrr").cast("decimal(38,8)")).select("company_id", F.inline(F.array(own, after)))
+    changes = [F.when(F.col("month") == F.col("first"), F.col(c)).otherwise(0).alias(c) for c in ("new", "lost")]
+    own = F.struct(F.year(month_end_of_index("month")).alias("fiscal_year"), "live", "mrr", none.alias("at_risk"), *changes)
+    after = F.struct(F.year(month_end_of_index(F.col("month") + 1)).alias("fiscal_year"), none.alias("live"),
+                     F.lit(0).cast("decimal(38,8)").alias("mrr"), F.col("live").alias("at_risk"), none.alias("new"), none.alias("lost"))
+    years = months.select("company_id", F.inline(F.array(own, after)))
     years = years.groupBy("company_id", "fiscal_year").agg(*[F.sum(c).alias(c) for c in ("live", "mrr", "new", "at_risk", "lost")])
     planned = plan.where(F.col("fiscal_year").between(2024, 2028)).select("company_id", "fiscal_year", "marketing_spend", "gross_margin")
     rows = years.where("live > 0").join(planned, ["company_id", "fiscal_year"]).select(

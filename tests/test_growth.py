@@ -68,7 +68,7 @@ def test_customers_are_not_grouped_month_by_month(spark, sample_dirs, plans, job
             assert not by_both or "spark_grouping_id" in keys, keys
 
 
-@pytest.mark.parametrize("job", ["warehouse_build"])
+@pytest.mark.parametrize("job", ["warehouse_build", "unit_economics"])
 def test_only_sums_are_expanded_into_months(spark, sample_dirs, plans, job):
     """Customers are added up by month where their stretches begin and end, not in each month between."""
     for plan in plans(getattr(jobs, job)(spark, sample_dirs["sf0.001"])):
@@ -77,6 +77,12 @@ def test_only_sums_are_expanded_into_months(spark, sample_dirs, plans, job):
         assert not by_month or 0 < plan.find("explode(sequence(") < by_month.start()
 
 
+def test_shuffles_are_cut_finer_than_a_small_setting(spark, sample_dirs):
+    """With a fixed few partitions a task would hold more the larger the tables are."""
+    plan = jobs.unit_economics(spark, sample_dirs["sf0.001"])._jdf.queryExecution().executedPlan().toString()
+    assert min(map(int, re.findall(r"hashpartitioning\([^)]*, (\d+)\)", plan))) >= 400
+
+
 @pytest.mark.parametrize(("job", "feed"), STREAMS)
 def test_many_files_are_taken_in_by_few_batches(spark, sample_dirs, tmp_path, job, feed):
     root = str(tmp_path / "feeds")
