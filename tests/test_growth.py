@@ -83,6 +83,17 @@ def test_shuffles_are_cut_finer_than_a_small_setting(spark, sample_dirs):
     assert min(map(int, re.findall(r"hashpartitioning\([^)]*, (\d+)\)", plan))) >= 400
 
 
+def test_partitioned_tables_are_written_unsorted(spark, tmp_path):
+    """Sorting the whole ledger by year would hold or spill all of its rows."""
+    jobs.use_utc(spark)
+    spark.sql(f"CREATE TABLE unsorted_ledger (id LONG, year LONG) USING parquet PARTITIONED BY (year) LOCATION '{tmp_path}/ledger'")
+    try:
+        plan = spark.sql("EXPLAIN INSERT INTO unsorted_ledger SELECT id, id % 5 FROM range(99)").first()[0]
+    finally:
+        spark.sql("DROP TABLE unsorted_ledger")
+    assert "InsertIntoHadoopFsRelationCommand" in plan and "Sort" not in plan
+
+
 @pytest.mark.parametrize(("job", "feed"), STREAMS)
 def test_many_files_are_taken_in_by_few_batches(spark, sample_dirs, tmp_path, job, feed):
     root = str(tmp_path / "feeds")
