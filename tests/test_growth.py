@@ -116,6 +116,15 @@ def test_batches_do_not_read_the_whole_state(spark, sample_dirs, tmp_path, monke
     assert getattr(stream_jobs, job)(spark, f"{tmp_path}/feeds", base=str(tmp_path / "s")).count() > 0
 
 
+@pytest.mark.parametrize(("job", "feed"), STREAMS[1:3])
+def test_differences_need_no_state_store(spark, sample_dirs, tmp_path, job, feed):
+    """Looking up every key of a batch in the state store takes most of the time over large feeds."""
+    source_scan(spark, sample_dirs["sf0.001"], feed).repartition(3, F.rand(3)).write.parquet(f"{tmp_path}/feeds/{feed}.parquet")
+    assert getattr(stream_jobs, job)(spark, f"{tmp_path}/feeds", base=str(tmp_path / "s")).count() > 0
+    (checkpoint,) = Path(tmp_path, "s").glob(f"*/{feed}/checkpoint")
+    assert (checkpoint / "commits").exists() and not (checkpoint / "state").exists()
+
+
 def test_plans_are_simulated_side_by_side(spark, sample_dirs):
     """Few bytes stand for much work here, so Spark mustn't merge them into a single task."""
     plan = jobs.plan_simulation(spark, sample_dirs["sf0.001"])._jdf.queryExecution().executedPlan().toString()
