@@ -4,18 +4,23 @@ A pseudo-random rotation, three rounds of random signs and a Hadamard
 transform, turns a vector's direction, and its hash is the signed axis nearest
 to the result. Near directions often share it. Each table has two rotations of
 its own and keeps its vectors by the pair of their axes; a query looks into its
-few nearest pairs in every table, and all vectors found there are ranked by their
-exact inner product. The more vectors there are, the nearer are the nearest of
-them, so fewer pairs suffice, and the share of vectors that a query meets falls.
+nearest pairs in every table, and all vectors found there are ranked by their
+exact inner product.
+
+How far a query looks depends on its own neighbours only. A first search finds
+some that are near. Anything better has at least a certain cosine to the query,
+and the second search looks into all pairs where the tables hold such a vector
+with a set chance. So the chance to find a neighbour is the same in any table.
 
 A much longer vector can win with a direction far from the query's. So every
-query is also compared with the longest vectors of all. Where more vectors than
-those are long, the best of them are near in direction, too.
+query is also compared with the longest vectors of all, and the cosine that a
+better vector needs follows from the shortest of those.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -26,15 +31,20 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 from revplan.llm.session import stored
 
 TABLES = 24
-# A query looks into this many pairs of each table, divided by the cube root of the number of vectors.
-PROBES = 2_200
+# The chance to find a vector that is just near enough to be among a query's neighbours; nearer ones have a better one.
+FOUND = 0.9
+# The first search looks into so many tables for vectors with at least this cosine to the query.
+FIRST_TABLES = 6
+FIRST_COSINE = 0.4
 SEED = 11
 # Bits that number a signed axis.
 AXIS_BITS = 16
-# At least so many of the longest vectors of each dimension are compared with every query.
+# So many of the longest vectors of each dimension are compared with every query.
 LONGEST = 1_000
 # Lengths are told apart by steps of a sixteenth of a doubling.
 LENGTH_STEPS = 16
+# Random directions by which the reach of a search is measured.
+TRIALS = 4_000
 # Vectors of one bucket searched in one task; larger buckets are cut into parts.
 PART_ROWS = 20_000
 
@@ -65,9 +75,38 @@ def rotated(vectors: np.ndarray, rotation: int) -> np.ndarray:
     return out
 
 
-def pairs_to_probe(vectors: int, probes: int = PROBES) -> int:
-    """How many pairs of axes a query looks into in each table that holds so many vectors."""
-    return max(1, round(probes / max(1, vectors) ** (1 / 3)))
+@lru_cache
+def reaches(width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Cosines from 0 to 1, and how far the pairs lie that must be looked into for each.
+
+    A vector with that cosine to the query then lies in one of them, in at least
+    one table, with the chance ``FOUND``. Random directions show how far it is.
+    """
+    rng, rows = np.random.default_rng([SEED, width]), np.arange(TRIALS)
+    cosines = np.linspace(0, 1, 26)
+    far = np.zeros((len(cosines), TRIALS))
+    for _ in range(2):
+        asked, other = (directions(rng.normal(size=(TRIALS, width))) for _ in range(2))
+        other -= (other * asked).sum(axis=1, keepdims=True) * asked
+        other /= np.maximum(np.linalg.norm(other, axis=1, keepdims=True), np.finfo(float).tiny)
+        for at, cosine in enumerate(cosines):
+            near = cosine * asked + np.sqrt(1 - cosine ** 2) * other
+            axis = np.abs(near).argmax(axis=1)
+            far[at] += (np.abs(asked).max(axis=1) - asked[rows, axis] * np.sign(near[rows, axis])) ** 2
+    return cosines, np.quantile(far, 1 - (1 - FOUND) ** (1 / TABLES), axis=1)
+
+
+def pairs_to_probe(vectors: np.ndarray, table: int, cosines: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of axes of a table where vectors with such ``cosines`` to the rows are looked for: rows, first axes and second axes."""
+    short = []
+    for rotation in (2 * table, 2 * table + 1):
+        turned = rotated(vectors, rotation)
+        both = np.concatenate([turned, -turned], axis=1)
+        short.append((both.max(axis=1, keepdims=True) - both) ** 2)
+    reach = np.interp(cosines, *reaches(turned.shape[1]))
+    who, first = np.nonzero(short[0] <= reach[:, None])
+    at, second = np.nonzero(short[0][who, first][:, None] + short[1][who] <= reach[who, None])
+    return who[at], first[at], second
 
 
 def nearest_pairs(vectors: np.ndarray, table: int, count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -124,40 +163,34 @@ def nearest_codes(vector: str) -> Column:
     return coded(F.col(vector))
 
 
-def probed_buckets(queries: DataFrame, pairs: int) -> DataFrame:
-    """``queries`` once for each bucket among their nearest ``pairs`` of every table, with the second ``axes`` to look at there."""
+def probed_buckets(queries: DataFrame, tables: int = TABLES) -> DataFrame:
+    """``queries`` once for each bucket where vectors with their ``cosine`` are looked for, with the second ``axes`` to look at there."""
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for size, rows in batch.groupby(batch["vector"].map(len)):
-                unit = directions(np.array(rows["vector"].tolist(), np.float64))
-                for table in range(TABLES):
-                    first, second = nearest_pairs(unit, table, pairs)
-                    at = np.repeat(np.arange(len(rows)), first.shape[1])
-                    order = np.lexsort((first.ravel(), at))
-                    at, first, second = at[order], first.ravel()[order], second.ravel()[order]
-                    begins = np.flatnonzero(np.diff(at, prepend=-1) | np.diff(first, prepend=-1))
-                    yield rows.iloc[at[begins]].assign(bucket=first[begins] + ((size * TABLES + table) << AXIS_BITS),
-                                                       axes=np.split(second, begins[1:]))
-
-    schema = StructType([*queries.schema.fields, StructField("bucket", LongType()), StructField("axes", ArrayType(LongType()))])
-    return queries.mapInPandas(hashed, schema)
-
-
-def longest_vectors(points: DataFrame, least: int) -> DataFrame:
-    """At least ``least`` of the longest ``points`` of each dimension, or all if there are fewer.
-
-    Lengths are counted in steps, from the longest down. Of a step with more
-    than twice ``least`` vectors, about twice ``least`` are drawn by their hash.
-    """
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
-    step = F.floor(F.log2(F.greatest(length, F.lit(np.finfo(float).tiny))) * LENGTH_STEPS)
-    measured = points.select("point", "vector", F.size("vector").alias("size"), step.alias("step"))
-    longer = Window.partitionBy("size").orderBy(F.desc("step")).rowsBetween(Window.unboundedPreceding, -1)
-    steps = measured.groupBy("size", "step").agg(F.count("*").alias("n"))
-    steps = steps.withColumn("before", F.coalesce(F.sum("n").over(longer), F.lit(0))).where(F.col("before") < least)
-    drawn = F.pmod(F.xxhash64("point", F.lit(SEED)), F.col("n")) < 2 * least
-    return measured.join(F.broadcast(steps), ["size", "step"]).where(drawn).select("point", "vector")
+            for size, alike in batch.groupby(batch["vector"].map(len)):
+                for start in range(0, len(alike), 256):
+                    rows = alike.iloc[start:start + 256]
+                    unit = directions(np.array(rows["vector"].tolist(), np.float64))
+                    for table in range(tables):
+                        at, first, second = pairs_to_probe(unit, table, rows["cosine"].to_numpy())
+                        begins = np.flatnonzero(np.diff(at, prepend=-1) | np.diff(first, prepend=-1))
+                        yield rows.iloc[at[begins]].drop(columns="cosine").assign(
+                            bucket=first[begins] + ((size * TABLES + table) << AXIS_BITS), axes=np.split(second, begins[1:]))
+
+    kept = queries.drop("cosine").schema.fields
+    return queries.mapInPandas(hashed, StructType([*kept, StructField("bucket", LongType()), StructField("axes", ArrayType(LongType()))]))
+
+
+def length(vector: str) -> Column:
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x))
+
+
+def longest_vectors(points: DataFrame, count: int) -> DataFrame:
+    """The ``count`` longest ``points`` of each dimension, ties by the smaller point: ``point``, ``size`` and ``length``."""
+    longest = Window.partitionBy("size").orderBy(F.desc("length"), "point")
+    measured = points.select("point", F.size("vector").alias("size"), length("vector").alias("length"))
+    return measured.withColumn("n", F.row_number().over(longest)).where(F.col("n") <= count).drop("n")
 
 
 def own_part(parts: str) -> Column:
@@ -169,7 +202,7 @@ def each_part(parts: str) -> Column:
 
 
 def nearest_vectors(vectors: DataFrame, is_query: Column, count: int = 20, key: str = "vec_id",
-                    vector: str = "embedding", probes: int = PROBES) -> DataFrame:
+                    vector: str = "embedding") -> DataFrame:
     """The ``count`` rows found with the largest inner product, for each row that ``is_query`` marks.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, nearest
@@ -193,16 +226,10 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, count: int = 20, key:
 
     # Dimensions number the buckets of the longest vectors, below zero.
     everywhere, whole = (-F.size("vector")).cast("long").alias("bucket"), F.lit(0).cast("long")
-    held = points.select("point", "vector", F.explode("codes").alias("code")).select(
-        "point", "vector", F.shiftright("code", AXIS_BITS).alias("bucket"), F.col("code").bitwiseAND((1 << AXIS_BITS) - 1).alias("axis")).union(
-        longest_vectors(points, max(LONGEST, most)).select("point", "vector", everywhere, whole))
-    sought = probed_buckets(asking.select("point", "vector"), pairs_to_probe(points.count(), probes)).union(
-        asking.select("point", "vector", everywhere, F.array(whole)))
-    # A row per bucket, of which each dimension has a fixed number.
-    parts = stored(held.groupBy("bucket").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts"))
-                   .join(sought.groupBy("bucket").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("query_parts")), "bucket"))
-    held = held.join(parts, "bucket").withColumn("part", own_part("parts")).withColumn("query_part", each_part("query_parts"))
-    sought = sought.join(parts, "bucket").withColumn("query_part", own_part("query_parts")).withColumn("part", each_part("parts"))
+    longest = stored(longest_vectors(points, max(LONGEST, most)))
+    by_axes = points.select("point", "vector", F.explode("codes").alias("code")).select(
+        "point", "vector", F.shiftright("code", AXIS_BITS).alias("bucket"), F.col("code").bitwiseAND((1 << AXIS_BITS) - 1).alias("axis"))
+    by_length = points.join(longest, "point", "left_semi").select("point", "vector", everywhere, whole.alias("axis"))
 
     def rank(queries: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         if not len(queries) or not len(found):
@@ -230,15 +257,33 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, count: int = 20, key:
         kept = order[np.arange(len(order)) - np.searchsorted(at[order], at[order]) < most]
         return pd.DataFrame({"query": queries["query"].to_numpy()[at[kept]], "point": point[kept], "score": score[kept]})
 
-    group = ["bucket", "part", "query_part"]
-    asked_group = [F.col(name).alias(f"asked_{name}") for name in group]
-    sought = sought.select(*asked_group, F.col("point").alias("query"), F.col("vector").alias("asked_vector"),
-                           F.col("axes").alias("asked_axes"))
-    scored = sought.groupBy(*[f"asked_{name}" for name in group]).cogroup(
-        held.select(*group, "point", "vector", "axis").groupBy(*group)).applyInPandas(rank, "query long, point long, score double")
-    scored = scored.groupBy("query", "point").agg(F.max("score").alias("score"))
-    nearest = Window.partitionBy("query").orderBy(F.desc("score"), "point")
-    scored = scored.withColumn("n", F.row_number().over(nearest)).where(F.col("n") <= most)
+    def best(scored: DataFrame) -> DataFrame:
+        nearest = Window.partitionBy("query").orderBy(F.desc("score"), "point")
+        scored = scored.groupBy("query", "point").agg(F.max("score").alias("score"))
+        return scored.withColumn("n", F.row_number().over(nearest)).where(F.col("n") <= most).drop("n")
+
+    def search(held: DataFrame, sought: DataFrame) -> DataFrame:
+        # A row per bucket, of which each dimension has a fixed number.
+        parts = stored(held.groupBy("bucket").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts"))
+                       .join(sought.groupBy("bucket").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("query_parts")), "bucket"))
+        held = held.join(parts, "bucket").withColumn("part", own_part("parts")).withColumn("query_part", each_part("query_parts"))
+        sought = sought.join(parts, "bucket").withColumn("query_part", own_part("query_parts")).withColumn("part", each_part("parts"))
+        group = ["bucket", "part", "query_part"]
+        asked_group = [F.col(name).alias(f"asked_{name}") for name in group]
+        sought = sought.select(*asked_group, F.col("point").alias("query"), F.col("vector").alias("asked_vector"),
+                               F.col("axes").alias("asked_axes"))
+        return best(sought.groupBy(*[f"asked_{name}" for name in group]).cogroup(
+            held.select(*group, "point", "vector", "axis").groupBy(*group)).applyInPandas(rank, "query long, point long, score double"))
+
+    asking = asking.select("point", "vector")
+    first = stored(search(by_axes.union(by_length), probed_buckets(asking.withColumn("cosine", F.lit(FIRST_COSINE)), FIRST_TABLES).union(
+        asking.select("point", "vector", everywhere, F.array(whole)))))
+    # What is still missing is no longer than the shortest of the longest vectors, and scores more than the last one found.
+    shortest = longest.groupBy("size").agg(F.min("length").alias("shortest"))
+    last = first.groupBy(F.col("query").alias("point")).agg(F.min("score").alias("last"))
+    wider = asking.join(last, "point").withColumn("size", F.size("vector")).join(F.broadcast(shortest), "size").select(
+        "point", "vector", (F.col("last") / length("vector") / F.col("shortest")).alias("cosine"))
+    scored = best(first.union(search(by_axes, probed_buckets(wider))))
     ranked = scored.join(points.select("point", "copies"), "point").select("query", "score", F.explode("copies").alias("vec_id"))
     order = F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("far"), "vec_id")))
     lists = ranked.groupBy("query").agg(F.slice(order, 1, most).alias("found"))

@@ -89,20 +89,36 @@ def test_larger_tables_are_searched_in_a_smaller_share():
     shares = []
     for size in (2_000, 8_000, 32_000):
         vectors, asked = every[:size], every[:50]
+        scores = asked @ vectors.T
+        scores[np.arange(50), np.arange(50)] = -np.inf
+        best = np.argsort(-scores, axis=1)[:, :20]
         met = np.zeros((50, size), bool)
         for table in range(TABLES):
             held = np.stack(nearest_pairs(vectors, table, 1))[:, :, 0]
             looked = np.zeros((50, 128, 128), bool)
-            looked[np.arange(50)[:, None], *nearest_pairs(asked, table, pairs_to_probe(size))] = True
+            looked[pairs_to_probe(asked, table, scores[np.arange(50), best[:, -1]])] = True
             met |= looked[:, held[0], held[1]]
-        scores = asked @ vectors.T
-        scores[np.arange(50), np.arange(50)] = -np.inf
-        best = np.argsort(-scores, axis=1)[:, :20]
         assert np.take_along_axis(met, best, 1).mean() >= 0.9
         shares.append(met.mean())
     assert shares[1] < 0.8 * shares[0] and shares[2] < 0.8 * shares[1]
 
 
+def test_far_vectors_change_no_ranking(spark, monkeypatch):
+    """A query finds the same neighbours, however many other vectors the table holds far from it."""
+    monkeypatch.setattr("revplan.llm.neighbours.LONGEST", 1)
+    rng = np.random.default_rng(8)
+    near = rng.normal(size=64) + 1.2 * rng.normal(size=(400, 64))
+    far = rng.normal(size=(8_000, 64))
+    far -= np.outer(far @ near.mean(axis=0), near.mean(axis=0)) / (near.mean(axis=0) ** 2).sum() * 1.5
+    found = []
+    for vectors in (near, np.vstack([near, far])):
+        unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        rows = spark.createDataFrame(list(enumerate(unit.tolist())), "vec_id long, embedding array<double>")
+        asked = (F.col("vec_id") < 400) & (F.col("vec_id") % 20 == 0)
+        found.append({(r["query_id"], r["rank"], r["vec_id"]) for r in nearest_vectors(rows, asked).collect()})
+    assert len(found[0]) == 400 and found[0] == found[1]
+
+
 def test_neighbours_fill_every_ranking(spark, monkeypatch):
     """All candidates are ranked if there are no more than asked for, however far they are."""
     monkeypatch.setattr("revplan.llm.neighbours.LONGEST", 1)
