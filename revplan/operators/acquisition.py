daily_quota: follow opening customers by stretches instead of month by month

Symptom: daily_quota spilled 14,232 MB to disk over 26 million subscription rows (0.8 GB; local session, 8 cores, 4 GB).
Evidence: Counting opening customers made a row for each customer and plan month: 401 million rows and 4,310 MB in one shuffle, whose two sides caused 11,820 MB of the spill.
Fix: A customer's subscriptions are now spans of months, cut where they overlap and added up by company. Only these sums meet the days of the plan. monthly_pacing and annual_acquisition_goal share the step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2009 -> 656 s, shuffle 5.86 -> 1.82 GB, spill 7.68 -> 0.00 GB, read 0.58 -> 0.48 GB, longest task 59 -> 17 s, peak JVM execution memory of a task 2953 -> 705 MB; at 6 GB of input CPU 10919 -> 2760 s, shuffle 40.01 -> 11.18 GB, spill 54.07 -> 1.42 GB, read 3.48 -> 2.85 GB, longest task 52 -> 26 s, peak JVM execution memory of a task 3527 -> 1174 MB; with hot keys, at 1 GB of input CPU 1813 -> 722 s, shuffle 4.92 -> 1.75 GB, spill 6.37 -> 0.00 GB, read 0.58 -> 0.47 GB, longest task 57 -> 20 s, peak JVM execution memory of a task 2417 -> 705 MB.

@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revplan.operators.churn import MONTHLY_CHURN
+from revplan.operators.ledger import running_totals
 from revplan.operators.staging import current_subscriptions, lenient_subscriptions
-from revplan.functions.dates import is_valid_iso_date, parse_iso_date
+from revplan.functions.dates import is_valid_iso_date, month_index, parse_iso_date
 from revplan.functions.joins import join_dimension
 from revplan.functions.segments import normalise_segment
 from revplan.operators.workbook import implied_arpu
@@ -27,6 +28,8 @@ FIRST_CUSTOMER_NUMBER = 1001
 ARRIVAL_SPAN = ("2023-01-01", "2028-12-31")
 PRICE_SIGMA = 0.05
 CHURN_ALLOWANCE = 0.15
+# Last live month of a subscription without an end; the month after it still is a number.
+NO_LAST_MONTH = 2**31 - 2
 
 
 SIGNUP_COLUMNS = ["signup_id", "company_id", "signup_ts", "segment", "channel_id", "plan_id", "mrr", "received_at"]
@@ -102,11 +105,25 @@ def opening_days(plan: DataFrame, months: Iterable[int] = range(1, 13)) -> DataF
 
 
 def opening_customers(raw_subs: DataFrame, days: DataFrame) -> DataFrame:
-    """Distinct live customers per company on the days its plan asks for (see :func:`opening_days`)."""
-    subs = join_dimension(lenient_subscriptions(raw_subs), days, "company_id", "inner")
-    live = F.filter("days", lambda day: (F.col("start_date") <= day) & (F.col("end_date").isNull() | (F.col("end_date") > day)))
-    customers = subs.select("company_id", "customer_id", F.explode(live).alias("month_end")).distinct()
-    return customers.groupBy("company_id", "month_end").agg(F.count(F.lit(1)).alias("opening"))
+    """Distinct live customers per company on the days its plan asks for (see :func:`opening_days`).
+
+    These days end a month, so a subscription is followed by the numbers of the
+    first and last month at whose end it is live. Months in which a customer is
+    already live through an earlier row are cut off; what is left is added up
+    by company, and only these sums meet the days.
+    """
+    subs = lenient_subscriptions(raw_subs)
+    last = F.coalesce(month_index("end_date") - 1, F.lit(NO_LAST_MONTH))
+    spans = subs.select("company_id", "customer_id", month_index("start_date").alias("first"), last.alias("last")).where("first <= last")
+    # Of rows that begin in one month the longest says it all, which leaves a reseller's seats a row a month.
+    longest = spans.groupBy("company_id", "customer_id", "first").agg(F.max("last").alias("last"))
+    earlier = Window.partitionBy("company_id", "customer_id").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
+    apart = longest.withColumn("first", F.greatest("first", F.max("last").over(earlier) + 1)).where("first <= last")
+    customers = running_totals(apart.select(
+        "company_id", "first", "last", F.lit(1).cast("long").alias("live"), F.lit(0).alias("priced"), F.lit(0).alias("mrr")), ["company_id"])
+    asked = F.filter("days", lambda day: month_index(day).between(F.col("first"), F.col("last")))
+    return join_dimension(customers, days, "company_id", "inner").select(
+        "company_id", F.explode(asked).alias("month_end"), F.col("live").alias("opening"))
 
 
 def annual_acquisition_goal(plan: DataFrame, openings: DataFrame) -> DataFrame:

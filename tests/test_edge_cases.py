@@ -94,6 +94,26 @@ def test_stray_plan_year_asks_for_its_own_days_only(spark):
     assert {r.company_id for r in got} == {2} and len(got) == 12 and {r.opening for r in got} == {1}
 
 
+def test_opening_customers_of_odd_rows_equal_a_plain_count(spark):
+    """Rows made up here: overlapping seats, gaps, repeats, missing ids, unusable dates and a plan year far ahead."""
+    rows = [("a", 1, 1, "2024-12-31", "2025-03-31"), ("b", 1, 1, "2025-01-15", "2025-02-10"), ("c", 1, 1, "2025-06-01", None),
+            ("d", None, 1, "2025-02-01", "2025-05-01"), ("e", None, 1, "2025-02-28", None), ("e", None, 1, "2025-02-28", None),
+            ("f", 2, None, "2025-01-01", None), ("g", 3, 1, "soon", None), ("h", 3, 1, "2025-01-01", "never"),
+            ("i", 4, 1, "2025-05-01", "2025-04-01"), ("j", 5, 2, "2025-04-02", "2025-04-30"), ("k", 6, 3, "2020-01-01", None)]
+    subs = spark.createDataFrame([(*r, None, "EUR", AT) for r in rows], SUBSCRIPTIONS)
+    plan = spark.createDataFrame([(1, 2025), (1, 12025), (2, 2025), (None, 2025)], "company_id bigint, fiscal_year int")
+    got = acquisition.opening_customers(subs, acquisition.opening_days(plan)).selectExpr("company_id", "cast(month_end as string) as day", "opening")
+
+    live = {}
+    for day in [f"{y}-{m:02}-{d}" for y, m, d in [(2024, 12, 31), *[(2025, m, (dt.date(2025, m + 1, 1) - dt.timedelta(1)).day) for m in range(1, 12)]]]:
+        for _, customer, company, start, end in rows:
+            if company in (1, 2) and start != "soon" and end != "never" and start <= day and (end is None or end > day):
+                live.setdefault((company, day), set()).add(customer)
+    found = {(r.company_id, r.day): r.opening for r in got.collect()}
+    assert {key: n for key, n in found.items() if key[1][0] != "+"} == {key: len(customers) for key, customers in live.items()}
+    assert [n for key, n in found.items() if key[1][0] == "+"] == [2] * 12  # those without an end
+
+
 def test_seats_of_one_customer_collapse_before_the_churn_join(spark):
     seats = spark.range(5000).select(
         F.lit(1).cast("long").alias("company_id"), F.lit(7).cast("long").alias("customer_id"),

@@ -32,6 +32,9 @@ BY_CUSTOMER = [
     "forecast_input",
     "seasonal_forecast",
     "budget_validation_report",
+    "daily_quota",
+    "monthly_pacing",
+    "annual_acquisition_goal",
 ]
 STREAMS = [
     ("churn_stream_apply", "subscriptions"),
