monthly_pacing: leave prices out when counting opening customers

Symptom: monthly_pacing still spilled 3,181 MB to disk over 26 million subscription rows (0.8 GB; local session, 8 cores, 4 GB), after 14,235 MB before customers were followed by stretches.
Evidence: Most of it, 2,411 MB, came from sorting whole rows to find each subscription's current one, with an MRR and a currency that the count never uses.
Fix: Both columns are left empty before that step, so they are neither read, sorted nor moved.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2090 -> 703 s, shuffle 5.86 -> 1.82 GB, spill 7.56 -> 0.00 GB, read 0.58 -> 0.48 GB, longest task 61 -> 17 s, peak JVM execution memory of a task 2953 -> 705 MB; at 6 GB of input CPU 11507 -> 2692 s, shuffle 40.01 -> 11.18 GB, spill 54.07 -> 1.41 GB, read 3.48 -> 2.85 GB, longest task 62 -> 26 s, peak JVM execution memory of a task 3527 -> 1174 MB; with hot keys, at 1 GB of input CPU 1754 -> 625 s, shuffle 4.92 -> 1.75 GB, spill 6.37 -> 0.00 GB, read 0.58 -> 0.47 GB, longest task 56 -> 17 s, peak JVM execution memory of a task 2417 -> 705 MB.

@@ -112,7 +112,9 @@ def opening_customers(raw_subs: DataFrame, days: DataFrame) -> DataFrame:
     already live through an earlier row are cut off; what is left is added up
     by company, and only these sums meet the days.
     """
-    subs = lenient_subscriptions(raw_subs)
+    # Prices don't matter here. Left empty, they are neither read nor sorted and moved with each row.
+    unpriced = raw_subs.withColumns({"mrr": F.lit(None).cast("double"), "currency": F.lit(None).cast("string")})
+    subs = lenient_subscriptions(unpriced)
     last = F.coalesce(month_index("end_date") - 1, F.lit(NO_LAST_MONTH))
     spans = subs.select("company_id", "customer_id", month_index("start_date").alias("first"), last.alias("last")).where("first <= last")
     # Of rows that begin in one month the longest says it all, which leaves a reseller's seats a row a month.

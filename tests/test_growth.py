@@ -71,6 +71,14 @@ def test_customers_are_not_grouped_month_by_month(spark, sample_dirs, plans, job
             assert not by_both or "spark_grouping_id" in keys, keys
 
 
+@pytest.mark.parametrize("job", ["daily_quota", "monthly_pacing", "annual_acquisition_goal"])
+def test_customers_are_counted_without_reading_prices(spark, sample_dirs, plans, job):
+    """Every column of a subscription would be sorted and moved to find its current row."""
+    *_, plan = plans(getattr(jobs, job)(spark, sample_dirs["sf0.001"]))
+    read = [columns for columns in re.findall(r"FileScan parquet \[([^\]]*)\]", plan) if "subscription_id" in columns]
+    assert read and not any("mrr" in columns or "currency" in columns for columns in read)
+
+
 @pytest.mark.parametrize("job", ["warehouse_build", "unit_economics"])
 def test_only_sums_are_expanded_into_months(spark, sample_dirs, plans, job):
     """Customers are added up by month where their stretches begin and end, not in each month between."""
